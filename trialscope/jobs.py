@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trialscope import storage
-from trialscope.plans import current
+from trialscope.plans import compare, current, legacy, quality
 from trialscope.sources import tables
 from trialscope.sources.companies import load_companies, parent_names
 from trialscope.sources.legacy import load_legacy
@@ -180,3 +180,84 @@ def field_value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def completion_format_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.completion_format_report(trials(spark, data_dir))
+
+
+# ---------------------------------------------------------------- older export
+
+def legacy_top_types(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    return legacy.legacy_top_types(legacy_trials(spark, data_dir), k)
+
+
+def legacy_top_conditions(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
+    return legacy.legacy_top_conditions(legacy_trials(spark, data_dir), k)
+
+
+def legacy_top_non_pharma_sponsors(spark: SparkSession, data_dir: str, k: int = 10,
+                                   exclude: tuple[str, ...] = ("Pharmaceuticals",)) -> DataFrame:
+    return legacy.legacy_top_non_pharma_sponsors(legacy_trials(spark, data_dir), parents(spark, data_dir),
+                                                 k, exclude)
+
+
+def legacy_completions_by_date_text(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
+    return legacy.legacy_completions_by_date_text(legacy_trials(spark, data_dir), year)
+
+
+def legacy_monthly_completions(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
+    return legacy.legacy_monthly_completions(legacy_trials(spark, data_dir), year)
+
+
+# ---------------------------------------------------------------- export comparisons
+
+def studies_new_since_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return compare.studies_new_since_legacy(trials(spark, data_dir, dedupe=False),
+                                            legacy_trials(spark, data_dir, dedupe=False))
+
+
+def studies_missing_from_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    return compare.studies_missing_from_current(trials(spark, data_dir, dedupe=False),
+                                                legacy_trials(spark, data_dir, dedupe=False))
+
+
+def type_changes_between_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return compare.type_changes_between_exports(trials(spark, data_dir, dedupe=False),
+                                                legacy_trials(spark, data_dir, dedupe=False))
+
+
+def sponsor_rank_comparison(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return compare.sponsor_rank_comparison(trials(spark, data_dir), legacy_trials(spark, data_dir),
+                                           parents(spark, data_dir), k)
+
+
+def type_counts_by_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return compare.type_counts_by_export(trials(spark, data_dir), legacy_trials(spark, data_dir))
+
+
+# ---------------------------------------------------------------- validation
+
+def quarantine_registry_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Split record lines into a quarantine table (with reasons) and the clean trials table.
+
+    The checked lines are persisted once so both tables are written from a
+    single parse and de-duplication of the raw lines.
+    """
+    from pyspark import StorageLevel
+    checked = quality.checked_records(tables.registry_lines(spark, data_dir)).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        storage.write_parquet(quality.clean_trials(checked), storage.table_path(spark, "clean_trials", output_dir))
+        return storage.store(quality.quarantine(checked), storage.table_path(spark, "quarantine", output_dir))
+    finally:
+        checked.unpersist()
+
+
+def validate_registry_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    summary = quality.validate_registry_export(tables.registry_lines(spark, data_dir))
+    return storage.store(summary, storage.table_path(spark, "registry_validation", output_dir))
+
+
+def validate_legacy_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.validate_legacy_export(tables.legacy_lines(spark, data_dir))
+
+
+def validate_company_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.validate_company_file(tables.company_lines(spark, data_dir))

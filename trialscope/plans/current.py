@@ -275,6 +275,25 @@ def completion_format_report(trials: DataFrame) -> DataFrame:
 # answers independently of the DataFrame code and are compared with it in the
 # test suite.
 
+COMPANY_CTES = r"""
+company_rows AS (
+  SELECT DISTINCT file_name, line_no, line FROM company_lines
+),
+company_fields AS (
+  SELECT file_name, line_no,
+         regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS raw
+  FROM company_rows WHERE line <> ''
+),
+parents AS (
+  SELECT DISTINCT NULLIF(replace(regexp_replace(raw[2], '^"(.*)"$', '\1', 's'), '""', '"'), '')
+         AS parent_company
+  FROM company_fields
+  WHERE replace(regexp_replace(raw[1], '^"(.*)"$', '\1', 's'), '""', '"') IS DISTINCT FROM 'Company'
+)
+"""
+
+COMPANY_PARENTS_SQL = "WITH " + COMPANY_CTES
+
 TRIALS_SQL = r"""
 WITH lines AS (SELECT DISTINCT file_name, line_no, line FROM registry_lines),
 cleaned AS (SELECT file_name, line_no, trim(replace(line, '"', ''), ',') AS t FROM lines),
@@ -294,22 +313,8 @@ trials AS (
          END AS completion_date
   FROM split
   WHERE t <> '' AND f[1] <> 'Id'
-),
-company_rows AS (
-  SELECT DISTINCT file_name, line_no, line FROM company_lines
-),
-company_fields AS (
-  SELECT file_name, line_no,
-         regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS raw
-  FROM company_rows WHERE line <> ''
-),
-parents AS (
-  SELECT DISTINCT NULLIF(replace(regexp_replace(raw[2], '^"(.*)"$', '\1', 's'), '""', '"'), '')
-         AS parent_company
-  FROM company_fields
-  WHERE replace(regexp_replace(raw[1], '^"(.*)"$', '\1', 's'), '""', '"') IS DISTINCT FROM 'Company'
 )
-"""
+""" + ",\n" + COMPANY_CTES
 
 DISTINCT_STUDIES_SQL = TRIALS_SQL + "SELECT COUNT(DISTINCT study_id) AS n FROM trials"
 
