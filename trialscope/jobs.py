@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trialscope import storage
-from trialscope.plans import compare, current, legacy, quality
+from trialscope.plans import compare, current, legacy, quality, updates
 from trialscope.sources import tables
 from trialscope.sources.companies import load_companies, parent_names
 from trialscope.sources.legacy import load_legacy
@@ -261,3 +261,36 @@ def validate_legacy_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_company_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.validate_company_file(tables.company_lines(spark, data_dir))
+
+
+# ---------------------------------------------------------------- update feed
+
+def dedupe_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return updates.dedupe_updates(tables.record_updates(spark, data_dir))
+
+
+def latest_update_per_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    return updates.latest_update_per_study(tables.record_updates(spark, data_dir))
+
+
+def late_updates(spark: SparkSession, data_dir: str, max_delay_seconds: int = 24 * 3600) -> DataFrame:
+    return updates.late_updates(tables.record_updates(spark, data_dir), max_delay_seconds)
+
+
+def daily_update_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return updates.daily_update_counts(tables.record_updates(spark, data_dir))
+
+
+def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return updates.status_transition_counts(tables.record_updates(spark, data_dir))
+
+
+def update_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 7 * 86_400) -> DataFrame:
+    return updates.update_sessions(tables.record_updates(spark, data_dir), gap_seconds)
+
+
+def apply_record_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the update feed to the latest trial per study and store the current registry table."""
+    current_table = updates.apply_record_updates(trials(spark, data_dir, dedupe=False),
+                                                 tables.record_updates(spark, data_dir))
+    return storage.store(current_table, storage.table_path(spark, "current_registry", output_dir))
