@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialscope import storage
 from trialscope.plans import compare, current, legacy, quality, updates
-from trialscope.sources import tables
+from trialscope.sources import archives, tables
+from trialscope.sources.registry import trials_from_lines
 from trialscope.sources.companies import load_companies, parent_names
 from trialscope.sources.legacy import load_legacy
 from trialscope.sources.registry import load_trials
@@ -294,3 +295,33 @@ def apply_record_updates(spark: SparkSession, data_dir: str, output_dir: str | N
     current_table = updates.apply_record_updates(trials(spark, data_dir, dedupe=False),
                                                  tables.record_updates(spark, data_dir))
     return storage.store(current_table, storage.table_path(spark, "current_registry", output_dir))
+
+
+# ---------------------------------------------------------------- zipped uploads
+
+def unzip_registry_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of every CSV member of the zipped uploads."""
+    return archives.unzip_lines(tables.export_archives(spark, data_dir))
+
+
+def archive_member_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries of every uploaded archive with sizes and line counts."""
+    return archives.archive_entries(tables.export_archives(spark, data_dir))
+
+
+def archived_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = archives.unzip_lines(tables.export_archives(spark, data_dir))
+    return trials_from_lines(lines, ("archive_name", "member", "line_no"), dedupe=False)
+
+
+def load_archived_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the zipped uploads into the typed trials form and store them as Parquet."""
+    path = storage.table_path(spark, "archived_trials", output_dir)
+    return storage.store(archived_trials(spark, data_dir), path)
+
+
+def merge_exports_current(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge uploads, current and older export into one record per study and store it."""
+    merged = compare.merge_exports(archived_trials(spark, data_dir), trials(spark, data_dir, dedupe=False),
+                                   legacy_trials(spark, data_dir, dedupe=False))
+    return storage.store(merged, storage.table_path(spark, "merged_registry", output_dir))

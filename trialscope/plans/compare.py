@@ -148,3 +148,23 @@ LEFT JOIN cc ON cc.sponsor IS NOT DISTINCT FROM l.sponsor
 LEFT JOIN oc ON oc.sponsor IS NOT DISTINCT FROM l.sponsor
 ORDER BY current_rank ASC NULLS LAST, legacy_rank ASC NULLS LAST, sponsor ASC NULLS LAST
 """
+
+
+def merge_exports(archived: DataFrame, trials: DataFrame, legacy: DataFrame) -> DataFrame:
+    """One current record per study id from zipped uploads, current and older export.
+
+    The first source holding an id wins in the order archive, current, legacy;
+    within a source the greatest place wins.  All three are unioned with a
+    comparable rank and reduced with one ``max_by`` per id, combined map-side.
+    """
+    payload = ["sponsor", "study_type", "status", "conditions", "completion_raw", "completion_date"]
+
+    def ranked(df: DataFrame, source: str, priority: int, a: str, b: Column, c: str) -> DataFrame:
+        rank = F.struct(F.lit(priority).alias("p"), F.col(a).alias("a"), b.alias("b"), F.col(c).alias("c"))
+        return df.select("study_id", F.lit(source).alias("source"), *payload, rank.alias("rank"))
+
+    union = (ranked(archived, "archive", 3, "archive_name", F.col("member"), "line_no")
+             .unionByName(ranked(trials, "current", 2, "file_name", F.lit(""), "line_no"))
+             .unionByName(ranked(legacy, "legacy", 1, "file_name", F.lit(""), "line_no")))
+    keyed = union.where(F.col("study_id").isNotNull() & (F.col("study_id") != ""))
+    return latest_per_key(keyed, ["study_id"], ["rank"], ["source", *payload])
