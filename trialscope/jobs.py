@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trialscope import storage
-from trialscope.plans import compare, current, legacy, quality, updates
+from trialscope.plans import approximate, compare, current, legacy, lines, quality, report, updates
 from trialscope.sources import archives, tables
 from trialscope.sources.registry import trials_from_lines
 from trialscope.sources.companies import load_companies, parent_names
@@ -325,3 +325,66 @@ def merge_exports_current(spark: SparkSession, data_dir: str, output_dir: str |
     merged = compare.merge_exports(archived_trials(spark, data_dir), trials(spark, data_dir, dedupe=False),
                                    legacy_trials(spark, data_dir, dedupe=False))
     return storage.store(merged, storage.table_path(spark, "merged_registry", output_dir))
+
+
+# ---------------------------------------------------------------- raw lines
+
+def line_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lines.line_index(tables.registry_lines(spark, data_dir))
+
+
+def preview_lines(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    return lines.preview_lines(tables.registry_lines(spark, data_dir), n)
+
+
+def join_columns_by_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number the record lines, split the trials into per-column lists and join them back."""
+    numbered = lines.line_index(tables.registry_lines(spark, data_dir))
+    typed = trials_from_lines(numbered, ("file_name", "line_no", "row_index"), dedupe=False)
+    return lines.join_columns_by_index(
+        typed, ["study_id", "study_type", "conditions", "sponsor", "completion_raw"])
+
+
+def sponsors_containing_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current.sponsors_containing_company(trials(spark, data_dir), parents(spark, data_dir))
+
+
+# ---------------------------------------------------------------- approximate answers
+
+def approx_distinct_studies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_distinct_studies(trials(spark, data_dir, dedupe=False))
+
+
+def approx_distinct_sponsors_per_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_distinct_sponsors_per_type(trials(spark, data_dir, dedupe=False))
+
+
+def approx_median_completion_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_median_completion_by_type(trials(spark, data_dir))
+
+
+def approx_top_conditions(spark: SparkSession, data_dir: str, k: int = 5, eps: float = 0.001) -> DataFrame:
+    return approximate.approx_top_conditions(trials(spark, data_dir), k, eps)
+
+
+def sample_registry_rows(spark: SparkSession, data_dir: str, fraction: float = 0.01,
+                         seed: int = 17) -> DataFrame:
+    """A reproducible uniform sample of trial rows (sampled before copies are removed)."""
+    raw = approximate.sample_rows(tables.registry_lines(spark, data_dir), fraction, seed,
+                                  ["file_name", "line_no"])
+    return load_trials(raw)
+
+
+# ---------------------------------------------------------------- end-to-end report
+
+def registry_report(spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = 2023,
+                    k_conditions: int = 5, k_sponsors: int = 10) -> DataFrame:
+    """Load and store the trials table, then write the five answers as one report.
+
+    The answers read the stored Parquet table, so the raw text is parsed once
+    and each question only scans the columns it needs.
+    """
+    stored = storage.store(trials(spark, data_dir), storage.table_path(spark, "trials", output_dir))
+    lookup = parents(spark, data_dir)
+    answers = report.registry_report(stored, lookup, year, k_conditions, k_sponsors)
+    return storage.store(answers, storage.table_path(spark, "registry_report", output_dir))

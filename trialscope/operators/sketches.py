@@ -1,0 +1,58 @@
+"""Approximate frequent values in one pass (Misra-Gries summaries).
+
+Each task keeps at most ``capacity = ceil(1 / eps)`` counters for its rows:
+when the table grows past that, the (capacity+1)-th largest count is subtracted
+from every counter and counters that drop to zero are removed.  Summaries of
+different tasks are added with an ordinary ``groupBy().sum()``.  Every estimate
+is an undercount by at most ``eps * N`` (N = rows), so the shuffle carries at
+most ``capacity`` rows per task however many distinct values there are.
+"""
+
+from __future__ import annotations
+
+import math
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from trialscope.executors import ship_by_value
+
+
+def _reduce(counts: dict, capacity: int) -> dict:
+    if len(counts) <= capacity:
+        return counts
+    threshold = sorted(counts.values(), reverse=True)[capacity]
+    return {value: c - threshold for value, c in counts.items() if c > threshold}
+
+
+def _summarize(capacity: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict = {}
+        for batch in batches:
+            tally = batch.column(0).value_counts()
+            for value, c in zip(tally.field("values").to_pylist(), tally.field("counts").to_pylist()):
+                counts[value] = counts.get(value, 0) + c
+            if len(counts) > 2 * capacity:
+                counts = _reduce(counts, capacity)
+        counts = _reduce(counts, capacity)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(counts.keys()), pa.string()), pa.array(list(counts.values()), pa.int64())],
+            names=["value", "n"])
+    return run
+
+
+def frequent_values(values: DataFrame, column: str, eps: float) -> DataFrame:
+    """Estimated counts ``(value, n)`` of the frequent values of a string column.
+
+    NULL values are ignored.  Estimates are never above the exact count and
+    never below it by more than ``eps`` times the number of non-NULL rows.
+    """
+    ship_by_value(sys.modules[__name__])
+    capacity = max(1, math.ceil(1.0 / eps))
+    summaries = (values.select(F.col(column).cast("string").alias("value"))
+                 .where(F.col("value").isNotNull())
+                 .mapInArrow(_summarize(capacity), "value string, n bigint"))
+    return summaries.groupBy("value").agg(F.sum("n").cast("bigint").alias("n"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from trialscope.functions.dates import completion_format
 from trialscope.functions.text import split_conditions
-from trialscope.operators.lookup import exclude_containing, exclude_exact, keep_exact
+from trialscope.operators.lookup import containing_pairs, exclude_containing, exclude_exact, keep_exact
 from trialscope.operators.ranking import frequency, rank_order, top_k, top_k_per_group
 
 
@@ -495,3 +495,23 @@ SELECT CASE
        COUNT(*) AS n
 FROM trials GROUP BY 1
 """
+
+
+def sponsors_containing_company(trials: DataFrame, parents: DataFrame) -> DataFrame:
+    """Pairs of sponsor and parent name where the sponsor contains the name.
+
+    Sponsors are counted first, so matching runs over distinct sponsor names.
+    """
+    counts = sponsor_counts(trials.where(F.col("sponsor").isNotNull()))
+    pairs = containing_pairs(counts, "sponsor", parents, "parent_company")
+    return (pairs.join(counts, pairs["value"] == counts["sponsor"])
+            .select("sponsor", F.col("name").alias("parent_company"),
+                    (F.col("sponsor") == F.col("name")).alias("exact"), "n"))
+
+
+SPONSORS_CONTAINING_COMPANY_SQL = SPONSOR_COUNTS_SQL + """
+SELECT s.sponsor, p.parent_company, s.sponsor = p.parent_company AS exact, s.n
+FROM sponsor_counts s JOIN parents p
+  ON p.parent_company IS NOT NULL AND p.parent_company <> '' AND contains(s.sponsor, p.parent_company)
+WHERE s.sponsor IS NOT NULL
+"""
