@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trialscope import storage
-from trialscope.plans import approximate, compare, current, legacy, lines, quality, report, updates
+from trialscope.plans import (approximate, compare, current, learning, legacy, lines, network, quality,
+                              report, updates)
 from trialscope.sources import archives, tables
 from trialscope.sources.registry import trials_from_lines
 from trialscope.sources.companies import load_companies, parent_names
@@ -388,3 +389,23 @@ def registry_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     lookup = parents(spark, data_dir)
     answers = report.registry_report(stored, lookup, year, k_conditions, k_sponsors)
     return storage.store(answers, storage.table_path(spark, "registry_report", output_dir))
+
+
+# ---------------------------------------------------------------- networks
+
+def sponsor_collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.sponsor_collaboration_components(trials(spark, data_dir, dedupe=False))
+
+
+# ---------------------------------------------------------------- learned predictions
+
+def impute_study_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.impute_study_type(trials(spark, data_dir))
+
+
+def study_type_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.study_type_holdout_accuracy(trials(spark, data_dir))
+
+
+def classify_pharma_sponsor(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.classify_pharma_sponsor(trials(spark, data_dir), parents(spark, data_dir))
