@@ -316,6 +316,19 @@ trials AS (
 )
 """ + ",\n" + COMPANY_CTES
 
+LOAD_REGISTRY_EXPORT_SQL = TRIALS_SQL + "SELECT * FROM trials"
+
+STUDY_CONDITIONS_TABLE_SQL = TRIALS_SQL + """
+SELECT file_name, line_no, CAST(pos - 1 AS INTEGER) AS position, study_id, study_type,
+       condition, sponsor, completion_date
+FROM (SELECT *, unnest(string_split(conditions, '|')) AS condition,
+             unnest(range(1, len(string_split(conditions, '|')) + 1)) AS pos
+      FROM trials WHERE conditions IS NOT NULL)
+UNION ALL
+SELECT file_name, line_no, CAST(NULL AS INTEGER), study_id, study_type, NULL, sponsor, completion_date
+FROM trials WHERE conditions IS NULL
+"""
+
 DISTINCT_STUDIES_SQL = TRIALS_SQL + "SELECT COUNT(DISTINCT study_id) AS n FROM trials"
 
 REGISTRY_ROW_COUNT_SQL = TRIALS_SQL + "SELECT COUNT(*) AS n FROM trials"

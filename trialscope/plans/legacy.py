@@ -66,6 +66,8 @@ legacy AS (
 )
 """
 
+LOAD_LEGACY_EXPORT_SQL = LEGACY_SQL + "SELECT * FROM legacy"
+
 LEGACY_TOP_TYPES_SQL = LEGACY_SQL + """
 SELECT study_type, COUNT(*) AS n FROM legacy GROUP BY 1
 ORDER BY n DESC, study_type ASC NULLS LAST LIMIT 4
