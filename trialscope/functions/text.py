@@ -22,6 +22,28 @@ def clean_tab_line(line: Column) -> Column:
     return F.btrim(F.translate(line, '"', ""), F.lit(","))
 
 
+def clean_tab_piece(pieces: Column, index: int) -> Column:
+    """Field ``index`` of a raw tab-split line, cleaned as if the whole line had been.
+
+    Deleting quotes and stripping commas at the line's ends never touches a
+    tab, so they can be applied to each piece after splitting: quotes are
+    deleted from the piece, leading commas stripped from the first piece and
+    trailing commas from the last one.  Only the fields a query uses are
+    cleaned.
+    """
+    piece = F.translate(F.get(pieces, index), '"', "")
+    if index == 0:
+        piece = F.ltrim(piece, F.lit(","))
+    return F.when(F.size(pieces) == index + 1, F.rtrim(piece, F.lit(","))).otherwise(piece)
+
+
+def first_clean_piece(line: Column) -> Column:
+    """Cleaned first field of a tab-layout line, without splitting the whole line."""
+    tab = "\t"
+    first = F.ltrim(F.translate(F.substring_index(line, tab, 1), '"', ""), F.lit(","))
+    return F.when(F.instr(line, tab) > 0, first).otherwise(F.rtrim(first, F.lit(",")))
+
+
 def split_exact(text: Column, separator: str) -> Column:
     """Split at every occurrence of a literal separator, keeping empty pieces."""
     return F.split(text, re.escape(separator), -1)

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialscope.functions.dates import FULL_DATE, MONTH_ONLY, is_month_year
-from trialscope.functions.text import field
+from trialscope.functions.text import clean_tab_piece, field
 from trialscope.sources.companies import COMPANY_FIELDS, company_records
 from trialscope.sources.legacy import LEGACY_WIDTH, legacy_parsed_lines
-from trialscope.sources.registry import RECORD_WIDTH, parsed_lines, trials_from_lines
+from trialscope.sources.registry import RECORD_WIDTH, is_record, parsed_lines, trials_from_lines
 
 STUDY_ID_PATTERN = "^NCT[0-9]{8}$"
 
@@ -41,8 +41,8 @@ def _distinct_lines(lines: DataFrame) -> DataFrame:
 def failed_checks(fields: Column) -> Column:
     """Array of the reasons a record line fails validation (empty when it passes)."""
     width = F.size(fields)
-    first = field(fields, 0)
-    completion = field(fields, RECORD_WIDTH - 1)
+    first = clean_tab_piece(fields, 0)
+    completion = clean_tab_piece(fields, RECORD_WIDTH - 1)
     reasons = [
         F.when(width < RECORD_WIDTH, F.lit("short_row")),
         F.when(width > RECORD_WIDTH, F.lit("extra_fields")),
@@ -57,7 +57,7 @@ def failed_checks(fields: Column) -> Column:
 def checked_records(lines: DataFrame) -> DataFrame:
     """Distinct record lines (no header, no empty line) with their failed checks."""
     parsed = parsed_lines(lines.dropDuplicates(["file_name", "line_no"]))
-    records = parsed.where((F.col("cleaned") != "") & (field(F.col("fields"), 0) != "Id"))
+    records = parsed.where(is_record(F.col("empty"), F.col("first_field")))
     return records.select("file_name", "line_no", "line", failed_checks(F.col("fields")).alias("reasons"))
 
 
@@ -75,10 +75,10 @@ def clean_trials(checked: DataFrame) -> DataFrame:
 def validate_registry_export(lines: DataFrame) -> DataFrame:
     """Per-file validation summary of the raw current export."""
     parsed = parsed_lines(_distinct_lines(lines), ("file_name", "line_no", "copies"))
-    f0 = field(F.col("fields"), 0)
-    completion = field(F.col("fields"), RECORD_WIDTH - 1)
+    f0 = F.col("first_field")
+    completion = clean_tab_piece(F.col("fields"), RECORD_WIDTH - 1)
     is_header = f0 == "Id"
-    is_empty = F.col("cleaned") == ""
+    is_empty = F.col("empty")
     is_rec = ~is_header & ~is_empty
     return parsed.groupBy("file_name").agg(
         F.count(F.lit(1)).cast("bigint").alias("lines"),

@@ -6,9 +6,15 @@ end of a short row; pieces after the 14th are ignored.  Header lines (field 0
 exactly ``Id``) and lines whose cleaned text is empty are dropped.  Nothing is
 trimmed or case-folded.
 
+The line is split once, and only the fields a query reads are cleaned (see
+``clean_tab_piece``); the record test looks at the first field alone, so the
+filter Spark pushes below the projection never splits the whole line.
+
 Copies of one ``(file_name, line_no)`` are removed *after* the fields are
 projected, so the de-duplicating shuffle only carries the columns a query
-actually reads (Catalyst prunes the rest through the aggregate).
+actually reads (Catalyst prunes the rest through the aggregate).  Input with
+fewer partitions than the cluster has cores (one large file, one row group) is
+first spread by the same key, which the de-duplication then reuses.
 """
 
 from __future__ import annotations
@@ -17,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialscope.functions.dates import parse_partial_date
-from trialscope.functions.text import clean_tab_line, digits_to_long, field, split_exact
+from trialscope.functions.text import clean_tab_piece, digits_to_long, first_clean_piece
 
 # Current-export fields by zero-based position.
 TRIAL_FIELDS = (
@@ -31,34 +37,53 @@ HEADER_FIRST_FIELD = "Id"
 TRIAL_COLUMNS = ("file_name", "line_no") + TRIAL_FIELDS + ("completion_date",)
 
 
+TAB = "\t"
+
+
+def spread(lines: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Hash-spread input that has fewer partitions than cores, by the line key.
+
+    Large inputs already have many partitions and are left alone; the key is
+    the one copies are removed on, so no extra shuffle is added downstream.
+    """
+    if lines.isStreaming:
+        return lines
+    spark = lines.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
+
+
 def parsed_lines(lines: DataFrame, keys: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
-    """Every line with its cleaned text and split fields (no rows dropped)."""
-    cleaned = clean_tab_line(F.col("line"))
-    return lines.select(*keys, "line", cleaned.alias("cleaned"),
-                        split_exact(cleaned, "\t").alias("fields"))
+    """Every line with its raw tab-split ``fields``, ``first_field`` (cleaned) and ``empty`` flag."""
+    first = first_clean_piece(F.col("line"))
+    return lines.select(*keys, "line", F.split(F.col("line"), TAB, -1).alias("fields"),
+                        first.alias("first_field"),
+                        (~F.col("line").contains(TAB) & (first == "")).alias("empty"))
 
 
-def is_record(cleaned: Column, fields: Column) -> Column:
+def is_record(empty: Column, first_field: Column) -> Column:
     """A line is a record unless it is empty after cleaning or a header."""
-    return (cleaned != "") & (field(fields, 0) != HEADER_FIRST_FIELD)
+    return ~empty & (first_field != HEADER_FIRST_FIELD)
 
 
 def typed_trial_columns(fields: Column) -> list[Column]:
-    """The 14 trial fields plus the parsed completion date, from split fields."""
+    """The 14 cleaned trial fields plus the parsed completion date, from raw split fields."""
     cols = []
     for i, name in enumerate(TRIAL_FIELDS):
-        value = field(fields, i)
+        value = clean_tab_piece(fields, i)
         if name == "enrollment":
             value = digits_to_long(value)
         cols.append(value.alias(name))
-    cols.append(parse_partial_date(field(fields, RECORD_WIDTH - 1)).alias("completion_date"))
+    cols.append(parse_partial_date(clean_tab_piece(fields, RECORD_WIDTH - 1)).alias("completion_date"))
     return cols
 
 
 def record_lines(lines: DataFrame, keys: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
-    """Record lines as ``keys + (line, cleaned, fields)``, copies not yet removed."""
+    """Record lines as ``keys + (line, fields, first_field, empty)``, copies not yet removed."""
     parsed = parsed_lines(lines, keys)
-    return parsed.where(is_record(F.col("cleaned"), F.col("fields")))
+    return parsed.where(is_record(F.col("empty"), F.col("first_field")))
 
 
 def trials_from_lines(lines: DataFrame, keys: tuple[str, ...] = ("file_name", "line_no"),
@@ -68,7 +93,7 @@ def trials_from_lines(lines: DataFrame, keys: tuple[str, ...] = ("file_name", "l
     ``dedupe=False`` skips removing copies of one key; use it only where copies
     cannot change the answer (distinct values, existence tests).
     """
-    records = record_lines(lines, keys)
+    records = record_lines(spread(lines, keys), keys)
     typed = records.select(*keys, *typed_trial_columns(F.col("fields")))
     return typed.dropDuplicates(list(keys)) if dedupe else typed
 
