@@ -5,6 +5,11 @@ window: rows are range-partitioned on the order keys and sorted within each
 partition, each row gets its position inside its partition, and a table of
 per-partition counts (one row per partition, bounded by the partition count,
 not by the data) gives every partition its starting offset.
+
+The partition-tagged rows are written once as a reliable checkpoint before
+they are counted and numbered: range bounds come from sampling, so two
+separate evaluations could split the rows differently, and the offsets must
+describe exactly the partitions that are numbered.
 """
 
 from __future__ import annotations
@@ -14,6 +19,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trialscope.storage import cut_lineage
+
 PARTITION_SHIFT = 33
 
 
@@ -22,8 +29,8 @@ def row_index(df: DataFrame, order: list[str], name: str = "row_index") -> DataF
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = (ranged.withColumn("_pid", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()))
-    tagged = tagged.withColumn(
-        "_local", F.col("_local") - F.shiftleft(F.col("_pid").cast("bigint"), PARTITION_SHIFT))
+    tagged = cut_lineage(tagged.withColumn(
+        "_local", F.col("_local") - F.shiftleft(F.col("_pid").cast("bigint"), PARTITION_SHIFT)))
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_rows"))
     earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))

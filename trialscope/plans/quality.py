@@ -15,7 +15,7 @@ from trialscope.functions.dates import FULL_DATE, MONTH_ONLY, is_month_year
 from trialscope.functions.text import clean_tab_piece, field
 from trialscope.sources.companies import COMPANY_FIELDS, company_records
 from trialscope.sources.legacy import LEGACY_WIDTH, legacy_parsed_lines
-from trialscope.sources.registry import RECORD_WIDTH, is_record, parsed_lines, trials_from_lines
+from trialscope.sources.registry import RECORD_WIDTH, parsed_lines, record_lines, spread, trials_from_lines
 
 STUDY_ID_PATTERN = "^NCT[0-9]{8}$"
 
@@ -32,12 +32,6 @@ def valid_month(text: Column) -> Column:
     return text.rlike(MONTH_ONLY) & F.try_to_date(text, "yyyy-MM").isNotNull()
 
 
-def _distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file_name, line_no) with the number of copies delivered."""
-    return lines.groupBy("file_name", "line_no").agg(
-        F.first("line").alias("line"), F.count(F.lit(1)).alias("copies"))
-
-
 def failed_checks(fields: Column) -> Column:
     """Array of the reasons a record line fails validation (empty when it passes)."""
     width = F.size(fields)
@@ -55,44 +49,58 @@ def failed_checks(fields: Column) -> Column:
 
 
 def checked_records(lines: DataFrame) -> DataFrame:
-    """Distinct record lines (no header, no empty line) with their failed checks."""
-    parsed = parsed_lines(lines.dropDuplicates(["file_name", "line_no"]))
-    records = parsed.where(is_record(F.col("empty"), F.col("first_field")))
+    """Record lines (no header, no empty line) with their failed checks; copies not yet removed.
+
+    Checks depend only on the line, so they are computed before copies are
+    removed; only the outputs that need it remove copies, each shuffling just
+    its own rows.
+    """
+    records = record_lines(spread(lines, ("file_name", "line_no")))
     return records.select("file_name", "line_no", "line", failed_checks(F.col("fields")).alias("reasons"))
 
 
 def quarantine(checked: DataFrame) -> DataFrame:
     """One row per failing line and failed check, with the raw line."""
-    return checked.select("file_name", "line_no", F.explode("reasons").alias("reason"), "line")
+    failing = checked.where(F.size("reasons") > 0).dropDuplicates(["file_name", "line_no"])
+    return failing.select("file_name", "line_no", F.explode("reasons").alias("reason"), "line")
 
 
 def clean_trials(checked: DataFrame) -> DataFrame:
     """Typed trials for exactly the lines that pass every check."""
     passing = checked.where(F.size("reasons") == 0).select("file_name", "line_no", "line")
-    return trials_from_lines(passing, dedupe=False)
+    return trials_from_lines(passing)
 
 
 def validate_registry_export(lines: DataFrame) -> DataFrame:
-    """Per-file validation summary of the raw current export."""
-    parsed = parsed_lines(_distinct_lines(lines), ("file_name", "line_no", "copies"))
-    f0 = F.col("first_field")
+    """Per-file validation summary of the raw current export.
+
+    Each line is reduced to a few flags before copies are counted, so the
+    shuffle that removes copies carries flags, not line text.
+    """
+    parsed = parsed_lines(spread(lines, ("file_name", "line_no")))
     completion = clean_tab_piece(F.col("fields"), RECORD_WIDTH - 1)
-    is_header = f0 == "Id"
-    is_empty = F.col("empty")
-    is_rec = ~is_header & ~is_empty
-    return parsed.groupBy("file_name").agg(
+    flags = parsed.select(
+        "file_name", "line_no", F.col("first_field").alias("f0"),
+        (F.col("first_field") == "Id").alias("is_header"), F.col("empty").alias("is_empty"),
+        (F.size("fields") < RECORD_WIDTH).alias("short"),
+        (completion == "").alias("blank_completion"),
+        valid_month(completion).alias("month_only"),
+        ((completion != "") & ~valid_iso_date(completion) & ~valid_month(completion)).alias("bad_completion"))
+    per_line = flags.groupBy("file_name", "line_no").agg(
+        *[F.first(c).alias(c) for c in flags.columns[2:]], F.count(F.lit(1)).alias("copies"))
+    is_rec = ~F.col("is_header") & ~F.col("is_empty")
+    return per_line.groupBy("file_name").agg(
         F.count(F.lit(1)).cast("bigint").alias("lines"),
         (F.sum("copies") - F.count(F.lit(1))).cast("bigint").alias("duplicate_rows"),
-        _count_if(is_header).alias("header_lines"),
-        _count_if(is_empty).alias("empty_lines"),
+        _count_if(F.col("is_header")).alias("header_lines"),
+        _count_if(F.col("is_empty")).alias("empty_lines"),
         _count_if(is_rec).alias("records"),
-        _count_if(is_rec & (F.size("fields") < RECORD_WIDTH)).alias("short_rows"),
-        _count_if(is_rec & (f0 == "")).alias("blank_ids"),
-        F.count_distinct(F.when(is_rec & (f0 != ""), f0)).cast("bigint").alias("distinct_ids"),
-        _count_if(is_rec & (completion == "")).alias("blank_completions"),
-        _count_if(is_rec & valid_month(completion)).alias("month_only_completions"),
-        _count_if(is_rec & (completion != "") & ~valid_iso_date(completion)
-                  & ~valid_month(completion)).alias("bad_completions"),
+        _count_if(is_rec & F.col("short")).alias("short_rows"),
+        _count_if(is_rec & (F.col("f0") == "")).alias("blank_ids"),
+        F.count_distinct(F.when(is_rec & (F.col("f0") != ""), F.col("f0"))).cast("bigint").alias("distinct_ids"),
+        _count_if(is_rec & F.col("blank_completion")).alias("blank_completions"),
+        _count_if(is_rec & F.col("month_only")).alias("month_only_completions"),
+        _count_if(is_rec & F.col("bad_completion")).alias("bad_completions"),
     )
 
 
