@@ -217,3 +217,29 @@ SELECT file_name, COUNT(*) AS lines, count_if(hdr) AS header_lines, count_if(rec
     AS bad_completions
 FROM flags GROUP BY file_name
 """
+
+COMPANY_VALUES_SQL = r"""
+WITH company_rows AS (SELECT DISTINCT file_name, line_no, line FROM company_lines),
+fields AS (
+  SELECT file_name, line_no, line,
+         list_transform(regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+                        lambda x: NULLIF(replace(regexp_replace(x, '^"(.*)"$', '\1', 's'), '""', '"'), '')) AS v
+  FROM company_rows
+)
+"""
+
+VALIDATE_COMPANY_FILE_SQL = COMPANY_VALUES_SQL + """,
+flagged AS (SELECT *, line <> '' AND v[1] = 'Company' AS hdr, line <> '' AND v[1] IS DISTINCT FROM 'Company' AS is_row
+            FROM fields),
+row_values AS (SELECT v FROM flagged WHERE is_row),
+variants AS (SELECT upper(p) AS u, COUNT(DISTINCT p) AS k
+             FROM (SELECT v[2] AS p FROM row_values WHERE v[2] IS NOT NULL) GROUP BY 1)
+SELECT COUNT(*) AS lines, count_if(hdr) AS header_lines, count_if(is_row) AS "rows",
+       count_if(is_row AND v[2] IS NULL) AS blank_parents,
+       COUNT(DISTINCT CASE WHEN is_row THEN v[2] END) AS distinct_parents,
+       count_if(is_row) - (SELECT COUNT(*) FROM (SELECT DISTINCT v[1], v[2], v[3], v[4], v[5], v[6], v[7], v[8],
+                                                  v[9], v[10], v[11], v[12], v[13], v[14], v[15] FROM row_values))
+         AS repeated_rows,
+       coalesce((SELECT SUM(k) FROM variants WHERE k >= 2), 0) AS case_variant_parents
+FROM flagged
+"""

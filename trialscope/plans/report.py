@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialscope.plans import current
+from trialscope.plans.current import TRIALS_SQL
 
 
 def _ranked(question: str, result: DataFrame, key: str, order) -> DataFrame:
@@ -36,3 +37,31 @@ def registry_report(trials: DataFrame, parents: DataFrame, year: int = 2023,
     months = _ranked("monthly_completions", current.monthly_completions(trials, year), "month",
                      [F.asc("month")])
     return studies.unionByName(types).unionByName(conditions).unionByName(sponsors).unionByName(months)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+REGISTRY_REPORT_SQL = TRIALS_SQL + """,
+tf AS (SELECT study_type, COUNT(*) AS n FROM trials GROUP BY 1),
+tc AS (SELECT condition, COUNT(*) AS n FROM (SELECT unnest(string_split(conditions, '|')) AS condition
+       FROM trials WHERE conditions IS NOT NULL) GROUP BY 1 ORDER BY n DESC, condition ASC NULLS LAST LIMIT 5),
+sc AS (SELECT sponsor, COUNT(*) AS n FROM trials t
+       WHERE NOT EXISTS (SELECT 1 FROM parents p WHERE p.parent_company = t.sponsor)
+       GROUP BY 1 ORDER BY n DESC, sponsor ASC NULLS LAST LIMIT 10),
+mc AS (SELECT month(completion_date) AS month, COUNT(*) AS n FROM trials
+       WHERE year(completion_date) = 2023 GROUP BY 1)
+SELECT 'distinct_studies' AS question, 1 AS rank, CAST(NULL AS VARCHAR) AS key,
+       (SELECT COUNT(DISTINCT study_id) FROM trials) AS n
+UNION ALL
+SELECT 'type_frequencies', CAST(row_number() OVER (ORDER BY n DESC, study_type ASC NULLS LAST) AS INTEGER),
+       study_type, n FROM tf
+UNION ALL
+SELECT 'top_conditions', CAST(row_number() OVER (ORDER BY n DESC, condition ASC NULLS LAST) AS INTEGER),
+       condition, n FROM tc
+UNION ALL
+SELECT 'top_non_pharma_sponsors', CAST(row_number() OVER (ORDER BY n DESC, sponsor ASC NULLS LAST) AS INTEGER),
+       sponsor, n FROM sc
+UNION ALL
+SELECT 'monthly_completions', CAST(row_number() OVER (ORDER BY month) AS INTEGER), CAST(month AS VARCHAR), n
+FROM mc
+"""
