@@ -1,8 +1,8 @@
 """Approximate answers with stated error bounds, and reproducible sampling.
 
-These trade exactness for bounded memory and shuffle: HyperLogLog++ sketches
-for distinct counts, a quantile sketch for medians and Misra-Gries summaries
-for frequent values.  Each result is independent of how rows are spread over
+These trade exactness for bounded memory and shuffle: HyperLogLog sketches
+(Apache DataSketches, ``hll_sketch_agg``) for distinct counts, a quantile
+sketch for medians and Misra-Gries summaries for frequent values.  Each result is independent of how rows are spread over
 tasks, up to its error bound.
 """
 
@@ -14,22 +14,25 @@ from pyspark.sql import functions as F
 from trialscope.operators.sketches import frequent_values
 from trialscope.plans.current import condition_pieces
 
-# Relative standard deviation of the distinct-count sketches: a 2% bound is
-# four standard deviations, a 5% bound ten.
-DISTINCT_RSD = 0.005
+# log2 of the number of HLL buckets: relative standard error about
+# 1.04 / 2^(16/2) = 0.4%, so a 2% bound is five standard errors.  Sketches of
+# different tasks merge exactly, so the estimate does not depend on how rows
+# are spread.
+HLL_LG_K = 16
 MEDIAN_ACCURACY = 10_000
 HASH_RESOLUTION = 1 << 53
 
 
 def approx_distinct_studies(trials: DataFrame) -> DataFrame:
     """Estimated number of distinct non-NULL study ids."""
-    return trials.agg(F.approx_count_distinct("study_id", DISTINCT_RSD).cast("bigint").alias("n"))
+    return trials.agg(F.hll_sketch_estimate(F.hll_sketch_agg("study_id", HLL_LG_K)).cast("bigint").alias("n"))
 
 
 def approx_distinct_sponsors_per_type(trials: DataFrame) -> DataFrame:
     """Estimated number of distinct non-NULL sponsors per study type."""
     return trials.groupBy("study_type").agg(
-        F.approx_count_distinct("sponsor", DISTINCT_RSD).cast("bigint").alias("sponsors"))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("sponsor", HLL_LG_K)), F.lit(0))
+         .cast("bigint").alias("sponsors"))
 
 
 def approx_median_completion_by_type(trials: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ STUDY_TYPES = ("INTERVENTIONAL", "OBSERVATIONAL", "EXPANDED_ACCESS")
 TEXT_FIELDS = {"title": "t", "conditions": "c", "interventions": "i", "design": "d"}
 WHOLE_FIELDS = {"sponsor": "s", "funder_type": "f"}
 HOLDOUT_BUCKETS = 10
-FEATURES = 1 << 18
+FEATURES = 1 << 16
 
 
 def holdout(study_id: Column) -> Column:
@@ -78,7 +78,7 @@ def fit_type_model(train: DataFrame):
     pipeline = Pipeline(stages=[
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES),
         LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
-                           maxIter=30, regParam=0.001),
+                           maxIter=20, regParam=0.001),
     ])
     return pipeline.fit(train)
 
@@ -126,10 +126,10 @@ def classify_pharma_sponsor(trials: DataFrame, parents: DataFrame, threshold: fl
     data = sponsor_features(trials, parents)
     pipeline = Pipeline(stages=[
         NGram(n=3, inputCol="chars", outputCol="trigrams"),
-        HashingTF(inputCol="trigrams", outputCol="gram_features", numFeatures=1 << 14),
-        HashingTF(inputCol="words", outputCol="word_features", numFeatures=1 << 14),
+        HashingTF(inputCol="trigrams", outputCol="gram_features", numFeatures=1 << 12),
+        HashingTF(inputCol="words", outputCol="word_features", numFeatures=1 << 12),
         VectorAssembler(inputCols=["gram_features", "word_features", "industry_share"], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.01),
     ])
     model = pipeline.fit(data)
     scored = model.transform(data).withColumn(

@@ -52,7 +52,7 @@ def spread(lines: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() >= cores:
         return lines
-    return lines.repartition(max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
+    return lines.repartition(cores, *keys)
 
 
 def parsed_lines(lines: DataFrame, keys: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
