@@ -51,3 +51,8 @@ def join_on_index(columns: Mapping[str, DataFrame], index: str = "row_index") ->
     for part in parts[1:]:
         table = table.join(part, index, "inner")
     return table
+
+
+def drop_first_row(indexed: DataFrame, index: str = "row_index") -> DataFrame:
+    """Rows of a numbered table except the one at position 0 (a leading header)."""
+    return indexed.where(F.col(index) != 0)

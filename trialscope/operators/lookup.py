@@ -34,6 +34,19 @@ def exclude_exact(df: DataFrame, column: str, names: DataFrame, name_column: str
     return df.join(lookup, df[column] == lookup["_name"], "left_anti")
 
 
+def exclude_values(df: DataFrame, column: str, values) -> DataFrame:
+    """Rows whose ``column`` equals none of a short literal list.
+
+    NULL entries of the list are ignored (``NOT EXISTS`` semantics; a NULL in
+    ``NOT IN`` would remove every row).  Rows with a NULL value are kept.
+    For a lookup that is itself a table, use ``exclude_exact``.
+    """
+    listed = [v for v in values if v is not None]
+    if not listed:
+        return df
+    return df.where(F.col(column).isNull() | ~F.col(column).isin(listed))
+
+
 def keep_exact(df: DataFrame, column: str, names: DataFrame, name_column: str) -> DataFrame:
     """Rows of ``df`` whose ``column`` equals some name."""
     lookup = names.select(F.col(name_column).alias("_name")).where(F.col("_name").isNotNull())

@@ -123,6 +123,17 @@ def monthly_completions(trials: DataFrame, year: int = 2023) -> DataFrame:
     return counts.orderBy("month")
 
 
+def daily_completions(trials: DataFrame, year: int = 2023) -> DataFrame:
+    """Trial rows per completion date within a year."""
+    return frequency(completions_in_year(trials, year), F.col("completion_date").alias("day"))
+
+
+def monthly_from_daily(daily: DataFrame) -> DataFrame:
+    """Roll daily counts up into months by summing them (same answer as counting per month)."""
+    return (daily.groupBy(F.month("day").cast("int").alias("month"))
+            .agg(F.sum("n").cast("bigint").alias("n")).orderBy("month"))
+
+
 def monthly_completions_ranked(trials: DataFrame, year: int = 2023) -> DataFrame:
     """Rows per 7-character year-month text key, busiest first; dates not validated."""
     kept = trials.where(F.col("completion_raw").startswith(f"{year:04d}"))
