@@ -37,3 +37,13 @@ def test_company_lookup_is_broadcast_not_shuffled_by_sponsor(spark, sf001):
 def test_per_group_top_k_limits_before_the_window_shuffle(spark, sf001):
     text = plan(jobs.conditions_by_type_top(spark, sf001))
     assert "WindowGroupLimit" in text
+
+
+def test_loading_without_copy_removal_does_not_shuffle(spark, sf001):
+    from trialscope.sources.legacy import load_legacy
+    from trialscope.sources.registry import load_trials
+    lines = spark.read.parquet(f"{sf001}/registry_lines.parquet").repartition(16)
+    older = spark.read.parquet(f"{sf001}/legacy_lines.parquet").repartition(16)
+    for df in (load_trials(lines, dedupe=False), load_legacy(older, dedupe=False)):
+        after_input = plan(df).split("Exchange RoundRobinPartitioning")[0]
+        assert "Exchange" not in after_input

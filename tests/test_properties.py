@@ -40,3 +40,13 @@ def test_a_short_row_never_changes_another_row(spark, lines, short):
     grown = {r.line_no: r for r in load_trials(lines_df(spark, with_short)).collect()}
     for r in base:
         assert grown[r.line_no] == r
+
+
+def test_kept_and_excluded_sponsors_cover_every_trial(spark, sf001):
+    from trialscope import jobs
+    trials = jobs.trials(spark, sf001)
+    parents = jobs.parents(spark, sf001)
+    n = current.registry_row_count(trials).first().n
+    kept = current.top_non_pharma_sponsors(trials, parents, k=1_000_000)
+    excluded = current.top_pharma_sponsors(trials, parents, k=1_000_000)
+    assert sum(r.n for r in kept.collect()) + sum(r.n for r in excluded.collect()) == n

@@ -6,8 +6,9 @@ under the session's broadcast threshold.
 
 Substring matching ("the sponsor contains a parent name") is not an
 equi-join.  When the distinct names are few (counted first), they are
-broadcast to a nested-loop join.  Beyond that bound an exact equi-join on
-character grams is used instead:
+broadcast to a nested-loop join, whose work is (distinct values) x (names).
+Beyond that bound an exact equi-join on character grams is used instead, whose
+work grows with the values' lengths rather than with the number of names:
 
 * names of at least ``gram`` characters are keyed by their first ``gram``
   characters; every value emits each of its ``gram``-long substrings, the two
@@ -24,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_NAME_LIMIT = 50_000
+BROADCAST_NAME_LIMIT = 2_000
 GRAM = 4
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from trialscope.functions.dates import parse_month_year
 from trialscope.functions.text import field, split_any
+from trialscope.sources.registry import spread
 
 # Older-export fields by zero-based position.
 LEGACY_FIELDS = (
@@ -30,7 +31,7 @@ def legacy_parsed_lines(lines: DataFrame) -> DataFrame:
 
 def load_legacy(lines: DataFrame, dedupe: bool = True) -> DataFrame:
     """Typed older-export table, one row per distinct ``(file_name, line_no)`` record."""
-    parsed = legacy_parsed_lines(lines).where(
+    parsed = legacy_parsed_lines(spread(lines, ("file_name", "line_no"))).where(
         (F.col("line") != "") & (field(F.col("fields"), 0) != HEADER_FIRST_FIELD))
     cols = [field(F.col("fields"), i).alias(name) for i, name in enumerate(LEGACY_FIELDS)]
     typed = parsed.select(
