@@ -184,6 +184,14 @@ def completion_format_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.completion_format_report(trials(spark, data_dir))
 
 
+def sponsor_funder_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current.sponsor_funder_profile(trials(spark, data_dir), parents(spark, data_dir))
+
+
+def enrollment_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current.enrollment_by_type(trials(spark, data_dir))
+
+
 # ---------------------------------------------------------------- older export
 
 def legacy_top_types(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:

@@ -279,6 +279,35 @@ def completion_format_report(trials: DataFrame) -> DataFrame:
     return frequency(trials, completion_format(F.col("completion_raw")).alias("format"))
 
 
+def sponsor_funder_profile(trials: DataFrame, parents: DataFrame) -> DataFrame:
+    """Per sponsor: trials, trials by funder class, and whether it is a listed company.
+
+    Lets a reviewer see sponsors that call themselves industry-funded but are
+    not on the company list, and listed companies that report other funding.
+    """
+    industry = F.coalesce(F.col("funder_type") == "INDUSTRY", F.lit(False))
+    per_sponsor = trials.where(F.col("sponsor").isNotNull()).groupBy("sponsor").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(industry).cast("bigint").alias("industry_n"),
+        F.count_if(F.col("funder_type").isNull() | (F.col("funder_type") == "")).cast("bigint")
+         .alias("unknown_funder_n"))
+    listed = (parents.select(F.col("parent_company").alias("_p")).where(F.col("_p").isNotNull()).distinct()
+              .withColumn("_listed", F.lit(True)))
+    joined = per_sponsor.join(listed, per_sponsor["sponsor"] == listed["_p"], "left")
+    return joined.select("sponsor", "n", "industry_n", "unknown_funder_n",
+                         F.coalesce("_listed", F.lit(False)).alias("listed_company"))
+
+
+def enrollment_by_type(trials: DataFrame) -> DataFrame:
+    """Enrollment per study type: trials, trials with a number, total, mean and largest."""
+    return trials.groupBy("study_type").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count("enrollment").alias("with_enrollment"),
+        F.sum("enrollment").cast("bigint").alias("total_enrollment"),
+        F.avg("enrollment").cast("double").alias("mean_enrollment"),
+        F.max("enrollment").alias("max_enrollment"))
+
+
 # ---------------------------------------------------------------- reference SQL
 #
 # The same questions written as plain SQL (DuckDB dialect) over the raw
@@ -539,3 +568,17 @@ FROM sponsor_counts s JOIN parents p
   ON p.parent_company IS NOT NULL AND p.parent_company <> '' AND contains(s.sponsor, p.parent_company)
 WHERE s.sponsor IS NOT NULL
 """
+
+SPONSOR_FUNDER_PROFILE_SQL = TRIALS_SQL + """
+SELECT sponsor, COUNT(*) AS n, count_if(funder_type = 'INDUSTRY') AS industry_n,
+       count_if(funder_type IS NULL OR funder_type = '') AS unknown_funder_n,
+       EXISTS (SELECT 1 FROM parents p WHERE p.parent_company = t.sponsor) AS listed_company
+FROM trials t WHERE sponsor IS NOT NULL GROUP BY sponsor
+"""
+
+ENROLLMENT_BY_TYPE_SQL = TRIALS_SQL + """
+SELECT study_type, COUNT(*) AS n, COUNT(enrollment) AS with_enrollment,
+       CAST(SUM(enrollment) AS BIGINT) AS total_enrollment, CAST(AVG(enrollment) AS DOUBLE) AS mean_enrollment,
+       MAX(enrollment) AS max_enrollment
+FROM trials GROUP BY study_type
+"""
