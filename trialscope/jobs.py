@@ -29,8 +29,12 @@ def trials(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataFrame
     return load_trials(tables.registry_lines(spark, data_dir), dedupe=dedupe)
 
 
-def legacy_trials(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataFrame:
-    """Typed trials of the older pipe-layout export."""
+def legacy_trials(spark: SparkSession, data_dir: str, dedupe: bool = False) -> DataFrame:
+    """Typed trials of the older pipe-layout export.
+
+    The older-export table delivers each ``(file_name, line_no)`` once, so
+    removing copies (a shuffle of the whole export) is off unless asked for.
+    """
     return load_legacy(tables.legacy_lines(spark, data_dir), dedupe=dedupe)
 
 
@@ -220,17 +224,17 @@ def legacy_monthly_completions(spark: SparkSession, data_dir: str, year: int = 2
 
 def studies_new_since_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare.studies_new_since_legacy(trials(spark, data_dir, dedupe=False),
-                                            legacy_trials(spark, data_dir, dedupe=False))
+                                            legacy_trials(spark, data_dir))
 
 
 def studies_missing_from_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare.studies_missing_from_current(trials(spark, data_dir, dedupe=False),
-                                                legacy_trials(spark, data_dir, dedupe=False))
+                                                legacy_trials(spark, data_dir))
 
 
 def type_changes_between_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare.type_changes_between_exports(trials(spark, data_dir, dedupe=False),
-                                                legacy_trials(spark, data_dir, dedupe=False))
+                                                legacy_trials(spark, data_dir))
 
 
 def sponsor_rank_comparison(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -332,7 +336,7 @@ def load_archived_exports(spark: SparkSession, data_dir: str, output_dir: str |
 def merge_exports_current(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge uploads, current and older export into one record per study and store it."""
     merged = compare.merge_exports(archived_trials(spark, data_dir), trials(spark, data_dir, dedupe=False),
-                                   legacy_trials(spark, data_dir, dedupe=False))
+                                   legacy_trials(spark, data_dir))
     return storage.store(merged, storage.table_path(spark, "merged_registry", output_dir))
 
 
