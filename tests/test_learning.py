@@ -19,9 +19,12 @@ def test_imputed_rows_are_the_untyped_trials(spark, sf001):
     assert {r.predicted_type for r in imputed.collect()} <= {"INTERVENTIONAL", "OBSERVATIONAL", "EXPANDED_ACCESS"}
 
 
-def test_company_classifier_separates_listed_sponsors(spark, sf001):
-    scored = jobs.classify_pharma_sponsor(spark, sf001).collect()
-    listed = [r.company_probability for r in scored if r.listed]
-    others = [r.company_probability for r in scored if not r.listed and r.industry_share == 0]
-    assert listed and others
-    assert sum(listed) / len(listed) > sum(others) / len(others)
+def test_company_classifier_flags_variants_of_listed_names(spark, sf001):
+    from trialscope.plans.current import fold_name
+    scored = jobs.classify_pharma_sponsor(spark, sf001).withColumn("folded", fold_name(F.col("sponsor")))
+    parents = jobs.parents(spark, sf001).select(fold_name(F.col("parent_company")).alias("folded")).distinct()
+    variants = scored.where(~F.col("listed")).join(parents, "folded", "left_semi").collect()
+    listed = scored.where(F.col("listed")).collect()
+    assert listed and variants
+    assert sum(r.company_probability >= 0.5 for r in listed) >= 0.9 * len(listed)
+    assert sum(r.flagged for r in variants) >= 0.8 * len(variants)

@@ -9,10 +9,12 @@
   the study id) is held out of training to measure accuracy.
 * ``classify_pharma_sponsor`` learns, per distinct sponsor name, whether it
   looks like a company: names equal to a listed parent company are positives.
-  Features are hashed character trigrams and words of the folded name plus the
-  share of the sponsor's trials funded by industry.  Sponsors the model rates
-  as companies but that are not listed are flagged for review (unlisted or
-  misspelled companies).
+  Features are hashed character trigrams and words of the folded name, the
+  share of the sponsor's trials funded by industry, and whether the name
+  contains a listed parent name.  Listed names are rare, so both classes are
+  weighted to equal total weight.  Sponsors the model rates as companies but
+  that are not listed are flagged for review (unlisted or misspelled
+  companies).
 """
 
 from __future__ import annotations
@@ -24,7 +26,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialscope.plans.current import fold_name, sponsor_counts
+from trialscope.operators.lookup import containing_pairs
+from trialscope.plans.current import fold_name
 
 # The three study types the imputation model predicts, by label index.
 STUDY_TYPES = ("INTERVENTIONAL", "OBSERVATIONAL", "EXPANDED_ACCESS")
@@ -116,24 +119,41 @@ def sponsor_features(trials: DataFrame, parents: DataFrame) -> DataFrame:
               .withColumn("listed", F.lit(True)))
     labelled = per_sponsor.join(listed, per_sponsor["sponsor"] == listed["_p"], "left").select(
         "sponsor", "n", "industry_share", F.coalesce("listed", F.lit(False)).alias("listed"))
+    pairs = containing_pairs(per_sponsor, "sponsor", parents, "parent_company")
+    contains_other = (pairs.where(F.col("value") != F.col("name")).select(F.col("value").alias("_v")).distinct()
+                      .withColumn("_c", F.lit(1.0)))
+    labelled = labelled.join(contains_other, labelled["sponsor"] == contains_other["_v"], "left").select(
+        "sponsor", "n", "industry_share", "listed", F.coalesce("_c", F.lit(0.0)).alias("contains_listed_name"))
     words, chars = _name_tokens(F.col("sponsor"))
     return labelled.select("*", words.alias("words"), chars.alias("chars"),
                            F.col("listed").cast("double").alias("label"))
 
 
+def balanced_weights(data: DataFrame) -> DataFrame:
+    """Add ``weight`` so that both classes carry the same total weight."""
+    counts = data.agg(F.count(F.lit(1)).alias("all"), F.count_if(F.col("listed")).alias("pos")).first()
+    positives = max(counts["pos"], 1)
+    negatives = max(counts["all"] - counts["pos"], 1)
+    total = counts["all"]
+    return data.withColumn("weight", F.when(F.col("listed"), F.lit(total / (2.0 * positives)))
+                           .otherwise(F.lit(total / (2.0 * negatives))))
+
+
 def classify_pharma_sponsor(trials: DataFrame, parents: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Per sponsor: listed flag, learned company probability and a review flag."""
-    data = sponsor_features(trials, parents)
+    data = balanced_weights(sponsor_features(trials, parents))
     pipeline = Pipeline(stages=[
         NGram(n=3, inputCol="chars", outputCol="trigrams"),
         HashingTF(inputCol="trigrams", outputCol="gram_features", numFeatures=1 << 12),
         HashingTF(inputCol="words", outputCol="word_features", numFeatures=1 << 12),
-        VectorAssembler(inputCols=["gram_features", "word_features", "industry_share"], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.01),
+        VectorAssembler(inputCols=["gram_features", "word_features", "industry_share", "contains_listed_name"],
+                        outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=20,
+                           regParam=0.01),
     ])
     model = pipeline.fit(data)
     scored = model.transform(data).withColumn(
         "company_probability", vector_to_array(F.col("probability"))[1])
     return scored.select(
-        "sponsor", "n", "listed", "industry_share", "company_probability",
+        "sponsor", "n", "listed", "industry_share", "contains_listed_name", "company_probability",
         ((F.col("company_probability") >= threshold) & ~F.col("listed")).alias("flagged"))
