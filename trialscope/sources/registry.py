@@ -48,9 +48,12 @@ def spread(lines: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """
     if lines.isStreaming:
         return lines
-    spark = lines.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores:
+    try:
+        cores = lines.sparkSession.sparkContext.defaultParallelism
+        partitions = lines.rdd.getNumPartitions()
+    except Exception:
+        return lines
+    if partitions >= cores:
         return lines
     return lines.repartition(cores, *keys)
 
