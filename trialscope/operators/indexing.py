@@ -24,8 +24,11 @@ from trialscope.storage import cut_lineage
 PARTITION_SHIFT = 33
 
 
-def row_index(df: DataFrame, order: list[str], name: str = "row_index") -> DataFrame:
-    """Add a 0-based, gap-free ``name`` column following ``order`` (keys must be unique)."""
+def row_index(df: DataFrame, order: list, name: str = "row_index") -> DataFrame:
+    """Add a 0-based, gap-free ``name`` column following ``order`` (keys must be unique).
+
+    ``order`` holds column names or sort expressions such as ``F.desc("n")``.
+    """
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = (ranged.withColumn("_pid", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()))

@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trialscope.operators.indexing import row_index
 from trialscope.plans import current
 from trialscope.plans.current import TRIALS_SQL
 
 
 def _ranked(question: str, result: DataFrame, key: str, order) -> DataFrame:
-    """Attach a 1-based rank; ``result`` is already small (a top list or a coded field)."""
+    """Attach a 1-based rank to a result of at most k (or twelve) rows."""
     window = Window.orderBy(*order)
     return result.select(F.lit(question).alias("question"),
                          F.row_number().over(window).cast("int").alias("rank"),
@@ -28,8 +29,10 @@ def registry_report(trials: DataFrame, parents: DataFrame, year: int = 2023,
     studies = current.distinct_studies(trials).select(
         F.lit("distinct_studies").alias("question"), F.lit(1).alias("rank"),
         F.lit(None).cast("string").alias("key"), F.col("n").cast("bigint").alias("n"))
-    types = _ranked("type_frequencies", current.frequency(trials, "study_type"), "study_type",
-                    [F.desc("n"), F.asc_nulls_last("study_type")])
+    type_counts = current.frequency(trials, "study_type")
+    types = row_index(type_counts, [F.desc("n"), F.asc_nulls_last("study_type")], "_i").select(
+        F.lit("type_frequencies").alias("question"), (F.col("_i") + 1).cast("int").alias("rank"),
+        F.col("study_type").alias("key"), F.col("n").cast("bigint").alias("n"))
     conditions = _ranked("top_conditions", current.top_conditions(trials, k_conditions), "condition",
                          [F.desc("n"), F.asc_nulls_last("condition")])
     sponsors = _ranked("top_non_pharma_sponsors", current.top_non_pharma_sponsors(trials, parents, k_sponsors),
