@@ -53,6 +53,19 @@ def test_running_counts_and_ingest(spark, export_files, scratch):
     assert same_bag(rows(registry_stream.read_ingested(spark, f"{root}/trials")), rows(trials))
 
 
+def test_snapshots_give_the_same_answers(spark, export_files, scratch, monkeypatch):
+    from trialscope.streaming import batches
+    monkeypatch.setattr(batches, "SNAPSHOT_EVERY", 1)
+    root = f"{scratch}/stream_snapshots"
+    _two_deliveries(spark, export_files, root,
+                    lambda src, ck: registry_stream.start_condition_counts(spark, src, f"{root}/state", ck))
+    snaps = spark.read.parquet(f"{root}/state/_snapshots").select("upto").distinct().count()
+    assert snaps >= 1
+    trials = load_trials(export_files)
+    assert rows(registry_stream.read_top_conditions(spark, f"{root}/state", 50)) == \
+        rows(current.top_conditions(trials, 50))
+
+
 def test_distinct_studies_and_months(spark, export_files, scratch):
     root = f"{scratch}/stream_ids"
     _two_deliveries(spark, export_files, root,
@@ -68,7 +81,9 @@ def test_distinct_studies_and_months(spark, export_files, scratch):
         rows(current.monthly_completions(trials, 2023))
 
 
-def test_update_streams(spark, sf001, scratch):
+def test_update_streams(spark, sf001, scratch, monkeypatch):
+    from trialscope.streaming import batches
+    monkeypatch.setattr(batches, "SNAPSHOT_EVERY", 1)
     updates = spark.read.parquet(f"{sf001}/record_updates.parquet")
     ordered = sorted(r.update_id for r in updates.select("update_id").distinct().collect())
     cuts = [ordered[0], ordered[len(ordered) // 3], ordered[2 * len(ordered) // 3], ordered[-1] + 1]

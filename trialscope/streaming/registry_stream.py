@@ -17,7 +17,8 @@ from trialscope.operators.lookup import exclude_exact
 from trialscope.operators.ranking import frequency, top_k
 from trialscope.plans.current import condition_pieces
 from trialscope.sources.registry import TRIAL_COLUMNS, load_trials, trials_from_lines
-from trialscope.streaming.batches import read_batches, write_batch
+from trialscope.streaming.batches import current_state, read_batches, summed, write_batch, \
+    write_batch_and_snapshot
 
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
 TRIALS_SCHEMA = (
@@ -57,17 +58,23 @@ def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- running counts
 
+CONDITION_COUNTS = "condition string, n bigint"
+SPONSOR_COUNTS = "sponsor string, n bigint"
+MONTH_COUNTS = "month int, n bigint"
+NEW_IDS = "n bigint"
+
+
 def start_condition_counts(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str,
                            available_now: bool = True):
-    """Keep per-batch condition counts of the arriving files."""
+    """Keep running condition counts of the arriving files."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(frequency(condition_pieces(load_trials(batch)), "condition"), state_dir, batch_id)
+        counts = frequency(condition_pieces(load_trials(batch)), "condition")
+        write_batch_and_snapshot(counts, state_dir, batch_id, CONDITION_COUNTS, summed(["condition"]))
     return _start(line_stream(spark, source_dir), handle, checkpoint_dir, available_now)
 
 
 def read_top_conditions(spark: SparkSession, state_dir: str, k: int = 5) -> DataFrame:
-    counts = read_batches(spark, state_dir, "condition string, n bigint")
-    totals = counts.groupBy("condition").agg(F.sum("n").cast("bigint").alias("n"))
+    totals = current_state(spark, state_dir, CONDITION_COUNTS, summed(["condition"])).drop("batch_id")
     return top_k(totals, k, ["condition"])
 
 
@@ -82,14 +89,13 @@ def start_non_pharma_sponsor_counts(spark: SparkSession, source_dir: str, parent
     lookup.count()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = frequency(load_trials(batch), "sponsor")
-        write_batch(exclude_exact(counts, "sponsor", lookup, "parent_company"), state_dir, batch_id)
+        counts = exclude_exact(frequency(load_trials(batch), "sponsor"), "sponsor", lookup, "parent_company")
+        write_batch_and_snapshot(counts, state_dir, batch_id, SPONSOR_COUNTS, summed(["sponsor"]))
     return _start(line_stream(spark, source_dir), handle, checkpoint_dir, available_now)
 
 
 def read_top_non_pharma_sponsors(spark: SparkSession, state_dir: str, k: int = 10) -> DataFrame:
-    counts = read_batches(spark, state_dir, "sponsor string, n bigint")
-    totals = counts.groupBy("sponsor").agg(F.sum("n").cast("bigint").alias("n"))
+    totals = current_state(spark, state_dir, SPONSOR_COUNTS, summed(["sponsor"])).drop("batch_id")
     return top_k(totals, k, ["sponsor"])
 
 
@@ -98,13 +104,13 @@ def start_monthly_completions(spark: SparkSession, source_dir: str, state_dir: s
     """Keep per-batch completion counts per month of ``year``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         trials = load_trials(batch).where(F.year("completion_date") == year)
-        write_batch(frequency(trials, F.month("completion_date").cast("int").alias("month")), state_dir, batch_id)
+        counts = frequency(trials, F.month("completion_date").cast("int").alias("month"))
+        write_batch_and_snapshot(counts, state_dir, batch_id, MONTH_COUNTS, summed(["month"]))
     return _start(line_stream(spark, source_dir), handle, checkpoint_dir, available_now)
 
 
 def read_monthly_completions(spark: SparkSession, state_dir: str) -> DataFrame:
-    counts = read_batches(spark, state_dir, "month int, n bigint")
-    return counts.groupBy("month").agg(F.sum("n").cast("bigint").alias("n")).orderBy("month")
+    return current_state(spark, state_dir, MONTH_COUNTS, summed(["month"])).drop("batch_id").orderBy("month")
 
 
 # ---------------------------------------------------------------- distinct studies
@@ -121,10 +127,11 @@ def start_distinct_studies(spark: SparkSession, source_dir: str, state_dir: str,
     new_ids = ids.dropDuplicates(["study_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.agg(F.count(F.lit(1)).cast("bigint").alias("n")), state_dir, batch_id)
+        counts = batch.agg(F.count(F.lit(1)).cast("bigint").alias("n"))
+        write_batch_and_snapshot(counts, state_dir, batch_id, NEW_IDS, summed([]))
     return _start(new_ids, handle, checkpoint_dir, available_now)
 
 
 def read_distinct_studies(spark: SparkSession, state_dir: str) -> DataFrame:
-    counts = read_batches(spark, state_dir, "n bigint")
+    counts = current_state(spark, state_dir, NEW_IDS, summed([]))
     return counts.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n"))

@@ -17,10 +17,10 @@ functions take each key's row from its latest batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialscope.streaming.batches import read_batches, write_batch
+from trialscope.streaming.batches import current_state, latest, write_batch_and_snapshot
 
 UPDATES_SCHEMA = ("update_id bigint, study_id string, op string, status string, completion string, "
                   "enrollment bigint, sponsor string, source string, updated_at timestamp, received_at timestamp")
@@ -40,9 +40,9 @@ def _start(stream: DataFrame, handle, checkpoint_dir: str, available_now: bool,
     return writer.start()
 
 
-def _latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    window = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return df.withColumn("_r", F.row_number().over(window)).where(F.col("_r") == 1).drop("_r", "batch_id")
+HOURLY = "window_start timestamp, n bigint"
+STATUS = ("study_id string, status string, status_at timestamp, status_update_id bigint, "
+          "delete_at timestamp, delete_update_id bigint")
 
 
 def start_hourly_counts(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str,
@@ -56,13 +56,14 @@ def start_hourly_counts(spark: SparkSession, source_dir: str, state_dir: str, ch
     counts = once.groupBy(F.window("updated_at", "1 hour")).agg(F.count(F.lit(1)).cast("bigint").alias("n"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(F.col("window.start").alias("window_start"), "n"), state_dir, batch_id)
+        rows = batch.select(F.col("window.start").alias("window_start"), "n")
+        write_batch_and_snapshot(rows, state_dir, batch_id, HOURLY, latest(["window_start"]))
     return _start(counts, handle, checkpoint_dir, available_now)
 
 
 def read_hourly_counts(spark: SparkSession, state_dir: str) -> DataFrame:
-    rows = read_batches(spark, state_dir, "window_start timestamp, n bigint")
-    return _latest_per_key(rows, ["window_start"]).orderBy("window_start")
+    rows = current_state(spark, state_dir, HOURLY, latest(["window_start"]))
+    return rows.drop("batch_id").orderBy("window_start")
 
 
 def start_latest_status(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str,
@@ -76,20 +77,19 @@ def start_latest_status(spark: SparkSession, source_dir: str, state_dir: str, ch
         F.max(F.when(F.col("op") == "delete", order)).alias("last_delete"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(
+        rows = batch.select(
             "study_id",
             F.col("last_status.status").alias("status"),
             F.col("last_status.updated_at").alias("status_at"),
             F.col("last_status.update_id").alias("status_update_id"),
             F.col("last_delete.updated_at").alias("delete_at"),
-            F.col("last_delete.update_id").alias("delete_update_id")), state_dir, batch_id)
+            F.col("last_delete.update_id").alias("delete_update_id"))
+        write_batch_and_snapshot(rows, state_dir, batch_id, STATUS, latest(["study_id"]))
     return _start(state, handle, checkpoint_dir, available_now)
 
 
 def read_latest_status(spark: SparkSession, state_dir: str) -> DataFrame:
-    rows = read_batches(spark, state_dir, "study_id string, status string, status_at timestamp, "
-                        "status_update_id bigint, delete_at timestamp, delete_update_id bigint")
-    current = _latest_per_key(rows, ["study_id"])
+    current = current_state(spark, state_dir, STATUS, latest(["study_id"])).drop("batch_id")
     after_delete = (F.col("delete_at").isNull()
                     | (F.struct("status_at", "status_update_id") > F.struct(
                         F.col("delete_at").alias("status_at"), F.col("delete_update_id").alias("status_update_id"))))
