@@ -77,172 +77,212 @@ def study_conditions_table(spark: SparkSession, data_dir: str, output_dir: str |
 # ---------------------------------------------------------------- current export
 
 def distinct_studies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct non-NULL study ids ('' counts as one value)."""
     return current.distinct_studies(trials(spark, data_dir, dedupe=False))
 
 
 def registry_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of trial rows, repeated ids included."""
     return current.registry_row_count(trials(spark, data_dir))
 
 
 def distinct_id_title_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct (study_id, title) pairs; NULL equals NULL."""
     return current.distinct_id_title_pairs(trials(spark, data_dir, dedupe=False))
 
 
 def type_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trial rows per study type, most frequent first."""
     return current.type_frequencies(trials(spark, data_dir))
 
 
 def type_frequencies_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Study-condition rows per study type (a trial counts once per condition)."""
     return current.type_frequencies_by_condition(current.study_conditions(trials(spark, data_dir)))
 
 
 def top_conditions(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The k most frequent single conditions."""
     return current.top_conditions(trials(spark, data_dir), k)
 
 
 def top_non_pharma_sponsors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Top k sponsors that equal no parent company name (exact match)."""
     return current.top_non_pharma_sponsors(trials(spark, data_dir), parents(spark, data_dir), k)
 
 
 def top_non_pharma_sponsors_contains(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """As ``top_non_pharma_sponsors``, also dropping sponsors containing a parent name."""
     return current.top_non_pharma_sponsors_contains(trials(spark, data_dir), parents(spark, data_dir), k)
 
 
 def top_pharma_sponsors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Top k sponsors that equal a parent company name exactly."""
     return current.top_pharma_sponsors(trials(spark, data_dir), parents(spark, data_dir), k)
 
 
 def pharma_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of trials sponsored by a listed parent company versus all others."""
     return current.pharma_share(trials(spark, data_dir), parents(spark, data_dir))
 
 
 def monthly_completions(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
+    """Trial rows per month number of a year, months in calendar order."""
     return current.monthly_completions(trials(spark, data_dir), year)
 
 
 def monthly_completions_ranked(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
+    """Rows per 7-character year-month text key, busiest first; dates not validated."""
     return current.monthly_completions_ranked(trials(spark, data_dir), year)
 
 
 def monthly_completions_labelled(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
+    """Rows per unpadded 'yyyy-M' label of a year, quietest month first."""
     return current.monthly_completions_labelled(trials(spark, data_dir), year)
 
 
 def monthly_completions_series(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
+    """Twelve rows, months 1 to 12, with 0 for months without completions."""
     return current.monthly_completions_series(spark, trials(spark, data_dir), year)
 
 
 def yearly_completions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trial rows per completion year, years ascending."""
     return current.yearly_completions(trials(spark, data_dir))
 
 
 def monthly_completions_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trial rows per completion (year, month)."""
     return current.monthly_completions_all_years(trials(spark, data_dir))
 
 
 def monthly_completions_by_type(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
+    """Completions per (study_type, month) within a year."""
     return current.monthly_completions_by_type(trials(spark, data_dir), year)
 
 
 def conditions_by_type_top(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The k most frequent conditions within each study type."""
     return current.conditions_by_type_top(trials(spark, data_dir), k)
 
 
 def top_conditions_per_year(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The k most frequent conditions among trials completing in each year."""
     return current.top_conditions_per_year(trials(spark, data_dir), k)
 
 
 def sponsor_type_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trial rows per (sponsor, study_type) pair that occurs."""
     return current.sponsor_type_matrix(trials(spark, data_dir))
 
 
 def condition_pairs_top(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The k pairs of different conditions listed together on most trials."""
     return current.condition_pairs_top(trials(spark, data_dir), k)
 
 
 def conditions_per_study_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trial rows per number of non-blank condition pieces (repeats count)."""
     return current.conditions_per_study_histogram(trials(spark, data_dir))
 
 
 def duplicate_study_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Study ids on two or more trial rows, with their first and last place."""
     return current.duplicate_study_ids(trials(spark, data_dir))
 
 
 def sponsor_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sponsor spellings that differ only in case or white space, grouped for review."""
     return current.sponsor_name_variants(trials(spark, data_dir))
 
 
 def distinct_sponsors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct sponsor values, compared exactly; NULL gives one row if present."""
     return current.distinct_sponsors(trials(spark, data_dir, dedupe=False))
 
 
 def distinct_parent_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct non-NULL parent names of the company list: the lookup for company sponsors."""
     return parents(spark, data_dir)
 
 
 def field_value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts per value of the coded fields status, study_type, funder_type and design."""
     return current.field_value_frequencies(trials(spark, data_dir))
 
 
 def completion_format_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trial rows per completion format: missing, blank, date, month or invalid."""
     return current.completion_format_report(trials(spark, data_dir))
 
 
 def sponsor_funder_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sponsor: trials, trials by funder class, and whether it is a listed company."""
     return current.sponsor_funder_profile(trials(spark, data_dir), parents(spark, data_dir))
 
 
 def enrollment_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrollment per study type: trials, trials with a number, total, mean and largest."""
     return current.enrollment_by_type(trials(spark, data_dir))
 
 
 # ---------------------------------------------------------------- older export
 
 def legacy_top_types(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """The k most frequent study types."""
     return legacy.legacy_top_types(legacy_trials(spark, data_dir), k)
 
 
 def legacy_top_conditions(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
+    """The k most frequent whole condition strings (lists left unsplit)."""
     return legacy.legacy_top_conditions(legacy_trials(spark, data_dir), k)
 
 
 def legacy_top_non_pharma_sponsors(spark: SparkSession, data_dir: str, k: int = 10,
                                    exclude: tuple[str, ...] = ("Pharmaceuticals",)) -> DataFrame:
+    """Top k sponsors equal to no parent name and containing none of ``exclude``."""
     return legacy.legacy_top_non_pharma_sponsors(legacy_trials(spark, data_dir), parents(spark, data_dir),
                                                  k, exclude)
 
 
 def legacy_completions_by_date_text(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
+    """Rows per whole completion text whose characters 5 to 8 are the year."""
     return legacy.legacy_completions_by_date_text(legacy_trials(spark, data_dir), year)
 
 
 def legacy_monthly_completions(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
+    """Rows per month of a year, from parsed ``MMM yyyy`` completion dates."""
     return legacy.legacy_monthly_completions(legacy_trials(spark, data_dir), year)
 
 
 # ---------------------------------------------------------------- export comparisons
 
 def studies_new_since_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current-export study ids that the older export does not contain."""
     return compare.studies_new_since_legacy(trials(spark, data_dir, dedupe=False),
                                             legacy_trials(spark, data_dir))
 
 
 def studies_missing_from_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Older-export study ids that no longer appear in the current export."""
     return compare.studies_missing_from_current(trials(spark, data_dir, dedupe=False),
                                                 legacy_trials(spark, data_dir))
 
 
 def type_changes_between_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Studies whose (normalized) older type differs from the current type."""
     return compare.type_changes_between_exports(trials(spark, data_dir, dedupe=False),
                                                 legacy_trials(spark, data_dir))
 
 
 def sponsor_rank_comparison(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Top k non-company sponsors of both exports side by side, with ranks and counts."""
     return compare.sponsor_rank_comparison(trials(spark, data_dir), legacy_trials(spark, data_dir),
                                            parents(spark, data_dir), k)
 
 
 def type_counts_by_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per normalized study type in each export, 0 where a type is absent."""
     return compare.type_counts_by_export(trials(spark, data_dir), legacy_trials(spark, data_dir))
 
 
@@ -265,41 +305,50 @@ def quarantine_registry_rows(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def validate_registry_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write ``df`` as Parquet, replacing an earlier copy, and read it back."""
     summary = quality.validate_registry_export(tables.registry_lines(spark, data_dir))
     return storage.store(summary, storage.table_path(spark, "registry_validation", output_dir))
 
 
 def validate_legacy_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-file validation summary of the older pipe-layout export."""
     return quality.validate_legacy_export(tables.legacy_lines(spark, data_dir))
 
 
 def validate_company_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row quality summary of the company penalty list."""
     return quality.validate_company_file(tables.company_lines(spark, data_dir))
 
 
 # ---------------------------------------------------------------- update feed
 
 def dedupe_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per distinct update_id (copies are identical)."""
     return updates.dedupe_updates(tables.record_updates(spark, data_dir))
 
 
 def latest_update_per_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each study's update with the greatest (updated_at, update_id)."""
     return updates.latest_update_per_study(tables.record_updates(spark, data_dir))
 
 
 def late_updates(spark: SparkSession, data_dir: str, max_delay_seconds: int = 24 * 3600) -> DataFrame:
+    """Updates received more than ``max_delay_seconds`` after they were made."""
     return updates.late_updates(tables.record_updates(spark, data_dir), max_delay_seconds)
 
 
 def daily_update_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Updates made per UTC day and operation."""
     return updates.daily_update_counts(tables.record_updates(spark, data_dir))
 
 
 def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often studies move from one status to another."""
     return updates.status_transition_counts(tables.record_updates(spark, data_dir))
 
 
 def update_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 7 * 86_400) -> DataFrame:
+    """Bursts of updates per study, split where the quiet gap exceeds ``gap_seconds``."""
     return updates.update_sessions(tables.record_updates(spark, data_dir), gap_seconds)
 
 
@@ -323,6 +372,7 @@ def archive_member_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed trials of the zipped uploads, one row per record line of each CSV member."""
     lines = archives.unzip_lines(tables.export_archives(spark, data_dir))
     return trials_from_lines(lines, ("archive_name", "member", "line_no"), dedupe=False)
 
@@ -343,10 +393,12 @@ def merge_exports_current(spark: SparkSession, data_dir: str, output_dir: str |
 # ---------------------------------------------------------------- raw lines
 
 def line_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line with a gap-free 0-based position in file and line order."""
     return lines.line_index(tables.registry_lines(spark, data_dir))
 
 
 def preview_lines(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The first n distinct lines in file and line order."""
     return lines.preview_lines(tables.registry_lines(spark, data_dir), n)
 
 
@@ -359,24 +411,29 @@ def join_columns_by_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sponsors_containing_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of sponsor and parent name where the sponsor contains the name."""
     return current.sponsors_containing_company(trials(spark, data_dir), parents(spark, data_dir))
 
 
 # ---------------------------------------------------------------- approximate answers
 
 def approx_distinct_studies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct non-NULL study ids."""
     return approximate.approx_distinct_studies(trials(spark, data_dir, dedupe=False))
 
 
 def approx_distinct_sponsors_per_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct non-NULL sponsors per study type."""
     return approximate.approx_distinct_sponsors_per_type(trials(spark, data_dir, dedupe=False))
 
 
 def approx_median_completion_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median completion date per study type, with the exact number of dates."""
     return approximate.approx_median_completion_by_type(trials(spark, data_dir))
 
 
 def approx_top_conditions(spark: SparkSession, data_dir: str, k: int = 5, eps: float = 0.001) -> DataFrame:
+    """The k most frequent conditions with estimated counts, from Misra-Gries summaries."""
     return approximate.approx_top_conditions(trials(spark, data_dir), k, eps)
 
 
@@ -406,18 +463,22 @@ def registry_report(spark: SparkSession, data_dir: str, output_dir: str | None =
 # ---------------------------------------------------------------- networks
 
 def sponsor_collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each organization with its network (smallest member name) and the network's size."""
     return network.sponsor_collaboration_components(trials(spark, data_dir, dedupe=False))
 
 
 # ---------------------------------------------------------------- learned predictions
 
 def impute_study_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted study type for every trial whose type is blank or missing."""
     return learning.impute_study_type(trials(spark, data_dir))
 
 
 def study_type_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of the imputation model on the held-out known-type trials."""
     return learning.study_type_holdout_accuracy(trials(spark, data_dir))
 
 
 def classify_pharma_sponsor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sponsor: listed flag, learned company probability and a review flag."""
     return learning.classify_pharma_sponsor(trials(spark, data_dir), parents(spark, data_dir))
