@@ -89,3 +89,16 @@ def test_given_archives_match_zipfile(spark, sf001):
                 if info.filename.endswith(".csv") and not info.is_dir():
                     expected += _expected_lines(r.archive_name, info.filename, archive.read(info).decode("utf-8"))
     assert same_bag(rows(jobs.unzip_registry_archives(spark, sf001)), expected)
+
+
+def test_zip_files_from_storage_match_the_table(spark, sf001, scratch):
+    from trialscope.sources.archives import read_zip_files
+    folder = f"{scratch}/zips"
+    import os
+    os.makedirs(folder, exist_ok=True)
+    table = spark.read.parquet(f"{sf001}/export_archives.parquet")
+    for r in table.collect():
+        with open(f"{folder}/{r.archive_name}", "wb") as handle:
+            handle.write(bytes(r.content))
+    from_files = unzip_lines(read_zip_files(spark, folder))
+    assert same_bag(rows(from_files), rows(unzip_lines(table)))
