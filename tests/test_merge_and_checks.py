@@ -55,3 +55,29 @@ def test_monthly_from_daily_equals_monthly(spark, sf001):
     trials = jobs.trials(spark, sf001)
     assert rows(current.monthly_from_daily(current.daily_completions(trials, 2023))) == \
         rows(current.monthly_completions(trials, 2023))
+
+
+def test_columns_joined_by_index_rebuild_the_trials(spark, sf001):
+    rebuilt = {r.row_index: r for r in jobs.join_columns_by_index(spark, sf001).collect()}
+    numbered = {(r.file_name, r.line_no): r.row_index for r in jobs.line_index(spark, sf001).collect()}
+    trials = jobs.trials(spark, sf001).collect()
+    assert len(rebuilt) == len(trials)
+    for t in trials:
+        r = rebuilt[numbered[(t.file_name, t.line_no)]]
+        assert (r.study_id, r.study_type, r.conditions, r.sponsor, r.completion_raw) == \
+            (t.study_id, t.study_type, t.conditions, t.sponsor, t.completion_raw)
+
+
+def test_sponsor_name_variants_brute_force(spark, sf001):
+    import re
+    counts = {}
+    for t in jobs.trials(spark, sf001).collect():
+        if t.sponsor is not None:
+            counts[t.sponsor] = counts.get(t.sponsor, 0) + 1
+    groups = {}
+    for name, n in counts.items():
+        folded = re.sub(r"\s+", " ", name.lower()).strip(" ")
+        groups.setdefault(folded, []).append((name, n))
+    expected = {f: (len(v), sorted(s for s, _ in v), sum(n for _, n in v)) for f, v in groups.items() if len(v) >= 2}
+    got = {r.folded: (r.spellings, list(r.spelling_list), r.n) for r in jobs.sponsor_name_variants(spark, sf001).collect()}
+    assert got == expected
