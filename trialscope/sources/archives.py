@@ -1,7 +1,8 @@
 """Reading zipped uploads on the executors.
 
-Each archive is one row (``archive_name``, ``content``).  Archives are spread
-over tasks by ``archive_name`` and decoded with Python's ``zipfile`` inside
+Each archive is one row (``archive_name``, ``content``).  Archives are decoded
+where they are read (spread by ``archive_name`` only when the input has fewer
+partitions than cores) and decoded with Python's ``zipfile`` inside
 ``mapInArrow``; one archive is never split, and each member is streamed line by
 line, emitted in bounded Arrow batches, so no member is ever held whole in
 memory and nothing is unpacked to disk.
@@ -24,13 +25,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialscope.executors import ship_by_value
+from trialscope.sources.registry import spread
 
 BATCH_ROWS = 8192
 TEXT_SUFFIX = ".csv"
 
 LINES_SCHEMA = "archive_name string, member string, line_no bigint, line string"
 ENTRIES_SCHEMA = ("archive_name string, member string, is_directory boolean, "
-                  "bytes bigint, lines bigint")
+                  "bytes bigint, lines bigint, uploaded_at timestamp")
 
 
 def member_lines(handle) -> Iterator[str]:
@@ -79,9 +81,11 @@ def _lines_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _entries_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = {"archive_name": [], "member": [], "is_directory": [], "bytes": [], "lines": []}
-        for archive_name, content in zip(batch.column("archive_name").to_pylist(),
-                                         batch.column("content").to_pylist()):
+        rows = {"archive_name": [], "member": [], "is_directory": [], "bytes": [], "lines": [],
+                "uploaded_at": []}
+        uploaded = batch.column("uploaded_at")
+        for position, (archive_name, content) in enumerate(zip(batch.column("archive_name").to_pylist(),
+                                                               batch.column("content").to_pylist())):
             with zipfile.ZipFile(io.BytesIO(content)) as archive:
                 for info in archive.infolist():
                     lines = None
@@ -93,15 +97,19 @@ def _entries_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                     rows["is_directory"].append(info.filename.endswith("/"))
                     rows["bytes"].append(info.file_size)
                     rows["lines"].append(lines)
-        yield pa.RecordBatch.from_pydict(rows, schema=pa.schema([
-            ("archive_name", pa.string()), ("member", pa.string()), ("is_directory", pa.bool_()),
-            ("bytes", pa.int64()), ("lines", pa.int64())]))
+                    rows["uploaded_at"].append(uploaded[position])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(rows["archive_name"], pa.string()), pa.array(rows["member"], pa.string()),
+             pa.array(rows["is_directory"], pa.bool_()), pa.array(rows["bytes"], pa.int64()),
+             pa.array(rows["lines"], pa.int64()),
+             pa.array(rows["uploaded_at"], uploaded.type) if rows["uploaded_at"] else pa.array([], uploaded.type)],
+            names=list(rows))
 
 
-def _spread(archives: DataFrame) -> DataFrame:
-    """One archive per row, hash-spread over tasks so archives decode in parallel."""
+def _spread(archives: DataFrame, *columns: str) -> DataFrame:
+    """One archive per row; spread by name when the input has fewer partitions than cores."""
     ship_by_value(sys.modules[__name__])
-    return archives.select("archive_name", "content").repartition("archive_name")
+    return spread(archives.select("archive_name", *columns, "content"), ("archive_name",))
 
 
 def unzip_lines(archives: DataFrame) -> DataFrame:
@@ -111,8 +119,7 @@ def unzip_lines(archives: DataFrame) -> DataFrame:
 
 def archive_entries(archives: DataFrame) -> DataFrame:
     """Every entry of every archive, with uncompressed size and (for .csv members) line count."""
-    entries = _spread(archives).mapInArrow(_entries_batches, ENTRIES_SCHEMA)
-    return entries.join(archives.select("archive_name", "uploaded_at"), "archive_name")
+    return _spread(archives, "uploaded_at").mapInArrow(_entries_batches, ENTRIES_SCHEMA)
 
 
 def read_zip_files(spark: SparkSession, path: str, pattern: str = "*.zip") -> DataFrame:
