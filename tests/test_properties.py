@@ -50,3 +50,29 @@ def test_kept_and_excluded_sponsors_cover_every_trial(spark, sf001):
     kept = current.top_non_pharma_sponsors(trials, parents, k=1_000_000)
     excluded = current.top_pharma_sponsors(trials, parents, k=1_000_000)
     assert sum(r.n for r in kept.collect()) + sum(r.n for r in excluded.collect()) == n
+
+
+raw_line = st.text(alphabet='a,"\t |', max_size=25)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(lines=st.lists(raw_line, min_size=1, max_size=40))
+def test_cleaning_pieces_equals_cleaning_the_line(spark, lines):
+    from pyspark.sql import functions as F
+
+    from trialscope.functions.text import clean_tab_line, clean_tab_piece, first_clean_piece, split_exact
+    df = spark.createDataFrame([(t,) for t in lines], "line string")
+    width = 16
+    whole = split_exact(clean_tab_line(F.col("line")), "\t")
+    pieces = F.split(F.col("line"), "\t", -1)
+    out = df.select(
+        clean_tab_line(F.col("line")).alias("cleaned"),
+        first_clean_piece(F.col("line")).alias("first"),
+        F.array(*[F.get(whole, i) for i in range(width)]).alias("expected"),
+        F.array(*[clean_tab_piece(pieces, i) for i in range(width)]).alias("got")).collect()
+    for r in out:
+        if r.cleaned != "":
+            assert r.got == r.expected
+            assert r.first == r.expected[0]
+        else:
+            assert r.first == ""
