@@ -221,6 +221,11 @@ def sponsor_funder_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.sponsor_funder_profile(trials(spark, data_dir), parents(spark, data_dir))
 
 
+def completion_delay_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per status: calendar months from start to completion, and schedules ending before they start."""
+    return current.completion_delay_by_status(trials(spark, data_dir))
+
+
 def enrollment_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrollment per study type: trials, trials with a number, total, mean and largest."""
     return current.enrollment_by_type(trials(spark, data_dir))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trialscope.functions.dates import completion_format
+from trialscope.functions.dates import completion_format, parse_partial_date
 from trialscope.functions.text import split_conditions
 from trialscope.operators.lookup import containing_pairs, exclude_containing, exclude_exact, keep_exact
 from trialscope.operators.ranking import frequency, rank_order, top_k, top_k_per_group
@@ -308,6 +308,26 @@ def enrollment_by_type(trials: DataFrame) -> DataFrame:
         F.max("enrollment").alias("max_enrollment"))
 
 
+def completion_delay_by_status(trials: DataFrame) -> DataFrame:
+    """Per status: trials, trials with both dates, and calendar months from start to completion.
+
+    Start and completion are read the same way (``yyyy-MM-dd``, or ``yyyy-MM``
+    as day 1).  ``completion_before_start`` counts schedules that cannot be
+    right and are worth a look.
+    """
+    start = parse_partial_date(F.col("start_raw"))
+    end = F.col("completion_date")
+    months = (F.year(end) * 12 + F.month(end)) - (F.year(start) * 12 + F.month(start))
+    dated = trials.select("status", months.alias("months"))
+    return dated.groupBy("status").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count("months").alias("dated"),
+        F.avg("months").cast("double").alias("mean_months"),
+        F.min("months").cast("int").alias("min_months"),
+        F.max("months").cast("int").alias("max_months"),
+        F.count_if(F.col("months") < 0).cast("bigint").alias("completion_before_start"))
+
+
 # ---------------------------------------------------------------- reference SQL
 #
 # The same questions written as plain SQL (DuckDB dialect) over the raw
@@ -582,3 +602,21 @@ SELECT study_type, COUNT(*) AS n, COUNT(enrollment) AS with_enrollment,
        MAX(enrollment) AS max_enrollment
 FROM trials GROUP BY study_type
 """
+
+COMPLETION_DELAY_BY_STATUS_SQL = TRIALS_SQL + """,
+dated AS (
+  SELECT status,
+         (year(completion_date) * 12 + month(completion_date))
+         - (year(s) * 12 + month(s)) AS months
+  FROM (SELECT status, completion_date,
+               CASE WHEN regexp_full_match(start_raw, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                      THEN CAST(try_strptime(start_raw, '%Y-%m-%d') AS DATE)
+                    WHEN regexp_full_match(start_raw, '[0-9]{4}-[0-9]{2}')
+                      THEN CAST(try_strptime(start_raw || '-01', '%Y-%m-%d') AS DATE) END AS s
+        FROM trials)
+)
+SELECT status, COUNT(*) AS n, COUNT(months) AS dated, CAST(AVG(months) AS DOUBLE) AS mean_months,
+       CAST(MIN(months) AS INTEGER) AS min_months, CAST(MAX(months) AS INTEGER) AS max_months,
+       COUNT(CASE WHEN months < 0 THEN 1 END) AS completion_before_start
+FROM dated GROUP BY status
+"""
