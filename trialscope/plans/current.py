@@ -590,8 +590,8 @@ WHERE s.sponsor IS NOT NULL
 """
 
 SPONSOR_FUNDER_PROFILE_SQL = TRIALS_SQL + """
-SELECT sponsor, COUNT(*) AS n, count_if(funder_type = 'INDUSTRY') AS industry_n,
-       count_if(funder_type IS NULL OR funder_type = '') AS unknown_funder_n,
+SELECT sponsor, COUNT(*) AS n, COUNT(CASE WHEN funder_type = 'INDUSTRY' THEN 1 END) AS industry_n,
+       COUNT(CASE WHEN funder_type IS NULL OR funder_type = '' THEN 1 END) AS unknown_funder_n,
        EXISTS (SELECT 1 FROM parents p WHERE p.parent_company = t.sponsor) AS listed_company
 FROM trials t WHERE sponsor IS NOT NULL GROUP BY sponsor
 """

@@ -197,12 +197,12 @@ flags AS (
   FROM split
 )
 SELECT file_name, COUNT(*) AS lines, CAST(SUM(k) - COUNT(*) AS BIGINT) AS duplicate_rows,
-  count_if(hdr) AS header_lines, count_if(emp) AS empty_lines, count_if(rec) AS records,
-  count_if(rec AND len(f) < 14) AS short_rows, count_if(rec AND f[1] = '') AS blank_ids,
+  COUNT(CASE WHEN hdr THEN 1 END) AS header_lines, COUNT(CASE WHEN emp THEN 1 END) AS empty_lines, COUNT(CASE WHEN rec THEN 1 END) AS records,
+  COUNT(CASE WHEN rec AND len(f) < 14 THEN 1 END) AS short_rows, COUNT(CASE WHEN rec AND f[1] = '' THEN 1 END) AS blank_ids,
   COUNT(DISTINCT CASE WHEN rec AND f[1] <> '' THEN f[1] END) AS distinct_ids,
-  count_if(rec AND c = '') AS blank_completions,
-  count_if(rec AND coalesce(c_month, false)) AS month_only_completions,
-  count_if(rec AND c <> '' AND NOT c_date AND NOT c_month) AS bad_completions
+  COUNT(CASE WHEN rec AND c = '' THEN 1 END) AS blank_completions,
+  COUNT(CASE WHEN rec AND coalesce(c_month, false) THEN 1 END) AS month_only_completions,
+  COUNT(CASE WHEN rec AND c <> '' AND NOT c_date AND NOT c_month THEN 1 END) AS bad_completions
 FROM flags GROUP BY file_name
 """
 
@@ -210,10 +210,10 @@ VALIDATE_LEGACY_EXPORT_SQL = r"""
 WITH llines AS (SELECT DISTINCT file_name, line_no, line FROM legacy_lines),
 lsplit AS (SELECT *, regexp_split_to_array(line, '[|\t]') AS f FROM llines),
 flags AS (SELECT *, f[1] = 'Id' AS hdr, f[1] <> 'Id' AND line <> '' AS rec, f[5] AS c FROM lsplit)
-SELECT file_name, COUNT(*) AS lines, count_if(hdr) AS header_lines, count_if(rec) AS records,
-  count_if(rec AND len(f) < 9) AS short_rows, count_if(rec AND len(f) > 9) AS extra_fields,
-  count_if(rec AND f[1] = '') AS blank_ids, count_if(rec AND c = '') AS blank_completions,
-  count_if(rec AND c <> '' AND NOT regexp_full_match(c, '(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{4}'))
+SELECT file_name, COUNT(*) AS lines, COUNT(CASE WHEN hdr THEN 1 END) AS header_lines, COUNT(CASE WHEN rec THEN 1 END) AS records,
+  COUNT(CASE WHEN rec AND len(f) < 9 THEN 1 END) AS short_rows, COUNT(CASE WHEN rec AND len(f) > 9 THEN 1 END) AS extra_fields,
+  COUNT(CASE WHEN rec AND f[1] = '' THEN 1 END) AS blank_ids, COUNT(CASE WHEN rec AND c = '' THEN 1 END) AS blank_completions,
+  COUNT(CASE WHEN rec AND c <> '' AND NOT regexp_full_match(c, '(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{4}') THEN 1 END)
     AS bad_completions
 FROM flags GROUP BY file_name
 """
@@ -234,10 +234,10 @@ flagged AS (SELECT *, line <> '' AND v[1] = 'Company' AS hdr, line <> '' AND v[1
 row_values AS (SELECT v FROM flagged WHERE is_row),
 variants AS (SELECT upper(p) AS u, COUNT(DISTINCT p) AS k
              FROM (SELECT v[2] AS p FROM row_values WHERE v[2] IS NOT NULL) GROUP BY 1)
-SELECT COUNT(*) AS lines, count_if(hdr) AS header_lines, count_if(is_row) AS "rows",
-       count_if(is_row AND v[2] IS NULL) AS blank_parents,
+SELECT COUNT(*) AS lines, COUNT(CASE WHEN hdr THEN 1 END) AS header_lines, COUNT(CASE WHEN is_row THEN 1 END) AS "rows",
+       COUNT(CASE WHEN is_row AND v[2] IS NULL THEN 1 END) AS blank_parents,
        COUNT(DISTINCT CASE WHEN is_row THEN v[2] END) AS distinct_parents,
-       count_if(is_row) - (SELECT COUNT(*) FROM (SELECT DISTINCT v[1], v[2], v[3], v[4], v[5], v[6], v[7], v[8],
+       COUNT(CASE WHEN is_row THEN 1 END) - (SELECT COUNT(*) FROM (SELECT DISTINCT v[1], v[2], v[3], v[4], v[5], v[6], v[7], v[8],
                                                   v[9], v[10], v[11], v[12], v[13], v[14], v[15] FROM row_values))
          AS repeated_rows,
        coalesce((SELECT SUM(k) FROM variants WHERE k >= 2), 0) AS case_variant_parents
