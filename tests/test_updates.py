@@ -124,3 +124,27 @@ def test_bucketed_sequences_do_not_depend_on_bucket_size(spark, bucket_days):
     transitions = sorted(tuple(r) for r in status_transition_counts(updates, bucket_days=bucket_days).collect())
     assert transitions == transitions_sql
     assert sum(n for *_, n in transitions) > 30
+
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+update = st.tuples(st.sampled_from(["A", "B", "C"]), st.sampled_from(["upsert", "upsert", "delete"]),
+                   st.sampled_from([None, "RECRUITING", "COMPLETED"]), st.sampled_from([None, "2023-05", "2024-02-30"]),
+                   st.sampled_from([None, 5, 7]), st.sampled_from([None, "Org", "org"]), st.integers(0, 6))
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(events=st.lists(update, max_size=25), redeliver=st.lists(st.integers(0, 24), max_size=3))
+def test_apply_random_feeds_equals_replay(spark, events, redeliver):
+    rows_ = []
+    for i, (sid, op, status, comp, enr, sponsor, day) in enumerate(events):
+        if op == "delete":
+            status = comp = enr = sponsor = None
+        rows_.append((i + 1, sid, op, status, comp, enr, sponsor, "api", ts(day), ts(day, 1)))
+    rows_ += [rows_[i] for i in redeliver if i < len(rows_)]
+    updates = spark.createDataFrame(rows_, SCHEMA)
+    base_lines = ['"Id\tT"', '"A\tAlpha\t\tOLD\t\t\tS\t\t5\t\tINTERVENTIONAL\t\t\t2020-01"']
+    trials = load_trials(lines_df(spark, base_lines))
+    expected = replay([r.asDict() for r in trials.collect()], [r.asDict() for r in updates.collect()])
+    assert current_table(apply_record_updates(trials, updates)) == expected
