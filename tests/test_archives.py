@@ -102,3 +102,33 @@ def test_zip_files_from_storage_match_the_table(spark, sf001, scratch):
             handle.write(bytes(r.content))
     from_files = unzip_lines(read_zip_files(spark, folder))
     assert same_bag(rows(from_files), rows(unzip_lines(table)))
+
+
+def test_export_round_trips_through_zip_files(spark, sf001, scratch):
+    """The given export, packed here into zip archives with CRLF endings, loads to the same trials."""
+    from trialscope.sources.archives import read_zip_files
+    from trialscope.sources.registry import load_trials, trials_from_lines
+    import os
+    lines = spark.read.parquet(f"{sf001}/registry_lines.parquet").dropDuplicates(["file_name", "line_no"])
+    folder = f"{scratch}/zipped_export"
+    os.makedirs(folder, exist_ok=True)
+    by_file = {}
+    for r in lines.collect():
+        by_file.setdefault(r.file_name, []).append((r.line_no, r.line))
+    members = {}
+    for name, numbered in by_file.items():
+        ordered = [text for _, text in sorted(numbered)]
+        half = len(ordered) // 2
+        members[name] = [(f"exports/{name}.part0.csv", ordered[:half]), (f"exports/{name}.part1.csv", ordered[half:])]
+        with zipfile.ZipFile(f"{folder}/{name}.zip", "w", zipfile.ZIP_DEFLATED) as archive:
+            archive.writestr(zipfile.ZipInfo("exports/"), b"")
+            for member, texts in members[name]:
+                archive.writestr(member, ("\r\n".join(texts) + "\r\n").encode("utf-8"))
+    unzipped = unzip_lines(read_zip_files(spark, folder))
+    from_zip = trials_from_lines(unzipped, ("archive_name", "member", "line_no"), dedupe=False)
+    got = sorted(tuple(r)[3:] for r in from_zip.collect())
+    first_halves_header = sum(1 for name in members for member, texts in members[name]
+                              if member.endswith("part1.csv") and texts and texts[0].startswith('"Id\t'))
+    expected = sorted(tuple(r)[2:] for r in load_trials(lines).collect())
+    assert first_halves_header == 0
+    assert got == expected
