@@ -459,10 +459,11 @@ def registry_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     The answers read the stored Parquet table, so the raw text is parsed once
     and each question only scans the columns it needs.
     """
-    stored = storage.store(trials(spark, data_dir), storage.table_path(spark, "trials", output_dir))
+    run_root = storage.table_path(spark, "registry_report", output_dir)
+    stored = storage.store(trials(spark, data_dir), f"{run_root}/trials")
     lookup = parents(spark, data_dir)
     answers = report.registry_report(stored, lookup, year, k_conditions, k_sponsors)
-    return storage.store(answers, storage.table_path(spark, "registry_report", output_dir))
+    return storage.store(answers, f"{run_root}/answers")
 
 
 # ---------------------------------------------------------------- networks
