@@ -32,11 +32,13 @@ def _deliver(files, incoming, names, first):
 
 
 def _two_deliveries(spark, files, root, start):
+    """part_0, then part_1 and part_2, then part_0 delivered again as a new file (a copy)."""
     incoming, checkpoint = f"{root}/incoming", f"{root}/checkpoint"
     _deliver(files, incoming, ["part_0.csv"], 0)
     start(f"{incoming}/*", checkpoint).awaitTermination()
     _deliver(files, incoming, ["part_1.csv", "part_2.csv"], 1)
     start(f"{incoming}/*", checkpoint).awaitTermination()
+    _deliver(files, incoming, ["part_0.csv"], 3)
     start(f"{incoming}/*", checkpoint).awaitTermination()
 
 

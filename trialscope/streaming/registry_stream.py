@@ -1,8 +1,10 @@
 """Streams over current-export files arriving in a folder.
 
 Each arriving file holds the raw lines of one export file
-(``file_name, line_no, line``), so copies of a line always arrive in the same
-micro-batch and are removed there.  Every job keeps its progress in a
+(``file_name, line_no, line``), whole, so copies of a line inside it arrive in
+the same micro-batch and are removed there.  An export file delivered again
+later is a copy too: every job records the export file names of each batch (one
+row per file, under ``_files``) and skips files seen in earlier batches.  Every job keeps its progress in a
 checkpoint folder and writes per-batch results idempotently (see
 ``trialscope.streaming.batches``); the ``read_*`` functions combine the batches
 into the current answer.
@@ -21,6 +23,7 @@ from trialscope.streaming.batches import current_state, read_batches, summed, wr
     write_batch_and_snapshot
 
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
+SEEN_FILES = "_files"
 TRIALS_SCHEMA = (
     "file_name string, line_no bigint, study_id string, title string, acronym string, status string, "
     "conditions string, interventions string, sponsor string, collaborators string, enrollment bigint, "
@@ -35,6 +38,20 @@ def line_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1
             .parquet(source_dir))
 
 
+def unseen_files(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Lines of export files not processed in an earlier micro-batch; records this batch's files.
+
+    Only batches before ``batch_id`` count as earlier, so a replayed batch sees
+    the same files as its first attempt.
+    """
+    spark = batch.sparkSession
+    seen_root = f"{root.rstrip('/')}/{SEEN_FILES}"
+    seen = read_batches(spark, seen_root, "file_name string").where(F.col("batch_id") < batch_id)
+    fresh = batch.join(seen.select("file_name").distinct(), "file_name", "left_anti")
+    write_batch(batch.select("file_name").distinct(), seen_root, batch_id)
+    return fresh
+
+
 def _start(stream: DataFrame, handle, checkpoint_dir: str, available_now: bool):
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -47,7 +64,7 @@ def start_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoin
                  available_now: bool = True):
     """Append typed trial rows of each arriving file to the stored trials table."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(load_trials(batch), table_dir, batch_id)
+        write_batch(load_trials(unseen_files(batch, table_dir, batch_id)), table_dir, batch_id)
     return _start(line_stream(spark, source_dir), handle, checkpoint_dir, available_now)
 
 
@@ -68,7 +85,7 @@ def start_condition_counts(spark: SparkSession, source_dir: str, state_dir: str,
                            available_now: bool = True):
     """Keep running condition counts of the arriving files."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = frequency(condition_pieces(load_trials(batch)), "condition")
+        counts = frequency(condition_pieces(load_trials(unseen_files(batch, state_dir, batch_id))), "condition")
         write_batch_and_snapshot(counts, state_dir, batch_id, CONDITION_COUNTS, summed(["condition"]))
     return _start(line_stream(spark, source_dir), handle, checkpoint_dir, available_now)
 
@@ -89,7 +106,8 @@ def start_non_pharma_sponsor_counts(spark: SparkSession, source_dir: str, parent
     lookup.count()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = exclude_exact(frequency(load_trials(batch), "sponsor"), "sponsor", lookup, "parent_company")
+        trials = load_trials(unseen_files(batch, state_dir, batch_id))
+        counts = exclude_exact(frequency(trials, "sponsor"), "sponsor", lookup, "parent_company")
         write_batch_and_snapshot(counts, state_dir, batch_id, SPONSOR_COUNTS, summed(["sponsor"]))
     return _start(line_stream(spark, source_dir), handle, checkpoint_dir, available_now)
 
@@ -103,7 +121,7 @@ def start_monthly_completions(spark: SparkSession, source_dir: str, state_dir: s
                               year: int = 2023, available_now: bool = True):
     """Keep per-batch completion counts per month of ``year``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        trials = load_trials(batch).where(F.year("completion_date") == year)
+        trials = load_trials(unseen_files(batch, state_dir, batch_id)).where(F.year("completion_date") == year)
         counts = frequency(trials, F.month("completion_date").cast("int").alias("month"))
         write_batch_and_snapshot(counts, state_dir, batch_id, MONTH_COUNTS, summed(["month"]))
     return _start(line_stream(spark, source_dir), handle, checkpoint_dir, available_now)
