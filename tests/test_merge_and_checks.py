@@ -81,3 +81,14 @@ def test_sponsor_name_variants_brute_force(spark, sf001):
     expected = {f: (len(v), sorted(s for s, _ in v), sum(n for _, n in v)) for f, v in groups.items() if len(v) >= 2}
     got = {r.folded: (r.spellings, list(r.spelling_list), r.n) for r in jobs.sponsor_name_variants(spark, sf001).collect()}
     assert got == expected
+
+
+def test_preview_with_many_copies_of_the_first_lines(spark):
+    from trialscope.plans.lines import preview_lines
+    # made-up lines; the first five are delivered three times each
+    base = [("a.csv", i, f"line {i}") for i in range(1, 11)] + [("b.csv", 1, "other")]
+    copies = [r for r in base if r[1] <= 5 and r[0] == "a.csv"] * 2
+    df = spark.createDataFrame(base + copies, "file_name string, line_no bigint, line string").repartition(3)
+    assert [tuple(r) for r in preview_lines(df, 4).collect()] == base[:4]
+    assert [tuple(r) for r in preview_lines(df, 20).collect()] == base
+    assert preview_lines(df.limit(0), 5).count() == 0
