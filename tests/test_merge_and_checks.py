@@ -92,3 +92,56 @@ def test_preview_with_many_copies_of_the_first_lines(spark):
     assert [tuple(r) for r in preview_lines(df, 4).collect()] == base[:4]
     assert [tuple(r) for r in preview_lines(df, 20).collect()] == base
     assert preview_lines(df.limit(0), 5).count() == 0
+
+
+def test_archive_overlap_report_brute_force(spark, sf001):
+    fields = ("sponsor", "study_type", "status", "conditions", "completion_raw")
+    arch = [r for r in jobs.archived_trials(spark, sf001).collect() if r.study_id]
+    cur = [r for r in jobs.trials(spark, sf001, dedupe=False).collect() if r.study_id]
+    old = [r for r in jobs.legacy_trials(spark, sf001).collect() if r.study_id]
+
+    def latest(rows_, place):
+        best = {}
+        for r in rows_:
+            if r.study_id not in best or place(r) > place(best[r.study_id]):
+                best[r.study_id] = r
+        return best
+
+    def count(rows_):
+        out = {}
+        for r in rows_:
+            out[r.study_id] = out.get(r.study_id, 0) + 1
+        return out
+
+    a_last = latest(arch, lambda r: (r.archive_name, r.member, r.line_no))
+    c_last = latest(cur, lambda r: (r.file_name, r.line_no))
+    a_n, c_n, o_n = count(arch), count(cur), count(old)
+    expected = {}
+    for sid, r in a_last.items():
+        changed = None
+        if sid in c_last:
+            changed = [f for f in fields if getattr(r, f) != getattr(c_last[sid], f)]
+        expected[sid] = (a_n[sid], c_n.get(sid, 0), o_n.get(sid, 0), changed)
+    got = {r.study_id: (r.archive_rows, r.current_rows, r.legacy_rows,
+                        None if r.changed_fields is None else list(r.changed_fields))
+           for r in jobs.archive_overlap_report(spark, sf001).collect()}
+    assert got == expected
+
+
+def test_archive_overlap_changed_fields(spark):
+    from trialscope.plans.compare import archive_overlap_report
+    # made-up records: S1 changed sponsor and status in its latest upload, S2 is only uploaded
+    cols = "study_id string, sponsor string, study_type string, status string, conditions string, completion_raw string"
+    archived = spark.createDataFrame([
+        ("u1.zip", "a.csv", 2, "S1", "Org", "INTERVENTIONAL", "COMPLETED", "X", "2023-01"),
+        ("u0.zip", "a.csv", 9, "S1", "Old", "INTERVENTIONAL", "RECRUITING", "X", "2023-01"),
+        ("u1.zip", "a.csv", 3, "S2", "Org", None, None, None, None)],
+        "archive_name string, member string, line_no bigint, " + cols)
+    trials = spark.createDataFrame([("f.csv", 5, "S1", "Old", "INTERVENTIONAL", "RECRUITING", "X", "2023-01")],
+                                   "file_name string, line_no bigint, " + cols)
+    legacy = spark.createDataFrame([("g.csv", 1, "S1", "Old", "Interventional", "Recruiting", "X", "Jan 2023")],
+                                   "file_name string, line_no bigint, " + cols)
+    got = {r.study_id: (r.archive_rows, r.current_rows, r.legacy_rows,
+                        None if r.changed_fields is None else list(r.changed_fields))
+           for r in archive_overlap_report(archived, trials, legacy).collect()}
+    assert got == {"S1": (2, 1, 1, ["sponsor", "status"]), "S2": (1, 0, 0, None)}

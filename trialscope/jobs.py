@@ -388,6 +388,12 @@ def load_archived_exports(spark: SparkSession, data_dir: str, output_dir: str |
     return storage.store(archived_trials(spark, data_dir), path)
 
 
+def archive_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Study ids of the zipped uploads with their rows in each export and fields changed against the current one."""
+    return compare.archive_overlap_report(archived_trials(spark, data_dir), trials(spark, data_dir, dedupe=False),
+                                          legacy_trials(spark, data_dir))
+
+
 def merge_exports_current(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge uploads, current and older export into one record per study and store it."""
     merged = compare.merge_exports(archived_trials(spark, data_dir), trials(spark, data_dir, dedupe=False),

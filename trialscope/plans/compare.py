@@ -97,6 +97,41 @@ def type_counts_by_export(trials: DataFrame, legacy: DataFrame) -> DataFrame:
                          F.coalesce("legacy_n", F.lit(0)).cast("bigint").alias("legacy_n"))
 
 
+AUDITED_FIELDS = ("sponsor", "study_type", "status", "conditions", "completion_raw")
+
+
+def archive_overlap_report(archived: DataFrame, trials: DataFrame, legacy: DataFrame) -> DataFrame:
+    """Study ids of the zipped uploads against both exports, for auditing uploads.
+
+    One row per non-blank study id found in the uploads: its row counts in each
+    source, and which fields of its latest upload record differ from its latest
+    current-export record (NULL when the id is not in the current export).
+    Every side is reduced to one row per id before the joins.
+    """
+    def keyed(df: DataFrame) -> DataFrame:
+        return df.where(F.col("study_id").isNotNull() & (F.col("study_id") != ""))
+
+    def latest(df: DataFrame, order: list[str], prefix: str) -> DataFrame:
+        counted = keyed(df).groupBy("study_id").agg(
+            F.count(F.lit(1)).alias(f"{prefix}_rows"),
+            F.max_by(F.struct(*[F.col(c) for c in AUDITED_FIELDS]),
+                     F.struct(*[F.col(c) for c in order])).alias(f"{prefix}_latest"))
+        return counted
+
+    up = latest(archived, ["archive_name", "member", "line_no"], "archive")
+    cur = latest(trials, ["file_name", "line_no"], "current")
+    old = keyed(legacy).groupBy("study_id").agg(F.count(F.lit(1)).alias("legacy_rows"))
+    joined = up.join(cur, "study_id", "left").join(old, "study_id", "left")
+    changed = F.filter(F.array(*[F.when(~F.col(f"archive_latest.{c}").eqNullSafe(F.col(f"current_latest.{c}")),
+                                        F.lit(c)) for c in AUDITED_FIELDS]), lambda x: x.isNotNull())
+    return joined.select(
+        "study_id",
+        F.col("archive_rows").cast("bigint"),
+        F.coalesce("current_rows", F.lit(0)).cast("bigint").alias("current_rows"),
+        F.coalesce("legacy_rows", F.lit(0)).cast("bigint").alias("legacy_rows"),
+        F.when(F.col("current_latest").isNotNull(), changed).alias("changed_fields"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 BOTH_EXPORTS_SQL = TRIALS_SQL + "," + LEGACY_SQL.replace("WITH llines", "llines", 1)
