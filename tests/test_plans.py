@@ -47,3 +47,9 @@ def test_loading_without_copy_removal_does_not_shuffle(spark, sf001):
     for df in (load_trials(lines, dedupe=False), load_legacy(older, dedupe=False)):
         after_input = plan(df).split("Exchange RoundRobinPartitioning")[0]
         assert "Exchange" not in after_input
+
+
+def test_row_numbering_counts_and_numbers_the_same_checkpointed_rows(spark, sf001):
+    text = plan(jobs.line_index(spark, sf001))
+    assert text.count("Scan ExistingRDD") == 2
+    assert "rangepartitioning" not in text
