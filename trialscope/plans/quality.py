@@ -15,7 +15,8 @@ from trialscope.functions.dates import FULL_DATE, MONTH_ONLY, is_month_year
 from trialscope.functions.text import clean_tab_piece, field
 from trialscope.sources.companies import COMPANY_FIELDS, company_records
 from trialscope.sources.legacy import LEGACY_WIDTH, legacy_parsed_lines
-from trialscope.sources.registry import RECORD_WIDTH, parsed_lines, record_lines, spread, trials_from_lines
+from trialscope.operators.partitioning import spread
+from trialscope.sources.registry import RECORD_WIDTH, parsed_lines, record_lines, trials_from_lines
 
 STUDY_ID_PATTERN = "^NCT[0-9]{8}$"
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialscope.executors import ship_by_value
-from trialscope.sources.registry import spread
+from trialscope.operators.partitioning import spread
 
 BATCH_ROWS = 8192
 TEXT_SUFFIX = ".csv"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trialscope.functions.dates import parse_month_year
 from trialscope.functions.text import field, split_any
-from trialscope.sources.registry import spread
+from trialscope.operators.partitioning import spread
 
 # Older-export fields by zero-based position.
 LEGACY_FIELDS = (

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from trialscope.functions.dates import parse_partial_date
 from trialscope.functions.text import clean_tab_piece, digits_to_long, first_clean_piece
+from trialscope.operators.partitioning import spread
 
 # Current-export fields by zero-based position.
 TRIAL_FIELDS = (
@@ -40,24 +41,6 @@ TRIAL_COLUMNS = ("file_name", "line_no") + TRIAL_FIELDS + ("completion_date",)
 TAB = "\t"
 
 
-def spread(lines: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Hash-spread input that has fewer partitions than cores, by the line key.
-
-    Large inputs already have many partitions and are left alone; the key is
-    the one copies are removed on, so no extra shuffle is added downstream.
-    """
-    if lines.isStreaming:
-        return lines
-    try:
-        cores = lines.sparkSession.sparkContext.defaultParallelism
-        partitions = lines.rdd.getNumPartitions()
-    except Exception:
-        return lines
-    if partitions >= cores:
-        return lines
-    return lines.repartition(cores, *keys)
-
-
 def parsed_lines(lines: DataFrame, keys: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """Every line with its raw tab-split ``fields``, ``first_field`` (cleaned) and ``empty`` flag."""
     first = first_clean_piece(F.col("line"))
