@@ -35,7 +35,7 @@ def _value(text: str):
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="trialscope", description="Run one registry job.")
-    parser.add_argument("job", choices=job_names())
+    parser.add_argument("job", choices=job_names(), metavar="JOB", help="a job of trialscope.jobs, e.g. top_conditions")
     parser.add_argument("data_dir", help="folder holding the raw export tables as Parquet")
     parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
                         help="job parameter, e.g. year=2022 or k=20")
