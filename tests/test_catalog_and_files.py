@@ -64,3 +64,27 @@ def test_company_csv_file(spark, sf001, scratch):
     from_file = read_company_csv(spark, f"{scratch}/companies_csv")
     from_lines = load_companies(spark.read.parquet(f"{sf001}/company_lines.parquet")).drop("file_name", "line_no")
     assert same_bag(rows(from_file), rows(from_lines))
+
+
+def test_write_lines_keeps_each_file_in_line_order(spark, sf001, scratch):
+    import glob
+    from trialscope.sources.text_files import write_lines
+    lines = spark.read.parquet(f"{sf001}/registry_lines.parquet").dropDuplicates(["file_name", "line_no"])
+    folder = f"{scratch}/written_lines"
+    write_lines(lines.repartition(7), folder)
+    original = {}
+    for r in lines.collect():
+        original.setdefault(r.file_name, []).append((r.line_no, r.line))
+    for name, numbered in original.items():
+        parts = sorted(glob.glob(f"{folder}/file_name={name}/part-*"))
+        written = []
+        for part in parts:
+            with open(part, encoding="utf-8") as handle:
+                written += handle.read().split("\n")[:-1]
+        assert written == [text for _, text in sorted(numbered)]
+
+
+def test_table_paths(spark):
+    from trialscope import storage
+    assert storage.table_path(spark, "trials", "/data/out/") == "/data/out/trials"
+    assert storage.table_path(spark, "trials").endswith("/trialscope/trials")
