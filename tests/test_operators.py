@@ -79,3 +79,29 @@ def test_frequent_values_error_bound(spark):
     for value, n in exact.items():
         if n > eps * len(values):
             assert value in estimates
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(events=st.lists(st.tuples(st.sampled_from(["k1", "k2", "k3"]), st.integers(0, 40 * 24), st.booleans()),
+                       min_size=1, max_size=40, unique_by=lambda e: (e[0], e[1])),
+       bucket_days=st.integers(1, 5))
+def test_bucketed_sequences_match_a_plain_pass(spark, events, bucket_days):
+    import datetime
+    from trialscope.operators.sequence import running_last, time_bucket, with_previous
+    start = datetime.datetime(2023, 1, 1)
+    rows_ = [(key, start + datetime.timedelta(hours=h), h, h if flag else None) for key, h, flag in events]
+    df = spark.createDataFrame(rows_, "key string, ts timestamp, h bigint, mark bigint") \
+        .withColumn("bucket", time_bucket(F.col("ts"), bucket_days))
+    prev = {(r.key, r.h): r.prev_h for r in with_previous(df, "key", ["ts"], "bucket", ["h"]).collect()}
+    last = {(r.key, r.h): r.last_mark for r in running_last(df, "key", ["ts"], "bucket", "mark", "last_mark").collect()}
+    by_key = {}
+    for key, _, h, mark in rows_:
+        by_key.setdefault(key, []).append((h, mark))
+    for key, seq in by_key.items():
+        seq.sort()
+        seen_mark = None
+        for i, (h, mark) in enumerate(seq):
+            assert prev[(key, h)] == (seq[i - 1][0] if i else None)
+            if mark is not None:
+                seen_mark = mark if seen_mark is None else max(seen_mark, mark)
+            assert last[(key, h)] == seen_mark
