@@ -105,3 +105,13 @@ def test_bucketed_sequences_match_a_plain_pass(spark, events, bucket_days):
             if mark is not None:
                 seen_mark = mark if seen_mark is None else max(seen_mark, mark)
             assert last[(key, h)] == seen_mark
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(values=st.lists(st.tuples(st.integers(0, 5), st.one_of(st.none(), st.text(alphabet="abc", max_size=3))),
+                       min_size=1, max_size=60, unique_by=lambda v: v[1]))
+def test_row_index_with_descending_order(spark, values):
+    df = spark.createDataFrame(values, "n long, key string").repartition(5)
+    got = {r.key: r.i for r in row_index(df, [F.desc("n"), F.asc_nulls_last("key")], "i").collect()}
+    ordered = sorted(values, key=lambda v: (-v[0], v[1] is None, v[1] or ""))
+    assert got == {key: i for i, (_, key) in enumerate(ordered)}
