@@ -28,3 +28,13 @@ def test_company_classifier_flags_variants_of_listed_names(spark, sf001):
     assert listed and variants
     assert sum(r.company_probability >= 0.5 for r in listed) >= 0.9 * len(listed)
     assert sum(r.flagged for r in variants) >= 0.8 * len(variants)
+
+
+def test_saved_type_model_scores_like_a_fresh_one(spark, sf001, scratch):
+    from trialscope.plans.learning import impute_study_type
+    trials = jobs.trials(spark, sf001)
+    folder = f"{scratch}/type_model"
+    first = sorted(tuple(r) for r in impute_study_type(trials, folder).collect())
+    again = sorted(tuple(r) for r in impute_study_type(trials, folder).collect())
+    fresh = sorted(tuple(r) for r in impute_study_type(trials).collect())
+    assert first == again == fresh

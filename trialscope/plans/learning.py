@@ -19,7 +19,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -86,10 +86,28 @@ def fit_type_model(train: DataFrame):
     return pipeline.fit(train)
 
 
-def impute_study_type(trials: DataFrame) -> DataFrame:
-    """Predicted study type for every trial whose type is blank or missing."""
-    train, _, unknown = type_model_frames(trials)
+def type_model(trials: DataFrame, model_dir: str | None = None):
+    """The study-type model: loaded from ``model_dir`` when saved there, else trained.
+
+    A newly trained model is saved to ``model_dir`` when given; an existing
+    model is never overwritten, so scoring new exports reuses one training.
+    """
+    if model_dir:
+        try:
+            return PipelineModel.load(model_dir)
+        except Exception:
+            pass
+    train, _, _ = type_model_frames(trials)
     model = fit_type_model(train)
+    if model_dir:
+        model.write().save(model_dir)
+    return model
+
+
+def impute_study_type(trials: DataFrame, model_dir: str | None = None) -> DataFrame:
+    """Predicted study type for every trial whose type is blank or missing."""
+    _, _, unknown = type_model_frames(trials)
+    model = type_model(trials, model_dir)
     return model.transform(unknown).select(
         "file_name", "line_no", "study_id", _type_name(F.col("prediction")).alias("predicted_type"))
 
