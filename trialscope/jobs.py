@@ -480,9 +480,9 @@ def sponsor_collaboration_components(spark: SparkSession, data_dir: str) -> Data
 
 # ---------------------------------------------------------------- learned predictions
 
-def impute_study_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted study type for every trial whose type is blank or missing."""
-    return learning.impute_study_type(trials(spark, data_dir))
+def impute_study_type(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Predicted study type for every trial whose type is blank or missing (model reused from model_dir)."""
+    return learning.impute_study_type(trials(spark, data_dir), model_dir)
 
 
 def study_type_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
