@@ -6,8 +6,7 @@ joined, its new neighbours are queued, and queue entries whose symbols have
 changed meanwhile are skipped.  Decoding concatenates vocabulary strings in the
 way of the tokenizer file.
 
-Texts are encoded where they lie, batch by batch: no shuffle.  Most words recur,
-so each Python worker remembers the ids of recent words, a bounded number.
+Texts are encoded where they lie, batch by batch: no shuffle.
 """
 
 from __future__ import annotations
@@ -18,7 +17,6 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -27,15 +25,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialscope.executors import send_package
+from trialscope.llm.word_memory import WordMemory
 
-#: Words whose ids a worker remembers, about 200 bytes each; beyond it the older half is forgotten.
-REMEMBERED_WORDS = 1_000_000
+#: Pieces of words whose ids a worker remembers, about 200 bytes each; beyond it the older half is forgotten.
+REMEMBERED_PIECES = 400_000
 
 
 class Recent(dict):
     """A bounded memory of a function's results: unknown keys are computed, the older half is dropped when full."""
 
-    def __init__(self, compute, limit: int = REMEMBERED_WORDS):
+    def __init__(self, compute, limit: int = REMEMBERED_PIECES):
         super().__init__()
         self._compute, self._limit, self._older = compute, limit // 2, {}
 
@@ -50,6 +49,12 @@ class Recent(dict):
         return value
 
 
+def lowers(spec: dict) -> bool:
+    """Whether a tokenizer file puts all texts in lower case."""
+    normalizer = spec.get("normalizer") or {}
+    return "Lowercase" in [step["type"] for step in normalizer.get("normalizers", [normalizer]) if step]
+
+
 def _ascii_split(spec: dict):
     """The file's own splitting rule for lower-cased printable ASCII words, or None if it does more than that.
 
@@ -92,11 +97,13 @@ class BpeCodec:
         for rank, pair in enumerate(model["merges"]):
             left, right = pair.split(" ") if isinstance(pair, str) else pair
             self._merges[vocab[left] << 32 | vocab[right]] = rank << 32 | vocab[left + right]
-        self._pieces = Recent(self._merge, REMEMBERED_WORDS // 2)
-        self._words = Recent(self._encode_word)
+        self._pieces = Recent(self._merge)
+        # No piece spans white space, so words can be encoded one by one.
+        self._memory = WordMemory(lambda words: list(map(self._encode_word, words)), self._encode_text, self.special,
+                                  lowers(spec))
 
-    def _merge(self, piece: str) -> bytes:
-        """Ids of one piece, as little-endian unsigned 32-bit integers."""
+    def _merge(self, piece: str) -> list[int]:
+        """Ids of one piece."""
         vocab, merges = self._vocab, self._merges
         symbols = [vocab[c] for c in piece[:-1] if c in vocab]
         if (last := piece[-1:] + self._end) in vocab:
@@ -120,33 +127,34 @@ class BpeCodec:
             h = before[i]
             if h >= 0 and (found := merges.get(symbols[h] << 32 | new)) is not None:
                 heappush(queue, found << 32 | h)
-        ids = [s for s in symbols if s >= 0]
-        return pack(f"<{len(ids)}I", *ids)
+        return [s for s in symbols if s >= 0]
 
-    def _encode_word(self, word: str) -> bytes:
+    def _encode_word(self, word: str) -> list[int]:
         if self._ascii_pieces and word.isascii() and word.isprintable():
-            return b"".join(map(self._pieces.__getitem__, self._ascii_pieces(word.lower())))
-        normal = self._normalizer.normalize_str(word) if self._normalizer else word
-        pieces = self._splitter.pre_tokenize_str(normal) if self._splitter else [(normal, None)]
-        return b"".join([self._pieces[piece] for piece, _ in pieces if piece])
-
-    def _encode_plain(self, text: str) -> bytes:
-        # No piece spans white space, so words can be looked up one by one.
-        return b"".join(map(self._words.__getitem__, text.replace("\n", " ").split(" ")))
-
-    def encode(self, text: str | None) -> bytes:
-        """Ids of a text as little-endian unsigned 32-bit integers; a null text counts as an empty one."""
-        if not text:
-            return b""
+            pieces = self._ascii_pieces(word.lower())
+        else:
+            normal = self._normalizer.normalize_str(word) if self._normalizer else word
+            pieces = [p for p, _ in self._splitter.pre_tokenize_str(normal)] if self._splitter else [normal]
+        if len(pieces) == 1:
+            return self._pieces[pieces[0]]
+        return [i for piece in pieces if piece for i in self._pieces[piece]]
+
+    def _encode_text(self, text: str) -> list[int]:
+        """Ids of a text in which special tokens stand for themselves."""
         out, at = [], 0
         for found in self._special.finditer(text):
-            out += self._encode_plain(text[at:found.start()]), self.special[found.group()].to_bytes(4, "little")
+            out += self._encode_word(text[at:found.start()])
+            out.append(self.special[found.group()])
             at = found.end()
-        return b"".join([*out, self._encode_plain(text[at:])])
+        return out + self._encode_word(text[at:])
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Ids of each text; a null text counts as an empty one."""
+        return self._memory.encode(texts)
 
-    def decode(self, ids: bytes) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of encoded ids, special tokens included."""
-        strings = map(self.strings.__getitem__, np.frombuffer(ids, "<u4").tolist())
+        strings = map(self.strings.__getitem__, ids.tolist())
         return self._decoder.decode(list(strings)) if self._decoder else " ".join(strings)
 
 
@@ -165,11 +173,10 @@ def read_definition(path: str) -> str:
 def encoded(docs: DataFrame, definition: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id`` and ``ids``, the token ids of each text as an array.  One row per row of ``docs``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = codec(definition).encode
         for batch in batches:
-            parts = [encode(value.as_py()) for value in batch.column(1)]
-            ends = np.cumsum([0, *(len(p) // 4 for p in parts)], dtype=np.int32)
-            ids = pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(parts), "<i4")))
+            parts = list(codec(definition).encode(batch.column(1)))
+            ends = np.cumsum([0, *map(len, parts)], dtype=np.int32)
+            ids = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([*parts, np.empty(0, np.int32)])))
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])
 
     send_package(docs.sparkSession)
@@ -188,10 +195,9 @@ def round_trip(docs: DataFrame, definition: str, doc_id: str = "doc_id", text: s
         bpe = codec(definition)
         for batch in batches:
             counts, ids_digests, text_digests = [], [], []
-            for value in batch.column(1):
-                ids = bpe.encode(value.as_py())
-                counts.append(len(ids) // 4)
-                ids_digests.append(hashlib.sha256(ids).hexdigest())
+            for ids in bpe.encode(batch.column(1)):
+                counts.append(len(ids))
+                ids_digests.append(hashlib.sha256(ids.astype("<u4", copy=False)).hexdigest())
                 text_digests.append(hashlib.sha256(bpe.decode(ids).encode()).hexdigest())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(ids_digests, pa.string()),

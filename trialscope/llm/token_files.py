@@ -12,6 +12,7 @@ a lost executor costs only its unfinished blocks.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -25,6 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from trialscope.executors import send_package
+from trialscope.llm.bpe import lowers
+from trialscope.llm.word_memory import WordMemory
 
 END_ID = 2
 #: A block ends with the document that brings it to this many ids.
@@ -32,9 +35,7 @@ BLOCK_IDS = 1 << 21
 #: A pair is replaced if it occurs this often in its block.
 FREQUENT = 16
 #: Rounds of replacement; a round replaces all frequent pairs that do not overlap.
-ROUNDS = 4
-#: Words whose ids a worker remembers, about 200 bytes each.
-REMEMBERED_WORDS = 1_000_000
+ROUNDS = 3
 _SLOTS = 20
 _UNUSED = np.int32(1 << 30)
 
@@ -121,51 +122,34 @@ def _replaceable(symbols: np.ndarray, frequent: int) -> tuple[np.ndarray, np.nda
     return at, rank[at]
 
 
-class LibraryEncoder:
-    """Encodes texts with the ``tokenizers`` library, asking it about each word only once in a while.
+@lru_cache(maxsize=2)
+def encoder(definition: str) -> WordMemory:
+    """The worker's encoder for a file of the ``tokenizers`` library; its memory lasts from task to task.
 
-    A token never spans a space or a newline, so words can be encoded on their
-    own.  Texts with the string of a special token go to the library as they are.
+    A token never spans a space or a newline, so words can be encoded on their own.
     """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker on every core
+    from tokenizers import Tokenizer
 
-    def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker on every core
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_padding()
-        self._tokenizer.no_truncation()
-        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<i4").tobytes() for e in found]
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_padding()
+    tokenizer.no_truncation()
 
-    def ids(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text as little-endian 32-bit integers; a null text counts as an empty one."""
-        words = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        new = [word for word in set().union(*words) if word not in self._known]
-        self._known.update(zip(new, self._encode(new)))
-        return [self._encode([text])[0] if text and any(s in text for s in self._special)
-                else b"".join(map(self._known.__getitem__, own)) for text, own in zip(texts, words)]
+    def encode_words(words: list[str]) -> list[list[int]]:
+        return [found.ids for found in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-
-@lru_cache(maxsize=2)
-def encoder(definition: str) -> LibraryEncoder:
-    """The worker's encoder for a tokenizer file; its memory lasts from task to task."""
-    return LibraryEncoder(definition)
+    return WordMemory(encode_words, lambda text: tokenizer.encode(text, add_special_tokens=False).ids,
+                      [token.content for token in tokenizer.get_added_tokens_decoder().values()],
+                      lowers(json.loads(definition)))
 
 
-def _blocks(documents: Iterator[tuple[object, bytes]]) -> Iterator[tuple[list, list[bytes]]]:
+def _blocks(documents: Iterator[tuple[object, np.ndarray]]) -> Iterator[tuple[list, list[np.ndarray]]]:
     """Documents in order, cut into blocks of about ``BLOCK_IDS`` ids; no document is split."""
     names, parts, size = [], [], 0
     for name, ids in documents:
         names.append(name)
         parts.append(ids)
-        size += len(ids) // 4
+        size += len(ids)
         if size >= BLOCK_IDS:
             yield names, parts
             names, parts, size = [], [], 0
@@ -183,21 +167,18 @@ def write_token_files(docs: DataFrame, definition: str, path: str, doc_id: str =
     send_package(docs.sparkSession)
     chosen = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     id_type = chosen.schema[0].dataType.simpleString()
-    end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part = encoder(definition).ids, TaskContext.get().partitionId()
+        part = TaskContext.get().partitionId()
 
-        def documents() -> Iterator[tuple[object, bytes]]:
+        def documents() -> Iterator[tuple[object, np.ndarray]]:
             for batch in batches:
-                for at in range(0, len(batch), 64):
-                    some = batch.slice(at, 64)
-                    for name, ids in zip(some.column(0).to_pylist(), encode(some.column(1).to_pylist())):
-                        yield name, ids + end
+                for name, ids in zip(batch.column(0).to_pylist(), encoder(definition).encode(batch.column(1))):
+                    yield name, np.append(ids, np.int32(end_id))
 
         for number, (names, parts) in enumerate(_blocks(documents())):
-            starts = np.cumsum([0, *(len(p) // 4 for p in parts)], dtype=np.int64)
-            grammar = Grammar.of(np.frombuffer(b"".join(parts), "<i4"))
+            starts = np.cumsum([0, *map(len, parts)], dtype=np.int64)
+            grammar = Grammar.of(np.concatenate(parts))
             yield pa.RecordBatch.from_pylist([{
                 "part": part, "block": number, "n_ids": int(starts[-1]), "doc_ids": names,
                 "doc_starts": starts.tobytes(), "symbols": grammar.symbols.tobytes(), "first_rule": grammar.first_rule,
