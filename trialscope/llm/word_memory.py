@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words that a worker remembers before it starts anew, at about 40 bytes each.
-REMEMBERED = 3_000_000
+REMEMBERED = 2_000_000
 #: Characters of text that are cut into words at once.
 AT_ONCE = 1 << 23
 
