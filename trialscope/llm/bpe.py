@@ -28,7 +28,7 @@ from trialscope.executors import send_package
 from trialscope.llm.word_memory import WordMemory
 
 #: Pieces of words whose ids a worker remembers, about 200 bytes each; beyond it the older half is forgotten.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 60_000
 
 
 class Recent(dict):

@@ -73,7 +73,7 @@ class Model:
     def hits(self, text: str | None) -> tuple[int, list[tuple[int, tuple[int, ...]]]]:
         """Number of sentences, and the place and weighted slots of those that have any."""
         if self._known is None:
-            self._known = Recent(self._weighted, 500_000)
+            self._known = Recent(self._weighted, 200_000)
         known, text = self._known, (text or "").lower()
         parts = sentences(text)
         if not any(map(known.__getitem__, set(WORDS.findall(text)))):

@@ -14,9 +14,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words that a worker remembers before it starts anew, at about 40 bytes each.
-REMEMBERED = 2_000_000
-#: Characters of text that are cut into words at once.
-AT_ONCE = 1 << 23
+REMEMBERED = 1_000_000
+#: Characters of text that are cut into words at once, and new words that are encoded at once.
+AT_ONCE, NEW_AT_ONCE = 1 << 22, 20_000
 
 
 class WordMemory:
@@ -51,7 +51,9 @@ class WordMemory:
         first = len(self._words)
         places = known.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
         if pc.any(new).as_py():
-            self._learn(words.filter(new))
+            unknown = words.filter(new)
+            for start in range(0, len(unknown), NEW_AT_ONCE):
+                self._learn(unknown.slice(start, NEW_AT_ONCE))
             new = new.to_numpy(zero_copy_only=False)
             places[new] = np.arange(first, first + int(new.sum()))
         return places
@@ -87,3 +89,4 @@ class WordMemory:
             for i, ids in enumerate(self._encode_some(texts.slice(start, stop - start)), start):
                 yield np.array(self._encode_text(texts[i].as_py()), np.int32) if special[i] else ids
             start = stop
+        pa.default_memory_pool().release_unused()
