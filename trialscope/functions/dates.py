@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FULL_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-MONTH_ONLY = "^[0-9]{4}-[0-9]{2}$"
+# In these patterns \z is the very end; $ would also match before a final line break.
+FULL_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+MONTH_ONLY = r"^[0-9]{4}-[0-9]{2}\z"
 
 # English three-letter month abbreviations, January to December.
 MONTH_ABBREVIATIONS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun",
                        "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
-MONTH_YEAR = "^(" + "|".join(MONTH_ABBREVIATIONS) + ") [0-9]{4}$"
+MONTH_YEAR = "^(" + "|".join(MONTH_ABBREVIATIONS) + r") [0-9]{4}\z"
 
 
 def parse_partial_date(text: Column) -> Column:

@@ -67,4 +67,4 @@ def split_conditions(conditions: Column) -> Column:
 
 def digits_to_long(text: Column) -> Column:
     """A bigint for text made only of ASCII digits, otherwise NULL."""
-    return F.when(text.rlike("^[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))

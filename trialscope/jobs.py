@@ -26,7 +26,7 @@ from trialscope.sources.registry import load_trials, trials_from_lines
 
 def trials(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataFrame:
     """Typed trials of the current export (one row per record line)."""
-    return load_trials(tables.registry_lines(spark, data_dir), dedupe=dedupe)
+    return load_trials(tables.spread_lines(spark, data_dir, "registry_lines"), dedupe=dedupe)
 
 
 def legacy_trials(spark: SparkSession, data_dir: str, dedupe: bool = False) -> DataFrame:
@@ -35,7 +35,7 @@ def legacy_trials(spark: SparkSession, data_dir: str, dedupe: bool = False) -> D
     The older-export table delivers each ``(file_name, line_no)`` once, so
     removing copies (a shuffle of the whole export) is off unless asked for.
     """
-    return load_legacy(tables.legacy_lines(spark, data_dir), dedupe=dedupe)
+    return load_legacy(tables.spread_lines(spark, data_dir, "legacy_lines"), dedupe=dedupe)
 
 
 def companies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,7 +299,7 @@ def quarantine_registry_rows(spark: SparkSession, data_dir: str, output_dir: str
     The checked lines are persisted once so both tables are written from a
     single parse and de-duplication of the raw lines.
     """
-    checked = quality.checked_records(tables.registry_lines(spark, data_dir)).persist(
+    checked = quality.checked_records(tables.spread_lines(spark, data_dir, "registry_lines")).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
         storage.write_parquet(quality.clean_trials(checked), storage.table_path(spark, "clean_trials", output_dir))
@@ -309,14 +309,14 @@ def quarantine_registry_rows(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def validate_registry_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write ``df`` as Parquet, replacing an earlier copy, and read it back."""
-    summary = quality.validate_registry_export(tables.registry_lines(spark, data_dir))
+    """Per-file validation summary of the raw current export, stored as Parquet."""
+    summary = quality.validate_registry_export(tables.spread_lines(spark, data_dir, "registry_lines"))
     return storage.store(summary, storage.table_path(spark, "registry_validation", output_dir))
 
 
 def validate_legacy_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-file validation summary of the older pipe-layout export."""
-    return quality.validate_legacy_export(tables.legacy_lines(spark, data_dir))
+    return quality.validate_legacy_export(tables.spread_lines(spark, data_dir, "legacy_lines"))
 
 
 def validate_company_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -395,7 +395,8 @@ def archive_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_exports_current(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge uploads, current and older export into one record per study and store it."""
-    merged = compare.merge_exports(archived_trials(spark, data_dir), trials(spark, data_dir, dedupe=False),
+    uploads = tables.export_archives(spark, data_dir).select("archive_name", "uploaded_at")
+    merged = compare.merge_exports(archived_trials(spark, data_dir).join(uploads, "archive_name"), trials(spark, data_dir, dedupe=False),
                                    legacy_trials(spark, data_dir))
     return storage.store(merged, storage.table_path(spark, "merged_registry", output_dir))
 

@@ -1,23 +1,17 @@
-"""Spreading inputs that arrive in too few partitions."""
+"""Spreading tables that are read in too few partitions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 
-def spread(lines: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Hash-spread input that has fewer partitions than cores, by the line key.
+def spread(table: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Hash-spread a table that is read in fewer partitions than there are cores, by the line key.
 
-    Large inputs already have many partitions and are left alone; the key is
-    the one copies are removed on, so no extra shuffle is added downstream.
+    Only for a table as read: there the number of partitions is known from its
+    files, while after a shuffle Spark would have to run that shuffle to tell.
+    Large inputs already have many partitions and are left alone; the key is the
+    one copies are removed on, so no extra shuffle is added downstream.
     """
-    if lines.isStreaming:
-        return lines
-    try:
-        cores = lines.sparkSession.sparkContext.defaultParallelism
-        partitions = lines.rdd.getNumPartitions()
-    except Exception:
-        return lines
-    if partitions >= cores:
-        return lines
-    return lines.repartition(cores, *keys)
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table if table.rdd.getNumPartitions() >= cores else table.repartition(cores, *keys)

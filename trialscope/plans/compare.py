@@ -39,7 +39,7 @@ def studies_missing_from_current(trials: DataFrame, legacy: DataFrame) -> DataFr
 
 
 def type_changes_between_exports(trials: DataFrame, legacy: DataFrame) -> DataFrame:
-    """Studies whose (normalized) older type differs from the current type.
+    """Studies whose study type differs between the exports, both types normalized.
 
     Each side is first reduced to the latest row per study, greatest
     ``(file_name, line_no)``; NULL differs from any value but not from NULL.
@@ -49,7 +49,7 @@ def type_changes_between_exports(trials: DataFrame, legacy: DataFrame) -> DataFr
         return latest_per_key(ids, ["study_id"], ["file_name", "line_no"], ["study_type"])
 
     old = latest(legacy).select("study_id", normalized_type(F.col("study_type")).alias("legacy_type"))
-    new = latest(trials).select("study_id", F.col("study_type").alias("current_type"))
+    new = latest(trials).select("study_id", normalized_type(F.col("study_type")).alias("current_type"))
     both = old.join(new, "study_id")
     return both.where(~F.col("legacy_type").eqNullSafe(F.col("current_type")))
 
@@ -153,9 +153,10 @@ lt AS (SELECT study_id, arg_max(study_type, (file_name, line_no)) AS t FROM lega
        WHERE study_id IS NOT NULL AND study_id <> '' GROUP BY 1),
 ct AS (SELECT study_id, arg_max(study_type, (file_name, line_no)) AS t FROM trials
        WHERE study_id IS NOT NULL AND study_id <> '' GROUP BY 1)
-SELECT lt.study_id, upper(replace(lt.t, ' ', '_')) AS legacy_type, ct.t AS current_type
+SELECT lt.study_id, upper(replace(lt.t, ' ', '_')) AS legacy_type,
+       upper(replace(ct.t, ' ', '_')) AS current_type
 FROM lt JOIN ct USING (study_id)
-WHERE upper(replace(lt.t, ' ', '_')) IS DISTINCT FROM ct.t
+WHERE upper(replace(lt.t, ' ', '_')) IS DISTINCT FROM upper(replace(ct.t, ' ', '_'))
 """
 
 TYPE_COUNTS_BY_EXPORT_SQL = BOTH_EXPORTS_SQL + """,
@@ -189,17 +190,19 @@ def merge_exports(archived: DataFrame, trials: DataFrame, legacy: DataFrame) ->
     """One current record per study id from zipped uploads, current and older export.
 
     The first source holding an id wins in the order archive, current, legacy;
-    within a source the greatest place wins.  All three are unioned with a
+    within the exports the greatest place wins, within the uploads the latest
+    ``uploaded_at``, then the greatest place.  All three are unioned with a
     comparable rank and reduced with one ``max_by`` per id, combined map-side.
     """
     payload = ["sponsor", "study_type", "status", "conditions", "completion_raw", "completion_date"]
 
-    def ranked(df: DataFrame, source: str, priority: int, a: str, b: Column, c: str) -> DataFrame:
-        rank = F.struct(F.lit(priority).alias("p"), F.col(a).alias("a"), b.alias("b"), F.col(c).alias("c"))
+    def ranked(df: DataFrame, source: str, priority: int, when: Column, a: str, b: Column) -> DataFrame:
+        rank = F.struct(F.lit(priority).alias("p"), when.alias("t"), F.col(a).alias("a"), b.alias("b"), "line_no")
         return df.select("study_id", F.lit(source).alias("source"), *payload, rank.alias("rank"))
 
-    union = (ranked(archived, "archive", 3, "archive_name", F.col("member"), "line_no")
-             .unionByName(ranked(trials, "current", 2, "file_name", F.lit(""), "line_no"))
-             .unionByName(ranked(legacy, "legacy", 1, "file_name", F.lit(""), "line_no")))
+    never = F.lit(None).cast("timestamp")
+    union = (ranked(archived, "archive", 3, F.col("uploaded_at"), "archive_name", F.col("member"))
+             .unionByName(ranked(trials, "current", 2, never, "file_name", F.lit("")))
+             .unionByName(ranked(legacy, "legacy", 1, never, "file_name", F.lit(""))))
     keyed = union.where(F.col("study_id").isNotNull() & (F.col("study_id") != ""))
     return latest_per_key(keyed, ["study_id"], ["rank"], ["source", *payload])

@@ -225,7 +225,7 @@ def condition_pairs_top(trials: DataFrame, k: int = 20) -> DataFrame:
 def conditions_per_study_histogram(trials: DataFrame) -> DataFrame:
     """Trial rows per number of non-blank condition pieces (repeats count)."""
     pieces = F.filter(split_conditions(F.col("conditions")), lambda x: x != "")
-    count = F.coalesce(F.size(pieces), F.lit(0)).cast("int")
+    count = F.when(F.col("conditions").isNull(), 0).otherwise(F.size(pieces)).cast("int")
     return frequency(trials, count.alias("conditions_count")).orderBy("conditions_count")
 
 

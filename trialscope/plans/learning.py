@@ -19,6 +19,8 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram, VectorAssembler
@@ -95,8 +97,9 @@ def type_model(trials: DataFrame, model_dir: str | None = None):
     if model_dir:
         try:
             return PipelineModel.load(model_dir)
-        except Exception:
-            pass
+        except (AnalysisException, Py4JJavaError) as error:
+            if not any(words in str(error) for words in ("PATH_NOT_FOUND", "Input path does not exist")):
+                raise
     train, _, _ = type_model_frames(trials)
     model = fit_type_model(train)
     if model_dir:

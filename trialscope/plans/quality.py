@@ -15,10 +15,9 @@ from trialscope.functions.dates import FULL_DATE, MONTH_ONLY, is_month_year
 from trialscope.functions.text import clean_tab_piece, field
 from trialscope.sources.companies import COMPANY_FIELDS, company_records
 from trialscope.sources.legacy import LEGACY_WIDTH, legacy_parsed_lines
-from trialscope.operators.partitioning import spread
 from trialscope.sources.registry import RECORD_WIDTH, parsed_lines, record_lines, trials_from_lines
 
-STUDY_ID_PATTERN = "^NCT[0-9]{8}$"
+STUDY_ID_PATTERN = r"^NCT[0-9]{8}\z"
 
 
 def _count_if(condition: Column) -> Column:
@@ -56,7 +55,7 @@ def checked_records(lines: DataFrame) -> DataFrame:
     removed; only the outputs that need it remove copies, each shuffling just
     its own rows.
     """
-    records = record_lines(spread(lines, ("file_name", "line_no")))
+    records = record_lines(lines)
     return records.select("file_name", "line_no", "line", failed_checks(F.col("fields")).alias("reasons"))
 
 
@@ -78,7 +77,7 @@ def validate_registry_export(lines: DataFrame) -> DataFrame:
     Each line is reduced to a few flags before copies are counted, so the
     shuffle that removes copies carries flags, not line text.
     """
-    parsed = parsed_lines(spread(lines, ("file_name", "line_no")))
+    parsed = parsed_lines(lines)
     completion = clean_tab_piece(F.col("fields"), RECORD_WIDTH - 1)
     flags = parsed.select(
         "file_name", "line_no", F.col("first_field").alias("f0"),

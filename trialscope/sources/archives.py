@@ -15,7 +15,6 @@ terminator gives no row.  Only members whose name ends in ``.csv``
 
 from __future__ import annotations
 
-import io
 import sys
 import zipfile
 from collections.abc import Iterator
@@ -49,6 +48,12 @@ def _is_text_member(info: zipfile.ZipInfo) -> bool:
     return not info.is_dir() and info.filename.endswith(TEXT_SUFFIX)
 
 
+def _archives(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.BufferReader]]:
+    """Name and content of one archive after the other, read in place: no archive is copied."""
+    for name, content in zip(batch.column("archive_name"), batch.column("content")):
+        yield name.as_py(), pa.BufferReader(content.as_buffer())
+
+
 def _lines_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names, members, numbers, texts = [], [], [], []
 
@@ -61,9 +66,8 @@ def _lines_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         return batch
 
     for batch in batches:
-        for archive_name, content in zip(batch.column("archive_name").to_pylist(),
-                                         batch.column("content").to_pylist()):
-            with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        for archive_name, content in _archives(batch):
+            with zipfile.ZipFile(content) as archive:
                 for info in archive.infolist():
                     if not _is_text_member(info):
                         continue
@@ -84,9 +88,8 @@ def _entries_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         rows = {"archive_name": [], "member": [], "is_directory": [], "bytes": [], "lines": [],
                 "uploaded_at": []}
         uploaded = batch.column("uploaded_at")
-        for position, (archive_name, content) in enumerate(zip(batch.column("archive_name").to_pylist(),
-                                                               batch.column("content").to_pylist())):
-            with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        for position, (archive_name, content) in enumerate(_archives(batch)):
+            with zipfile.ZipFile(content) as archive:
                 for info in archive.infolist():
                     lines = None
                     if _is_text_member(info):

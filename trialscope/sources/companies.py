@@ -46,7 +46,7 @@ def load_companies(lines: DataFrame) -> DataFrame:
         digits_to_long(r("penalty_amount")).alias("penalty_amount"),
         digits_to_long(r("subtraction_from_penalty")).alias("subtraction_from_penalty"),
         digits_to_long(r("penalty_year")).try_cast("int").alias("penalty_year"),
-        F.when(r("penalty_date").rlike("^[0-9]{8}$"),
+        F.when(r("penalty_date").rlike(r"^[0-9]{8}\z"),
                F.try_to_date(r("penalty_date"), "yyyyMMdd")).alias("penalty_date"),
         *[r(name).alias(name) for name in COMPANY_FIELDS[6:]],
     )

@@ -10,11 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trialscope.operators.partitioning import spread
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of raw lines for parsing, spread over all cores even if it is one small file."""
+    return spread(read_table(spark, data_dir, name), ("file_name", "line_no"))
+
+
 def registry_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "registry_lines")
 

@@ -1,11 +1,9 @@
 """Streams over current-export files arriving in a folder.
 
-Each arriving file holds the raw lines of one export file
-(``file_name, line_no, line``), whole, so copies of a line inside it arrive in
-the same micro-batch and are removed there.  An export file delivered again
-later is a copy too: every job records the export file names of each batch (one
-row per file, under ``_files``) and skips files seen in earlier batches.  Every job keeps its progress in a
-checkpoint folder and writes per-batch results idempotently (see
+Each arriving file holds raw lines of export files (``file_name, line_no, line``).
+An export file may come whole or in parts, and lines may come again: every job
+records the keys of the lines of each batch and skips those seen in earlier
+batches.  Every job keeps its progress in a checkpoint folder and writes per-batch results idempotently (see
 ``trialscope.streaming.batches``); the ``read_*`` functions combine the batches
 into the current answer.
 """
@@ -23,7 +21,7 @@ from trialscope.streaming.batches import current_state, read_batches, summed, wr
     write_batch_and_snapshot
 
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
-SEEN_FILES = "_files"
+SEEN_FILES, SEEN_LINES = "_files", "_lines"
 TRIALS_SCHEMA = (
     "file_name string, line_no bigint, study_id string, title string, acronym string, status string, "
     "conditions string, interventions string, sponsor string, collaborators string, enrollment bigint, "
@@ -38,17 +36,26 @@ def line_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1
             .parquet(source_dir))
 
 
-def unseen_files(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
-    """Lines of export files not processed in an earlier micro-batch; records this batch's files.
+def unseen_lines(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Lines not processed in an earlier micro-batch; records this batch's lines.
 
-    Only batches before ``batch_id`` count as earlier, so a replayed batch sees
-    the same files as its first attempt.
+    An export file may arrive in several parts, and parts may arrive again, so
+    copies are told by ``(file_name, line_no)``.  Stored line keys are only read
+    from earlier batches that had lines of the same files.  Only batches before
+    ``batch_id`` count as earlier, so a replayed batch sees what its first attempt
+    saw.
     """
-    spark = batch.sparkSession
-    seen_root = f"{root.rstrip('/')}/{SEEN_FILES}"
-    seen = read_batches(spark, seen_root, "file_name string").where(F.col("batch_id") < batch_id)
-    fresh = batch.join(seen.select("file_name").distinct(), "file_name", "left_anti")
-    write_batch(batch.select("file_name").distinct(), seen_root, batch_id)
+    spark, keys = batch.sparkSession, ["file_name", "line_no"]
+    files_root, lines_root = (f"{root.rstrip('/')}/{folder}" for folder in (SEEN_FILES, SEEN_LINES))
+    names = batch.select("file_name").distinct()
+    seen = read_batches(spark, files_root, "file_name string").where(F.col("batch_id") < batch_id)
+    earlier = [row[0] for row in seen.join(names, "file_name", "left_semi").select("batch_id").distinct().collect()]
+    fresh = batch
+    if earlier:
+        known = read_batches(spark, lines_root, "file_name string, line_no bigint").where(F.col("batch_id").isin(earlier))
+        fresh = batch.join(known.select(*keys), keys, "left_anti")
+    write_batch(batch.select(*keys).distinct(), lines_root, batch_id)
+    write_batch(names, files_root, batch_id)
     return fresh
 
 
@@ -61,11 +68,12 @@ def _start(stream: DataFrame, handle, checkpoint_dir: str, available_now: bool):
 # ---------------------------------------------------------------- ingestion
 
 def start_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                 available_now: bool = True):
+                 available_now: bool = True,
+                 files_per_trigger: int = 1):
     """Append typed trial rows of each arriving file to the stored trials table."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(load_trials(unseen_files(batch, table_dir, batch_id)), table_dir, batch_id)
-    return _start(line_stream(spark, source_dir), handle, checkpoint_dir, available_now)
+        write_batch(load_trials(unseen_lines(batch, table_dir, batch_id)), table_dir, batch_id)
+    return _start(line_stream(spark, source_dir, files_per_trigger), handle, checkpoint_dir, available_now)
 
 
 def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -82,12 +90,13 @@ NEW_IDS = "n bigint"
 
 
 def start_condition_counts(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str,
-                           available_now: bool = True):
+                           available_now: bool = True,
+                           files_per_trigger: int = 1):
     """Keep running condition counts of the arriving files."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = frequency(condition_pieces(load_trials(unseen_files(batch, state_dir, batch_id))), "condition")
+        counts = frequency(condition_pieces(load_trials(unseen_lines(batch, state_dir, batch_id))), "condition")
         write_batch_and_snapshot(counts, state_dir, batch_id, CONDITION_COUNTS, summed(["condition"]))
-    return _start(line_stream(spark, source_dir), handle, checkpoint_dir, available_now)
+    return _start(line_stream(spark, source_dir, files_per_trigger), handle, checkpoint_dir, available_now)
 
 
 def read_top_conditions(spark: SparkSession, state_dir: str, k: int = 5) -> DataFrame:
@@ -96,7 +105,8 @@ def read_top_conditions(spark: SparkSession, state_dir: str, k: int = 5) -> Data
 
 
 def start_non_pharma_sponsor_counts(spark: SparkSession, source_dir: str, parents: DataFrame, state_dir: str,
-                                    checkpoint_dir: str, available_now: bool = True):
+                                    checkpoint_dir: str, available_now: bool = True,
+                                    files_per_trigger: int = 1):
     """Keep per-batch counts of sponsors that equal no parent name.
 
     The company lookup is a static table, materialized once and joined to every
@@ -106,10 +116,10 @@ def start_non_pharma_sponsor_counts(spark: SparkSession, source_dir: str, parent
     lookup.count()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        trials = load_trials(unseen_files(batch, state_dir, batch_id))
+        trials = load_trials(unseen_lines(batch, state_dir, batch_id))
         counts = exclude_exact(frequency(trials, "sponsor"), "sponsor", lookup, "parent_company")
         write_batch_and_snapshot(counts, state_dir, batch_id, SPONSOR_COUNTS, summed(["sponsor"]))
-    return _start(line_stream(spark, source_dir), handle, checkpoint_dir, available_now)
+    return _start(line_stream(spark, source_dir, files_per_trigger), handle, checkpoint_dir, available_now)
 
 
 def read_top_non_pharma_sponsors(spark: SparkSession, state_dir: str, k: int = 10) -> DataFrame:
@@ -118,13 +128,14 @@ def read_top_non_pharma_sponsors(spark: SparkSession, state_dir: str, k: int = 1
 
 
 def start_monthly_completions(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str,
-                              year: int = 2023, available_now: bool = True):
+                              year: int = 2023, available_now: bool = True,
+                              files_per_trigger: int = 1):
     """Keep per-batch completion counts per month of ``year``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        trials = load_trials(unseen_files(batch, state_dir, batch_id)).where(F.year("completion_date") == year)
+        trials = load_trials(unseen_lines(batch, state_dir, batch_id)).where(F.year("completion_date") == year)
         counts = frequency(trials, F.month("completion_date").cast("int").alias("month"))
         write_batch_and_snapshot(counts, state_dir, batch_id, MONTH_COUNTS, summed(["month"]))
-    return _start(line_stream(spark, source_dir), handle, checkpoint_dir, available_now)
+    return _start(line_stream(spark, source_dir, files_per_trigger), handle, checkpoint_dir, available_now)
 
 
 def read_monthly_completions(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -134,13 +145,14 @@ def read_monthly_completions(spark: SparkSession, state_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- distinct studies
 
 def start_distinct_studies(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str,
-                           available_now: bool = True):
+                           available_now: bool = True,
+                           files_per_trigger: int = 1):
     """Count study ids not seen before, keeping the seen ids in streaming state.
 
     ``dropDuplicates`` on the stream keeps every id seen so far in the state
     store (checkpointed), so each micro-batch only passes ids that are new.
     """
-    lines = line_stream(spark, source_dir)
+    lines = line_stream(spark, source_dir, files_per_trigger)
     ids = trials_from_lines(lines, dedupe=False).select("study_id").where(F.col("study_id").isNotNull())
     new_ids = ids.dropDuplicates(["study_id"])
 

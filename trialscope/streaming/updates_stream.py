@@ -46,9 +46,10 @@ STATUS = ("study_id string, status string, status_at timestamp, status_update_id
 
 
 def start_hourly_counts(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str,
-                        max_delay_seconds: int = 6 * 3600, available_now: bool = True):
+                        max_delay_seconds: int = 6 * 3600, available_now: bool = True,
+                        files_per_trigger: int = 1):
     """Hourly counts of updates by ``updated_at``, leaving out late arrivals."""
-    updates = update_stream(spark, source_dir)
+    updates = update_stream(spark, source_dir, files_per_trigger)
     on_time = updates.where(
         F.unix_micros("received_at") - F.unix_micros("updated_at") <= F.lit(max_delay_seconds * MICROS))
     watermarked = on_time.withWatermark("updated_at", f"{max_delay_seconds} seconds")
@@ -67,9 +68,10 @@ def read_hourly_counts(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def start_latest_status(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str,
-                        available_now: bool = True):
+                        available_now: bool = True,
+                        files_per_trigger: int = 1):
     """Per-study state: last status-setting upsert and last delete."""
-    updates = update_stream(spark, source_dir)
+    updates = update_stream(spark, source_dir, files_per_trigger)
     order = F.struct("updated_at", "update_id")
     sets_status = (F.col("op") == "upsert") & F.col("status").isNotNull()
     state = updates.groupBy("study_id").agg(
