@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialscope import storage
 from trialscope.plans import (approximate, compare, current, learning, legacy, lines, network, quality,
-                              report, updates)
+                              report, research, updates)
 from trialscope.sources import archives, tables
 from trialscope.sources.companies import load_companies, parent_names
 from trialscope.sources.legacy import load_legacy
 from trialscope.sources.registry import load_trials, trials_from_lines
+from trialscope.sources.text_files import read_lines
 
 
 # ---------------------------------------------------------------- inputs
@@ -291,6 +292,52 @@ def type_counts_by_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare.type_counts_by_export(trials(spark, data_dir), legacy_trials(spark, data_dir))
 
 
+# ---------------------------------------------------------------- research over time
+
+def sponsor_activity_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trials started per sponsor and year."""
+    return research.sponsor_activity_by_year(trials(spark, data_dir))
+
+
+def condition_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trials per condition and start year, with the change from the year before."""
+    return research.condition_trends(trials(spark, data_dir))
+
+
+def trials_running_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trials started, completed and running in each calendar month."""
+    return research.trials_running_by_month(trials(spark, data_dir))
+
+
+def treatments_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trials per condition and treatment listed together."""
+    return research.treatments_by_condition(trials(spark, data_dir))
+
+
+def completion_slippage_by_sponsor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how many months each sponsor's studies moved their completion between the exports."""
+    return research.completion_slippage_by_sponsor(trials(spark, data_dir, dedupe=False), legacy_trials(spark, data_dir))
+
+
+def company_trials_and_penalties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per parent company, its penalties and the trials that it and its subsidiaries sponsor."""
+    return research.company_trials_and_penalties(trials(spark, data_dir), companies(spark, data_dir))
+
+
+def sql_answers(spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = 2023,
+                k_conditions: int = 5, k_sponsors: int = 10) -> DataFrame:
+    """Store the cleaned trials and their conditions once, then answer the five questions from the stored tables."""
+    stored = storage.store(trials(spark, data_dir), storage.table_path(spark, "answered_trials", output_dir))
+    conditions = storage.store(current.study_conditions(stored), storage.table_path(spark, "study_conditions", output_dir))
+    return research.stored_answers(stored, conditions, parents(spark, data_dir), year, k_conditions, k_sponsors)
+
+
+def load_export_text_files(spark: SparkSession, text_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load a folder of raw export text files into the stored trials table; ``text_dir`` holds the files themselves."""
+    return storage.store(load_trials(read_lines(spark, text_dir), dedupe=False),
+                         storage.table_path(spark, "trials_from_text", output_dir))
+
+
 # ---------------------------------------------------------------- validation
 
 def quarantine_registry_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
