@@ -116,7 +116,10 @@ def _replaceable(symbols: np.ndarray, frequent: int) -> tuple[np.ndarray, np.nda
     ranks[often[np.argsort(-count[often], kind="stable")]] = np.arange(len(often), dtype=np.int32)
     rank = ranks[slot]
     before, after = np.append(_UNUSED, rank[:-1]), np.append(rank[1:], _UNUSED)
-    at = np.flatnonzero((rank < before) & (rank <= after))
+    # Of overlapping pairs the more frequent one is taken; in a run of one pair, every other.
+    again, place = rank == before, np.arange(len(rank), dtype=np.int32)
+    odd = (place - np.maximum.accumulate(np.where(again, 0, place))) & 1
+    at = np.flatnonzero((rank != _UNUSED) & (odd == 0) & (again | (rank < before)) & (rank <= after))
     kept = np.bincount(rank[at], minlength=len(often)) >= 4  # others do not pay for their rule
     at = at[kept[rank[at]]]
     return at, rank[at]

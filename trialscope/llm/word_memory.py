@@ -60,7 +60,8 @@ class WordMemory:
 
     def _encode_some(self, texts: pa.Array) -> list[np.ndarray]:
         if self._ignores_case:
-            texts = pc.ascii_lower(texts)
+            # Not before a combining mark: small letters may join with it where capitals do not.
+            texts = pc.if_else(pc.match_substring_regex(texts, r"\pM"), texts, pc.ascii_lower(texts))
         words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         coded = words.flatten().dictionary_encode()
         places = self._places(coded.dictionary)
