@@ -73,8 +73,13 @@ class Model:
         return sets @ self.weights / np.sqrt(np.maximum(sets.sum(axis=1, keepdims=True), 1)) + self.constant
 
 
-def fit_model(languages: list[str], sets: np.ndarray, seed: int = 42) -> Model:
-    """Fits the model to one row of slots (0 or 1) per labelled text."""
+def _unit_sets(packed: np.ndarray) -> np.ndarray:
+    sets = np.unpackbits(packed, axis=1).astype(np.float32)
+    return sets / np.sqrt(np.maximum(sets.sum(axis=1, keepdims=True), 1))
+
+
+def fit_model(languages: list[str], packed: np.ndarray, seed: int = 42) -> Model:
+    """Fits the model to one row of slots per labelled text, a bit for each; few rows are unpacked at once."""
     names = tuple(sorted(set(languages)))
     if not names:
         return Model((), np.zeros((SLOTS, 0), np.float32), np.zeros(0, np.float32))
@@ -85,12 +90,12 @@ def fit_model(languages: list[str], sets: np.ndarray, seed: int = 42) -> Model:
         own = order[labels[order] == language]
         turn[own] = np.arange(len(own))
     chosen = np.argsort(turn, kind="stable")[:LANDMARKS]
-    unit = sets.astype(np.float32) / np.sqrt(np.maximum(sets.sum(axis=1, keepdims=True), 1))
-    landmarks = unit[chosen]
+    landmarks = _unit_sets(packed[chosen])
+    kernel = np.concatenate([_unit_sets(packed[at:at + 256]) @ landmarks.T for at in range(0, len(packed), 256)])
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(float))
     large = values > 1e-6 * values.max()
     root = vectors[:, large] / np.sqrt(values[large])
-    features = np.column_stack([unit @ landmarks.T @ root, np.ones(len(unit))])
+    features = np.column_stack([kernel @ root, np.ones(len(kernel))])
     # Every language weighs the same, however many texts it has.
     weight = 1 / np.bincount(labels)[labels][:, None]
     target = np.eye(len(names))[labels]
@@ -107,8 +112,8 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang", seed: int = 42)
         F.col("text").isNotNull() & F.col("lang").isNotNull())
     counts = dict(map(tuple, rows.groupBy("lang").count().collect()))
     if not counts:
-        return fit_model([], np.zeros((0, SLOTS)))
-    shares = F.create_map(*[F.lit(v) for name, n in counts.items() for v in (name, max(1, n // FIT_TEXTS))])
+        return fit_model([], np.empty((0, SLOTS // 8), np.uint8))
+    shares = F.create_map(*[F.lit(v) for name, n in counts.items() for v in (name, -(-n // FIT_TEXTS))])
     some = rows.where(F.pmod(F.xxhash64(F.lit(seed), "text"), shares[F.col("lang")]) == 0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +128,7 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang", seed: int = 42)
     table = some.mapInArrow(run, "lang string, bits binary").toArrow().to_pylist()
     table.sort(key=lambda row: (row["lang"], row["bits"]))
     packed = np.frombuffer(b"".join(row["bits"] for row in table), np.uint8).reshape(-1, SLOTS // 8)
-    return fit_model([row["lang"] for row in table], np.unpackbits(packed, axis=1), seed)
+    return fit_model([row["lang"] for row in table], packed, seed)
 
 
 def predict(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
