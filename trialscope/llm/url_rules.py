@@ -32,6 +32,8 @@ from trialscope.executors import send_package
 ALLOW, BLOCK = "allow", "block"
 #: Ways through the whole web, and the parts of it that are shut: the list used unless another is given.
 DEFAULT_RULES = {"com/": ALLOW, "example.com/en/": BLOCK, "www.example.com/en/": ALLOW, "net/es/": BLOCK, "net/fr/": BLOCK}
+#: Applications and lists that Spark has been given the file of.
+_sent: set[tuple[str, str]] = set()
 _LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
@@ -106,10 +108,12 @@ def judge(pages: DataFrame, rules: Mapping[str, str] = DEFAULT_RULES, otherwise:
         raise ValueError(f"a rule can only {ALLOW} or {BLOCK}, not {sorted(wrong)}")
     send_package(pages.sparkSession)
     digest = hashlib.sha256(repr(sorted(rules.items())).encode()).hexdigest()[:16]
-    file = Path(tempfile.mkdtemp(prefix="url-rules-")) / f"url-rules-{digest}.bin"
-    write_rules(rules, file)
-    pages.sparkSession.sparkContext.addFile(str(file))
-    name = file.name
+    context, name = pages.sparkSession.sparkContext, f"url-rules-{digest}.bin"
+    if (context.applicationId, name) not in _sent:
+        file = Path(tempfile.mkdtemp(prefix="url-rules-")) / name
+        write_rules(rules, file)
+        context.addFile(str(file))
+        _sent.add((context.applicationId, name))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         array = opened(name)
