@@ -8,15 +8,16 @@ encoded, and the ids of all texts are put together with one gather.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words that a worker remembers before it starts anew, at about 40 bytes each.
-REMEMBERED = 1_000_000
+REMEMBERED = 2_000_000
 #: Characters of text that are cut into words at once, and new words that are encoded at once.
-AT_ONCE, NEW_AT_ONCE = 1 << 22, 20_000
+AT_ONCE, NEW_AT_ONCE = 1 << 23, 20_000
 
 
 class WordMemory:
@@ -37,11 +38,13 @@ class WordMemory:
         self._words, self._ids, self._ends = pa.array([], pa.string()), np.empty(0, np.int32), np.zeros(1, np.int64)
 
     def _learn(self, words: pa.Array) -> None:
-        found = self._encode_words(words.to_pylist())
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter((i for own in found for i in own), np.int32, int(sizes.sum()))
-        self._words = pa.concat_arrays([self._words, words])
-        self._ids, self._ends = np.append(self._ids, ids), np.append(self._ends, self._ends[-1] + np.cumsum(sizes))
+        ids, sizes = [self._ids], []
+        for start in range(0, len(words), NEW_AT_ONCE):
+            found = self._encode_words(words.slice(start, NEW_AT_ONCE).to_pylist())
+            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.int32, int(sizes[-1].sum())))
+        self._words, self._ids = pa.concat_arrays([self._words, words]), np.concatenate(ids)
+        self._ends = np.append(self._ends, self._ends[-1] + np.cumsum(np.concatenate(sizes)))
 
     def _places(self, words: pa.Array) -> np.ndarray:
         if len(self._words) > REMEMBERED:
@@ -51,9 +54,7 @@ class WordMemory:
         first = len(self._words)
         places = known.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
         if pc.any(new).as_py():
-            unknown = words.filter(new)
-            for start in range(0, len(unknown), NEW_AT_ONCE):
-                self._learn(unknown.slice(start, NEW_AT_ONCE))
+            self._learn(words.filter(new))
             new = new.to_numpy(zero_copy_only=False)
             places[new] = np.arange(first, first + int(new.sum()))
         return places
