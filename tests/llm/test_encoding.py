@@ -39,11 +39,8 @@ def test_round_trip_digests(odd_docs, no_docs, definition, tokenizer):
     assert bpe.encoded(odd_docs, definition).count() == len(found)
 
 
-def test_words_are_forgotten_when_there_are_many(definition, monkeypatch):
-    from trialscope.llm import word_memory
-
-    monkeypatch.setattr(word_memory, "REMEMBERED", 10)
-    codec = bpe.BpeCodec(definition)
+def test_words_are_forgotten_when_there_are_many(definition):
+    codec = bpe.BpeCodec(definition, remembered=10, at_once=40)
     texts = pa.array(words(3, 50))
     assert [i.tolist() for i in codec.encode(texts)] == [i.tolist() for i in codec.encode(texts)]
 
@@ -59,7 +56,7 @@ def test_grammar_gives_back_any_range(ids):
         assert len(grammar.symbols) < len(ids)
 
 
-def test_token_files(spark, odd_docs, no_docs, definition, tokenizer, scratch, monkeypatch):
+def test_token_files(spark, odd_docs, no_docs, definition, tokenizer, scratch):
     path = f"{scratch}/token_files"
     docs = odd_docs.where("doc_id is not null").dropDuplicates(["doc_id"])
     token_files.write_token_files(docs, definition, path)

@@ -78,7 +78,7 @@ class BpeCodec:
     Normalising and splitting are the file's own; merging is done here.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered: int = 1_000_000, at_once: int = 1 << 22):
         from tokenizers import Tokenizer
 
         spec, tokenizer = json.loads(definition), Tokenizer.from_str(definition)
@@ -100,7 +100,7 @@ class BpeCodec:
         self._pieces = Recent(self._merge)
         # No piece spans white space, so words can be encoded one by one.
         self._memory = WordMemory(lambda words: list(map(self._encode_word, words)), self._encode_text, self.special,
-                                  lowers(spec))
+                                  lowers(spec), remembered, at_once)
 
     def _merge(self, piece: str) -> list[int]:
         """Ids of one piece."""

@@ -29,9 +29,9 @@ class WordMemory:
 
     def __init__(self, encode_words: Callable[[list[str]], list[Sequence[int]]],
                  encode_text: Callable[[str], Sequence[int]], special: Sequence[str],
-                 ignores_case: bool = False):
+                 ignores_case: bool = False, remembered: int = REMEMBERED, at_once: int = AT_ONCE):
         self._encode_words, self._encode_text, self._special = encode_words, encode_text, list(special)
-        self._ignores_case = ignores_case
+        self._ignores_case, self._remembered, self._at_once = ignores_case, remembered, at_once
         self._forget()
 
     def _forget(self) -> None:
@@ -47,7 +47,7 @@ class WordMemory:
         self._ends = np.append(self._ends, self._ends[-1] + np.cumsum(np.concatenate(sizes)))
 
     def _places(self, words: pa.Array) -> np.ndarray:
-        if len(self._words) > REMEMBERED:
+        if len(self._words) > self._remembered:
             self._forget()
         known = pc.index_in(words, value_set=self._words)
         new = known.is_null()
@@ -87,7 +87,7 @@ class WordMemory:
         start = 0
         while start < len(texts):
             before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + AT_ONCE, "right")))
+            stop = max(start + 1, int(np.searchsorted(ends, before + self._at_once, "right")))
             for i, ids in enumerate(self._encode_some(texts.slice(start, stop - start)), start):
                 yield np.array(self._encode_text(texts[i].as_py()), np.int32) if special[i] else ids
             start = stop
