@@ -12,10 +12,11 @@ def test_merge_prefers_archive_then_current_then_legacy(spark, sf001):
     arch = jobs.archived_trials(spark, sf001).collect()
     cur = jobs.trials(spark, sf001).collect()
     old = jobs.legacy_trials(spark, sf001).collect()
+    uploaded = dict(map(tuple, spark.read.parquet(f"{sf001}/export_archives.parquet").select("archive_name", "uploaded_at").collect()))
     expected = {}
     for source, recs, place in (("legacy", old, lambda r: (r.file_name, "", r.line_no)),
                                 ("current", cur, lambda r: (r.file_name, "", r.line_no)),
-                                ("archive", arch, lambda r: (r.archive_name, r.member, r.line_no))):
+                                ("archive", arch, lambda r: (uploaded[r.archive_name], r.archive_name, r.member, r.line_no))):
         best = {}
         for r in recs:
             if r.study_id and (r.study_id not in best or place(r) > place(best[r.study_id])):
@@ -113,7 +114,7 @@ def test_archive_overlap_report_brute_force(spark, sf001):
             out[r.study_id] = out.get(r.study_id, 0) + 1
         return out
 
-    a_last = latest(arch, lambda r: (r.archive_name, r.member, r.line_no))
+    a_last = latest(arch, lambda r: (uploaded[r.archive_name], r.archive_name, r.member, r.line_no))
     c_last = latest(cur, lambda r: (r.file_name, r.line_no))
     a_n, c_n, o_n = count(arch), count(cur), count(old)
     expected = {}
