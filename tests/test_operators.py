@@ -34,7 +34,7 @@ def test_containing_pairs_both_paths_are_exact(spark, values, lookup):
     expected = {(v, p) for v in set(values) for p in set(lookup) if p and p in v}
     broadcast = {tuple(r) for r in containing_pairs(vals, "sponsor", looks, "parent_company").collect()}
     grams = {tuple(r) for r in containing_pairs(vals, "sponsor", looks, "parent_company",
-                                                 broadcast_limit=0, gram=3).collect()}
+                                                 gram=3).collect()}
     assert broadcast == expected
     assert grams == expected
 

@@ -5,10 +5,8 @@ execution measures the lookup at run time and broadcasts it only when it is
 under the session's broadcast threshold.
 
 Substring matching ("the sponsor contains a parent name") is not an
-equi-join.  When the distinct names are few (counted first), they are
-broadcast to a nested-loop join, whose work is (distinct values) x (names).
-Beyond that bound an exact equi-join on character grams is used instead, whose
-work grows with the values' lengths rather than with the number of names:
+equi-join, so it is turned into one on character grams, whose work grows with
+the values' lengths rather than with the number of names:
 
 * names of at least ``gram`` characters are keyed by their first ``gram``
   characters; every value emits each of its ``gram``-long substrings, the two
@@ -16,8 +14,7 @@ work grows with the values' lengths rather than with the number of names:
 * shorter names are keyed by the whole name; every value emits each of its
   substrings shorter than ``gram``, which must equal the name.
 
-Both branches only ever pair a value with names sharing a key, never all names
-with all values.
+Only values and names that share a key ever meet.
 """
 
 from __future__ import annotations
@@ -25,7 +22,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_NAME_LIMIT = 2_000
 GRAM = 4
 
 
@@ -64,7 +60,7 @@ def _substrings(value: str, lengths) -> F.Column:
 
 
 def containing_pairs(values: DataFrame, column: str, names: DataFrame, name_column: str,
-                     broadcast_limit: int = BROADCAST_NAME_LIMIT, gram: int = GRAM) -> DataFrame:
+                     gram: int = GRAM) -> DataFrame:
     """Distinct ``(value, name)`` pairs where the value contains the name.
 
     ``values`` should already be distinct on ``column`` (aggregate first), so a
@@ -73,10 +69,6 @@ def containing_pairs(values: DataFrame, column: str, names: DataFrame, name_colu
     vals = values.select(F.col(column).alias("value")).where(F.col("value").isNotNull()).distinct()
     lookup = (names.select(F.col(name_column).alias("name"))
               .where(F.col("name").isNotNull() & (F.col("name") != "")).distinct())
-    if lookup.count() <= broadcast_limit:
-        pairs = vals.join(F.broadcast(lookup), F.col("value").contains(F.col("name")), "inner")
-        return pairs.select("value", "name")
-
     long_names = (lookup.where(F.char_length("name") >= gram)
                   .withColumn("key", F.substring("name", 1, gram)))
     short_names = lookup.where(F.char_length("name") < gram).withColumnRenamed("name", "key")

@@ -67,6 +67,10 @@ def _type_name(prediction: Column) -> Column:
     return F.element_at(F.array(*[F.lit(t) for t in STUDY_TYPES]), prediction.cast("int") + 1)
 
 
+#: Labelled trials that the study-type model is fitted on at most: its weights need no more.
+TRAINING_ROWS = 500_000
+
+
 def type_model_frames(trials: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(training rows, held-out known-type rows, rows to impute), each with ``tokens``."""
     prepared = trials.select("file_name", "line_no", "study_id", "study_type",
@@ -79,7 +83,10 @@ def type_model_frames(trials: DataFrame) -> tuple[DataFrame, DataFrame, DataFram
     return train, held, unknown
 
 
-def fit_type_model(train: DataFrame):
+def fit_type_model(train: DataFrame, rows: int = TRAINING_ROWS):
+    """Fit to at most about ``rows`` of the training rows, chosen by a hash of their place."""
+    every = -(-train.count() // rows) or 1
+    train = train.where(F.pmod(F.xxhash64("file_name", "line_no"), F.lit(every)) == 0)
     pipeline = Pipeline(stages=[
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES),
         LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
