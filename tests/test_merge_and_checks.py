@@ -31,13 +31,15 @@ def test_merge_prefers_archive_then_current_then_legacy(spark, sf001):
 
 def test_quarantine_and_clean_split_the_records(spark, odd):
     lines = spark.read.parquet(f"{odd}/registry_lines.parquet")
-    checked = quality.checked_records(lines)
-    bad = {(r.file_name, r.line_no) for r in quality.quarantine(checked).collect()}
-    clean = {(r.file_name, r.line_no) for r in quality.clean_trials(checked).collect()}
-    records = {(r.file_name, r.line_no) for r in jobs.trials(spark, odd).collect()}
+    bad = {(r.file_name, r.line_no) for r in quality.quarantine(lines).collect()}
+    passing = quality.clean_trials(lines).collect()
+    clean = {(r.file_name, r.line_no) for r in passing}
+    trials = jobs.trials(spark, odd).collect()
+    records = {(r.file_name, r.line_no) for r in trials}
     assert not bad & clean
     assert bad | clean == records
-    assert len(quality.clean_trials(checked).collect()) == len(clean)
+    assert len(passing) == len(clean)
+    assert set(passing) == {t for t in trials if (t.file_name, t.line_no) in clean}
 
 
 def test_exclude_values_ignores_null_entries(spark):

@@ -10,7 +10,6 @@ stored table read back.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from trialscope import storage
@@ -343,16 +342,12 @@ def load_export_text_files(spark: SparkSession, text_dir: str, output_dir: str |
 def quarantine_registry_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split record lines into a quarantine table (with reasons) and the clean trials table.
 
-    The checked lines are persisted once so both tables are written from a
-    single parse and de-duplication of the raw lines.
+    The raw lines are read once for each table, which costs less than keeping
+    the whole export on the executors; few lines reach the quarantine.
     """
-    checked = quality.checked_records(tables.spread_lines(spark, data_dir, "registry_lines")).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        storage.write_parquet(quality.clean_trials(checked), storage.table_path(spark, "clean_trials", output_dir))
-        return storage.store(quality.quarantine(checked), storage.table_path(spark, "quarantine", output_dir))
-    finally:
-        checked.unpersist()
+    lines = tables.spread_lines(spark, data_dir, "registry_lines")
+    storage.write_parquet(quality.clean_trials(lines), storage.table_path(spark, "clean_trials", output_dir))
+    return storage.store(quality.quarantine(lines), storage.table_path(spark, "quarantine", output_dir))
 
 
 def validate_registry_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -410,6 +405,12 @@ def apply_record_updates(spark: SparkSession, data_dir: str, output_dir: str | N
     return storage.store(current_table, storage.table_path(spark, "current_registry", output_dir))
 
 
+def study_status_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the periods during which each study had one status, so the registry can be read as of any moment."""
+    history = updates.study_status_history(tables.record_updates(spark, data_dir))
+    return storage.store(history, storage.table_path(spark, "study_status_history", output_dir))
+
+
 # ---------------------------------------------------------------- zipped uploads
 
 def unzip_registry_archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -440,12 +441,27 @@ def archive_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                           legacy_trials(spark, data_dir))
 
 
+def merged_exports(spark: SparkSession, data_dir: str, fields: tuple[str, ...] = compare.MERGED_FIELDS) -> DataFrame:
+    """Uploads, current and older export merged into one record per study."""
+    uploads = tables.export_archives(spark, data_dir).select("archive_name", "uploaded_at")
+    return compare.merge_exports(archived_trials(spark, data_dir).join(uploads, "archive_name"),
+                                 trials(spark, data_dir, dedupe=False), legacy_trials(spark, data_dir), fields)
+
+
 def merge_exports_current(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge uploads, current and older export into one record per study and store it."""
-    uploads = tables.export_archives(spark, data_dir).select("archive_name", "uploaded_at")
-    merged = compare.merge_exports(archived_trials(spark, data_dir).join(uploads, "archive_name"), trials(spark, data_dir, dedupe=False),
-                                   legacy_trials(spark, data_dir))
-    return storage.store(merged, storage.table_path(spark, "merged_registry", output_dir))
+    return storage.store(merged_exports(spark, data_dir), storage.table_path(spark, "merged_registry", output_dir))
+
+
+def registry_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = 2023,
+                     k_conditions: int = 5, k_sponsors: int = 10) -> DataFrame:
+    """Merge all exports, apply the update feed, store the current registry, and write the five answers from it."""
+    root = storage.table_path(spark, "registry_refresh", output_dir)
+    merged = merged_exports(spark, data_dir, (*compare.MERGED_FIELDS, "title", "enrollment"))
+    stored = storage.store(updates.refreshed_registry(merged, tables.record_updates(spark, data_dir)), f"{root}/registry")
+    answers = report.registry_report(stored, parents(spark, data_dir), year, k_conditions, k_sponsors)
+    storage.write_parquet(answers, f"{root}/report")
+    return stored
 
 
 # ---------------------------------------------------------------- raw lines

@@ -24,12 +24,17 @@ from trialscope.storage import cut_lineage
 PARTITION_SHIFT = 33
 
 
-def row_index(df: DataFrame, order: list, name: str = "row_index") -> DataFrame:
+def row_index(df: DataFrame, order: list, name: str = "row_index", distinct: bool = False) -> DataFrame:
     """Add a 0-based, gap-free ``name`` column following ``order`` (keys must be unique).
 
     ``order`` holds column names or sort expressions such as ``F.desc("n")``.
+    With ``distinct``, copies of a key (column names only) are removed first,
+    inside the range partitions and thus without a shuffle of their own.
     """
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(*order)
+    if distinct:
+        ranged = ranged.dropDuplicates(order)
+    ranged = ranged.sortWithinPartitions(*order)
     tagged = (ranged.withColumn("_pid", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()))
     tagged = cut_lineage(tagged.withColumn(

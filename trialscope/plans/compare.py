@@ -186,23 +186,28 @@ ORDER BY current_rank ASC NULLS LAST, legacy_rank ASC NULLS LAST, sponsor ASC NU
 """
 
 
-def merge_exports(archived: DataFrame, trials: DataFrame, legacy: DataFrame) -> DataFrame:
+MERGED_FIELDS = ("sponsor", "study_type", "status", "conditions", "completion_raw", "completion_date")
+
+
+def merge_exports(archived: DataFrame, trials: DataFrame, legacy: DataFrame,
+                  fields: tuple[str, ...] = MERGED_FIELDS) -> DataFrame:
     """One current record per study id from zipped uploads, current and older export.
 
     The first source holding an id wins in the order archive, current, legacy;
     within the exports the greatest place wins, within the uploads the latest
     ``uploaded_at``, then the greatest place.  All three are unioned with a
     comparable rank and reduced with one ``max_by`` per id, combined map-side.
+    ``fields`` are copied from the winning record, NULL where its export lacks them.
     """
-    payload = ["sponsor", "study_type", "status", "conditions", "completion_raw", "completion_date"]
 
     def ranked(df: DataFrame, source: str, priority: int, when: Column, a: str, b: Column) -> DataFrame:
         rank = F.struct(F.lit(priority).alias("p"), when.alias("t"), F.col(a).alias("a"), b.alias("b"), "line_no")
-        return df.select("study_id", F.lit(source).alias("source"), *payload, rank.alias("rank"))
+        copied = [F.col(f) if f in df.columns else F.lit(None).cast(trials.schema[f].dataType).alias(f) for f in fields]
+        return df.select("study_id", F.lit(source).alias("source"), *copied, rank.alias("rank"))
 
     never = F.lit(None).cast("timestamp")
     union = (ranked(archived, "archive", 3, F.col("uploaded_at"), "archive_name", F.col("member"))
              .unionByName(ranked(trials, "current", 2, never, "file_name", F.lit("")))
              .unionByName(ranked(legacy, "legacy", 1, never, "file_name", F.lit(""))))
     keyed = union.where(F.col("study_id").isNotNull() & (F.col("study_id") != ""))
-    return latest_per_key(keyed, ["study_id"], ["rank"], ["source", *payload])
+    return latest_per_key(keyed, ["study_id"], ["rank"], ["source", *fields])

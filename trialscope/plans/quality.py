@@ -15,7 +15,7 @@ from trialscope.functions.dates import FULL_DATE, MONTH_ONLY, is_month_year
 from trialscope.functions.text import clean_tab_piece, field
 from trialscope.sources.companies import COMPANY_FIELDS, company_records
 from trialscope.sources.legacy import LEGACY_WIDTH, legacy_parsed_lines
-from trialscope.sources.registry import RECORD_WIDTH, parsed_lines, record_lines, trials_from_lines
+from trialscope.sources.registry import RECORD_WIDTH, parsed_lines, record_lines, typed_trial_columns
 
 STUDY_ID_PATTERN = r"^NCT[0-9]{8}\z"
 
@@ -48,27 +48,22 @@ def failed_checks(fields: Column) -> Column:
     return F.filter(F.array(*reasons), lambda r: r.isNotNull())
 
 
-def checked_records(lines: DataFrame) -> DataFrame:
-    """Record lines (no header, no empty line) with their failed checks; copies not yet removed.
-
-    Checks depend only on the line, so they are computed before copies are
-    removed; only the outputs that need it remove copies, each shuffling just
-    its own rows.
-    """
-    records = record_lines(lines)
-    return records.select("file_name", "line_no", "line", failed_checks(F.col("fields")).alias("reasons"))
+def quarantine(lines: DataFrame) -> DataFrame:
+    """One row per failing record line and failed check, with the raw line."""
+    failing = record_lines(lines).select("file_name", "line_no", F.explode(failed_checks(F.col("fields"))).alias("reason"),
+                                         "line")
+    return failing.dropDuplicates(["file_name", "line_no", "reason"])
 
 
-def quarantine(checked: DataFrame) -> DataFrame:
-    """One row per failing line and failed check, with the raw line."""
-    failing = checked.where(F.size("reasons") > 0).dropDuplicates(["file_name", "line_no"])
-    return failing.select("file_name", "line_no", F.explode("reasons").alias("reason"), "line")
+def clean_trials(lines: DataFrame) -> DataFrame:
+    """Typed trials for exactly the record lines that pass every check.
 
-
-def clean_trials(checked: DataFrame) -> DataFrame:
-    """Typed trials for exactly the lines that pass every check."""
-    passing = checked.where(F.size("reasons") == 0).select("file_name", "line_no", "line")
-    return trials_from_lines(passing)
+    The checks run inside a generator, which Spark evaluates once per line; a
+    filter would repeat them in every later expression.
+    """
+    passing = F.when(F.size(failed_checks(F.col("fields"))) == 0, F.array("fields"))
+    records = record_lines(lines).select("file_name", "line_no", F.explode(passing).alias("fields"))
+    return records.select("file_name", "line_no", *typed_trial_columns(F.col("fields"))).dropDuplicates(["file_name", "line_no"])
 
 
 def validate_registry_export(lines: DataFrame) -> DataFrame:

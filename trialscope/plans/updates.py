@@ -17,6 +17,7 @@ from trialscope.functions.dates import parse_partial_date
 from trialscope.operators.latest import latest_per_key
 from trialscope.operators.ranking import frequency
 from trialscope.operators.sequence import running_last, time_bucket, with_previous
+from trialscope.plans.compare import normalized_type
 
 UPDATE_COLUMNS = ("update_id", "study_id", "op", "status", "completion", "enrollment",
                   "sponsor", "source", "updated_at", "received_at")
@@ -90,64 +91,92 @@ def update_sessions(updates: DataFrame, gap_seconds: int = 7 * 86_400, bucket_da
         F.max("updated_at").alias("session_end"), F.count(F.lit(1)).cast("bigint").alias("updates"))
 
 
-def apply_record_updates(trials: DataFrame, updates: DataFrame) -> DataFrame:
-    """Current registry table: the latest trial per study with the update feed applied.
+def study_status_history(updates: DataFrame, bucket_days: int = 30) -> DataFrame:
+    """Periods during which each study had one status: ``study_id, status, valid_from, valid_to``.
+
+    ``valid_to`` is the moment the status changed or the study was deleted, NULL
+    while it lasts.  Of several updates made at one moment only the last counts.
+    """
+    is_upsert = F.col("op") == "upsert"
+    moments = (updates.where((F.col("op") == "delete") | (is_upsert & F.col("status").isNotNull()))
+               .groupBy("study_id", "updated_at")
+               .agg(F.max_by(F.when(is_upsert, F.col("status")), "update_id").alias("status"))
+               .withColumn("bucket", time_bucket(F.col("updated_at"), bucket_days)))
+    chained = with_previous(moments, "study_id", ["updated_at"], "bucket", ["status"])
+    changes = chained.where(~F.col("status").eqNullSafe(F.col("prev_status")))
+    # The next change is the previous one when time runs backwards.
+    backwards = changes.select("study_id", "status", "updated_at", (-F.unix_micros("updated_at")).alias("before_now"),
+                               (-F.col("bucket")).alias("bucket"))
+    ended = with_previous(backwards, "study_id", ["before_now"], "bucket", ["updated_at"])
+    return ended.where(F.col("status").isNotNull()).select(
+        "study_id", "status", F.col("updated_at").alias("valid_from"), F.col("prev_updated_at").alias("valid_to"))
+
+
+#: Fields of an update and the trial fields that they set.
+SET_BY_UPDATES = {"status": "status", "completion": "completion_raw", "enrollment": "enrollment", "sponsor": "sponsor"}
+
+
+def apply_updates(base: DataFrame, updates: DataFrame) -> DataFrame:
+    """``base``, one row per study, after the update feed; adds ``last_update_id``.
 
     An upsert sets its non-NULL fields and creates an absent study; a delete
-    removes the study and a later upsert starts it afresh.  Everything reduces
-    to one aggregate per study (last delete, last upsert and the last non-NULL
-    value of each field), so no per-study ordering or replay is needed and the
-    result is a pure function of the inputs: rerunning it changes nothing.
+    removes the study and a later upsert starts it afresh, with NULL in all other
+    columns of ``base``.  Everything reduces to one aggregate per study (last
+    delete, last upsert and the last non-NULL value of each field), so no
+    per-study ordering or replay is needed and the result is a pure function of
+    the inputs: rerunning it changes nothing.
     """
     order = F.struct("updated_at", "update_id")
     is_upsert = F.col("op") == "upsert"
 
     def last_set(name: str) -> Column:
-        cond = is_upsert & F.col(name).isNotNull()
-        return F.max(F.when(cond, F.struct(F.col("updated_at"), F.col("update_id"), F.col(name).alias("v"))))
+        return F.max(F.when(is_upsert & F.col(name).isNotNull(),
+                            F.struct(F.col("updated_at"), F.col("update_id"), F.col(name).alias("v"))))
 
     per_study = updates.groupBy("study_id").agg(
         F.max(F.when(F.col("op") == "delete", order)).alias("last_delete"),
         F.max(F.when(is_upsert, order)).alias("last_upsert"),
-        F.max(order).alias("last_any"),
         F.max_by("update_id", order).alias("last_update_id"),
-        last_set("status").alias("u_status"),
-        last_set("completion").alias("u_completion"),
-        last_set("enrollment").alias("u_enrollment"),
-        last_set("sponsor").alias("u_sponsor"),
-    )
-    keyed = trials.where(F.col("study_id").isNotNull() & (F.col("study_id") != ""))
-    base = latest_per_key(keyed, ["study_id"], ["file_name", "line_no"],
-                          ["title", "study_type", "status", "completion_raw", "enrollment", "sponsor"])
-    base = base.select("study_id", *[F.col(c).alias("b_" + c) for c in base.columns if c != "study_id"],
-                       F.lit(True).alias("in_base"))
-    merged = base.join(per_study, "study_id", "full")
+        *[last_set(name).alias(f"u_{field}") for name, field in SET_BY_UPDATES.items()])
+    fields = [c for c in base.columns if c != "study_id"]
+    merged = base.select("study_id", *[F.col(c).alias(f"b_{c}") for c in fields],
+                         F.lit(True).alias("in_base")).join(per_study, "study_id", "full")
+    kept = F.col("last_delete").isNull()
+
+    def updated(field: str) -> Column:
+        """The field's last value from an upsert that no delete follows."""
+        value = F.col(f"u_{field}")
+        return F.when(kept | (F.struct(value["updated_at"], value["update_id"]) > F.col("last_delete")), value["v"])
+
+    def result(field: str) -> Column:
+        before = F.when(kept, F.col(f"b_{field}"))
+        if field in SET_BY_UPDATES.values():
+            return F.coalesce(updated(field), before)
+        if field == "completion_date":
+            text = updated("completion_raw")
+            return F.when(text.isNotNull(), parse_partial_date(text)).otherwise(before)
+        return before
+
+    present = F.when(kept, F.col("in_base").isNotNull() | F.col("last_upsert").isNotNull()) \
+               .otherwise(F.coalesce(F.col("last_upsert") > F.col("last_delete"), F.lit(False)))
+    return merged.where(present).select("study_id", *[result(c).alias(c) for c in fields],
+                                        F.col("last_update_id").cast("bigint").alias("last_update_id"))
 
-    deleted = F.col("last_delete").isNotNull()
 
-    def after_delete(s: Column) -> Column:
-        return F.when(~deleted, F.lit(True)).otherwise(F.coalesce(s > F.col("last_delete"), F.lit(False)))
+def apply_record_updates(trials: DataFrame, updates: DataFrame) -> DataFrame:
+    """Current registry table: the latest trial per study with the update feed applied."""
+    keyed = trials.where(F.col("study_id").isNotNull() & (F.col("study_id") != ""))
+    base = latest_per_key(keyed, ["study_id"], ["file_name", "line_no"],
+                          ["title", "study_type", "status", "completion_raw", "completion_date", "enrollment", "sponsor"])
+    return apply_updates(base, updates)
 
-    def value(update_col: str, base_col: str) -> Column:
-        upd = F.col(update_col)
-        from_update = F.when(upd.isNotNull() & after_delete(F.struct(upd["updated_at"], upd["update_id"])),
-                             upd["v"])
-        return F.coalesce(from_update, F.when(~deleted, F.col(base_col)))
 
-    present = F.when(~deleted, F.coalesce(F.col("in_base"), F.lit(False)) | F.col("last_upsert").isNotNull()) \
-               .otherwise(F.coalesce(F.col("last_upsert") > F.col("last_delete"), F.lit(False)))
-    completion = value("u_completion", "b_completion_raw")
-    return merged.where(present).select(
-        "study_id",
-        F.when(~deleted, F.col("b_title")).alias("title"),
-        F.when(~deleted, F.col("b_study_type")).alias("study_type"),
-        value("u_status", "b_status").alias("status"),
-        completion.alias("completion_raw"),
-        parse_partial_date(completion).alias("completion_date"),
-        value("u_enrollment", "b_enrollment").cast("bigint").alias("enrollment"),
-        value("u_sponsor", "b_sponsor").alias("sponsor"),
-        F.col("last_update_id").cast("bigint").alias("last_update_id"),
-    )
+def refreshed_registry(merged: DataFrame, updates: DataFrame) -> DataFrame:
+    """Merged exports with the update feed applied; studies that an upsert (re)created have the source ``update``."""
+    current = apply_updates(merged.withColumn("study_type", normalized_type(F.col("study_type"))), updates)
+    return current.select("study_id", F.coalesce("source", F.lit("update")).alias("source"), "title", "study_type",
+                          "conditions", "sponsor", "status", "enrollment", "completion_raw", "completion_date",
+                          "last_update_id")
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -198,3 +227,13 @@ numbered AS (SELECT *, SUM(is_start) OVER (PARTITION BY study_id ORDER BY update
 SELECT study_id, MIN(updated_at) AS session_start, MAX(updated_at) AS session_end, COUNT(*) AS updates
 FROM numbered GROUP BY study_id, s
 """
+
+STUDY_STATUS_HISTORY_SQL = UPDATES_SQL + """,
+moments AS (SELECT study_id, updated_at, CASE WHEN op = 'upsert' THEN status END AS status FROM updates
+            WHERE op = 'delete' OR (op = 'upsert' AND status IS NOT NULL)
+            QUALIFY row_number() OVER (PARTITION BY study_id, updated_at ORDER BY update_id DESC) = 1),
+changes AS (SELECT * FROM moments
+            QUALIFY status IS DISTINCT FROM lag(status) OVER (PARTITION BY study_id ORDER BY updated_at)),
+ended AS (SELECT *, lead(updated_at) OVER (PARTITION BY study_id ORDER BY updated_at) AS valid_to FROM changes)
+SELECT study_id, status, updated_at AS valid_from, valid_to FROM ended WHERE status IS NOT NULL
+"""
