@@ -31,7 +31,7 @@ def odd_docs(spark):
     rows = [(i, text, "en" if i % 2 else None, None if i % 3 else "s", i) for i, text in enumerate(ODD_TEXTS)]
     rows += [(None, "no id at all", None, None, None), rows[6]]
     return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, size int").selectExpr(
-        "*", "1 as fingerprint", "2 as taken", "3 as ledger", "4 as f", "5 as g", "6 as `w`", "7 as copies", "8 as toxic_")
+        "*", "1 as fingerprint", "2 as taken", "3 as ledger", "4 as f", "5 as g", "6 as `w`", "7 as copies", "8 as toxic_", "9 as label_id", "10 as other_id")
 
 
 @pytest.fixture(scope="session")

@@ -28,7 +28,8 @@ def labelled(spark):
 
 def test_toxicity(labelled, odd_docs, no_docs):
     held_out = language.remainder(F.col("doc_id"), 5) == 0
-    model = toxicity.fit(labelled.drop("toxic"), labelled.where(~held_out).select("doc_id", "toxic"))
+    texts = labelled.drop("toxic").withColumn("label_id", F.lit(0))
+    model = toxicity.fit(texts, labelled.where(~held_out).select("doc_id", "toxic"))
     rows = toxicity.predict(labelled.where(held_out), model).join(labelled, "doc_id").collect()
     assert sum((r.score >= 0.5) == bool(r.toxic) for r in rows) >= 0.97 * len(rows)
     worst = [toxicity.sentences(r.text.lower())[r.worst_sentence] for r in rows if r.toxic and r.score >= 0.5]

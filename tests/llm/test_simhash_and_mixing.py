@@ -68,6 +68,7 @@ def test_links_are_complete_for_any_partitioning(spark):
             found = {frozenset(r) for r in simhash.links(table, parts).collect()}
             assert found == expected, size
     assert {frozenset(r) for r in simhash.links(table, simhash.allocate(10**7, both)).collect()} == expected
+    assert sum(len(p.flips()) for p in simhash.allocate(0, 0 * both) if p.threshold > 0) < 100
 
 
 def test_odd_documents_in_both(odd_docs, no_docs):

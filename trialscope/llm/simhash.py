@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialscope.executors import send_package
+from trialscope.llm.columns import free_name
 from trialscope.operators.components import connected_components
 from trialscope.storage import cut_lineage
 
@@ -137,7 +138,8 @@ def allocate(n: int, both: np.ndarray, distance: int = MAX_DISTANCE) -> list[Par
     The cost of a threshold is the number of probes it makes plus the number of
     fingerprint pairs it is expected to bring together.
     """
-    p = np.diag(both) / max(n, 1)
+    n = max(n, 1)  # without any fingerprints, the plan with the fewest probes is still the best
+    p = np.diag(both) / n
     best: tuple[float, list[Partition]] | None = None
     for groups in range(1, distance + 2):
         parts = correlated_groups(n, both, groups)
@@ -233,7 +235,7 @@ def without_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.min("component_id").alias("component_id"), F.count("*").alias("rows")).where(F.col("doc_id").isNotNull()))
     leaving = groups.where((F.col("component_id") != F.col("doc_id")) | (F.col("rows") > 1))
     repeated = groups.where((F.col("component_id") == F.col("doc_id")) & (F.col("rows") > 1))
-    own = F.col(f"`{doc_id}`")
-    single = docs.join(leaving.select(F.col("doc_id").alias("leaving_id")), own == F.col("leaving_id"), "left_anti")
-    once = docs.join(repeated.select(F.col("doc_id").alias("kept_id")), own == F.col("kept_id"), "left_semi")
+    own, other = F.col(f"`{doc_id}`"), free_name(docs, "other_id")
+    single = docs.join(leaving.select(F.col("doc_id").alias(other)), own == F.col(other), "left_anti")
+    once = docs.join(repeated.select(F.col("doc_id").alias(other)), own == F.col(other), "left_semi")
     return single.unionByName(once.dropDuplicates([doc_id]))

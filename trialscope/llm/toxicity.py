@@ -122,8 +122,8 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
     every = max(1, -(-known.count() // FIT_DOCUMENTS))
     known = known.where(F.pmod(F.xxhash64(F.lit(seed), "label_id"), F.lit(every)) == 0)
     # The bounded sample goes to the texts, so that they are not shuffled.
-    rows = cut_lineage(docs.join(F.broadcast(known), F.col(f"`{doc_id}`") == F.col("label_id")).select(
-        "toxic", F.col(f"`{text}`").alias("text")))
+    texts = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
+    rows = cut_lineage(texts.join(F.broadcast(known), F.col("doc_id") == F.col("label_id")).select("toxic", "text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, documents = np.zeros((2, SLOTS), np.int64), np.zeros(2, np.int64)
