@@ -34,6 +34,13 @@ def test_toxicity(labelled, odd_docs, no_docs):
     assert sum((r.score >= 0.5) == bool(r.toxic) for r in rows) >= 0.97 * len(rows)
     worst = [toxicity.sentences(r.text.lower())[r.worst_sentence] for r in rows if r.toxic and r.score >= 0.5]
     assert all("vile" in sentence for sentence in worst)
+    # Made-up documents with several insults, one and none.
+    several = labelled.sparkSession.createDataFrame(
+        [(1, "Balo mi. Vilefoo ra. Lomi. Ba vilebar lo! Vilefoo."), (2, "Mi ra\nlo vilebar"), (3, "Balo mi. Ra.")], "doc_id long, text string")
+    found = {r.doc_id: r.offending for r in toxicity.predict(several, model).collect()}
+    assert {i: [s.sentence for s in own] for i, own in found.items()} == {1: [1, 3, 4], 2: [1], 3: []}
+    assert all(toxicity.SENTENCE_PROBABILITY <= s.probability <= 1 for own in found.values() for s in own)
+    assert [len(r.offending) for r in toxicity.predict(several, model, least=0.0).orderBy("doc_id").collect()] == [5, 2, 2]
     odd = toxicity.predict(odd_docs, model).collect()
     assert len(odd) == odd_docs.count() and all(0 <= r.score <= 1 for r in odd)
     empty = toxicity.fit(no_docs, labelled.where("1 = 0"))

@@ -34,12 +34,12 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Probability that each document is toxic, learned from the labels of four folds in five."""
+    """Probability that each document is toxic, and its offending sentences, learned from the labels of four folds in five."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     model = toxicity.fit(docs, labels.where(language.remainder(F.col("doc_id"), 5) != 0))
     return toxicity.predict(docs, model).select(
         "doc_id", (language.remainder(F.col("doc_id"), 5) == 0).alias("held_out"), "score",
-        (F.col("score") >= 0.5).cast("int").alias("predicted"), "worst_sentence")
+        (F.col("score") >= 0.5).cast("int").alias("predicted"), "worst_sentence", "offending")
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:

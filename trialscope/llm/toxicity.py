@@ -34,6 +34,9 @@ SLOTS = 1 << 20
 MAX_FEATURES = 20_000
 #: How clearly toxic documents must have a feature more often, in standard errors.
 MIN_SURPLUS = 4.0
+#: A sentence is reported as offending from this probability on.  It is low because one offending sentence is enough
+#: to explain a document's label: insults that seldom stand alone get little of the credit, harmless words still less.
+SENTENCE_PROBABILITY = 0.01
 PREFIX = 5
 WORDS = re.compile(r"[^\W\d_]+")
 SENTENCE_END = re.compile(r"[.!?\n]+")
@@ -81,12 +84,20 @@ class Model:
         slots = [sorted({slot for word in WORDS.findall(part) for slot in known[word]}) for part in parts]
         return len(parts), [(i, tuple(s)) for i, s in enumerate(slots) if s]
 
-    def score(self, text: str | None) -> tuple[float, int | None]:
-        """Probability that a text is toxic, and the place of its worst sentence if that has any weighted word."""
+    def score(self, text: str | None, least: float = SENTENCE_PROBABILITY) -> tuple[float, int | None, list[tuple[int, float]]]:
+        """Probability that a text is toxic, its worst sentence, and all sentences of probability ``least`` or more.
+
+        The worst sentence is a place, or None if no sentence has a weighted word;
+        the others are places with their probabilities, in the order of the text.
+        """
         n, found = self.hits(text)
-        values = np.array([self.bias + sum(self.weights[s] for s in slots) for _, slots in found])
-        total = np.logaddexp(0, values).sum() + (n - len(found)) * np.logaddexp(0, self.bias)
-        return float(-np.expm1(-total)), found[int(values.argmax())][0] if found else None
+        values = np.full(n, self.bias)
+        for place, slots in found:
+            values[place] += sum(self.weights[s] for s in slots)
+        chances = np.exp(-np.logaddexp(0, -values))
+        offending = [(int(place), float(chances[place])) for place in np.flatnonzero(chances >= least)]
+        worst = max((place for place, _ in found), key=values.__getitem__, default=None)
+        return float(-np.expm1(-np.logaddexp(0, values).sum())), worst, offending
 
 
 def fit_weights(toxic: np.ndarray, counts: np.ndarray, documents: np.ndarray, sentence: np.ndarray, slot: np.ndarray,
@@ -168,21 +179,27 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
     return Model({slot: float(w) for slot, w in zip(slots, weights)}, bias)
 
 
-def predict(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id, score, worst_sentence`` for every row of ``docs``.
+def predict(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "text",
+            least: float = SENTENCE_PROBABILITY) -> DataFrame:
+    """``doc_id, score, worst_sentence, offending`` for every row of ``docs``.
 
     ``score`` is the probability that the text is toxic.  ``worst_sentence`` is the
-    place, from 0, of the sentence that contributes most, or null if no sentence
-    has a word with a weight.  A null text counts as an empty one.
+    place, from 0, of the sentence that contributes most, however little, or null if
+    no sentence has a word with a weight.  ``offending`` has the place and the
+    probability of every sentence that is toxic with probability ``least`` or more.
+    A null text counts as an empty one.
     """
     send_package(docs.sparkSession)
+    places = pa.list_(pa.struct([("sentence", pa.int32()), ("probability", pa.float64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [model.score(value.as_py()) for value in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s for s, _ in found], pa.float64()),
-                                              pa.array([w for _, w in found], pa.int32())],
-                                             ["doc_id", "score", "worst_sentence"])
+            found = [model.score(value.as_py(), least) for value in batch.column(1)]
+            offending = [[{"sentence": i, "probability": p} for i, p in own] for _, _, own in found]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s for s, _, _ in found], pa.float64()),
+                                              pa.array([w for _, w, _ in found], pa.int32()), pa.array(offending, places)],
+                                             ["doc_id", "score", "worst_sentence", "offending"])
 
     chosen = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    return chosen.mapInArrow(run, f"doc_id {chosen.schema[0].dataType.simpleString()}, score double, worst_sentence int")
+    return chosen.mapInArrow(run, f"doc_id {chosen.schema[0].dataType.simpleString()}, score double, worst_sentence int, "
+                                  "offending array<struct<sentence: int, probability: double>>")
