@@ -116,3 +116,21 @@ def test_sources_reach_their_targets(spark):
     assert abs(sum(target.values()) - 1.5 * total) < 1
     for name, goal in target.items():
         assert abs(taken[name] - goal) <= 2 * mixing.BLOCK_WORDS, name
+
+
+def test_small_sources_reach_their_targets_beside_large_ones(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_WORDS", 2000)
+    chance = random.Random(6)
+    docs = [(i, "w " * chance.randrange(20, 61), "small") for i in range(500)]
+    docs += [(i, "w " * chance.randrange(200, 400), "large") for i in range(500, 1500)]
+    table = spark.createDataFrame(docs, "doc_id long, text string, source string")
+    taken, target, small = Counter(), {}, 0
+    for r in mixing.mix(table, weights=(1, 5)).collect():
+        source = docs[r.doc_id][2]
+        assert 0 <= r.taken <= 2 * r["size"]
+        taken[source] += r.taken
+        target[source] = r.target
+        small += r["size"] * (source == "small")
+    assert small > 5 * mixing.SHARD_WORDS and target["small"] == 2 * small
+    for name, goal in target.items():
+        assert abs(taken[name] - goal) <= mixing.BLOCK_WORDS, name

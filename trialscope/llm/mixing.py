@@ -6,10 +6,12 @@ The mix is counted in blocks of equal length.  Sainte-Lague apportionment
 (highest quotients ``votes / (2k + 1)``) gives every source a whole number of
 blocks, and then every shard of a source, so that the quotas add up exactly.
 A shard holds documents of one source, as one ring of words in seeded order;
-its quota is the run of blocks that begins at a seeded block.
+its quota is the run of blocks that begins at a seeded block.  What a quota
+exceeds the shard's repeated words by goes to the source's other shards.
 
-Only ids and word counts are shuffled.  A source that holds a large share of
-all rows is spread over as many shards as its words need.
+Only ids and word counts are shuffled.  A source has as many shards as its words
+need.  Rows are dealt into cells, as many as all words need, and a shard is made
+of whole cells: so no task holds many rows, and small sources have few shards.
 """
 
 from __future__ import annotations
@@ -94,30 +96,43 @@ def mix(docs: DataFrame, share: float = 1.5, weights: Sequence[float] = WEIGHTS,
         F.col(doc_id).alias("doc_id"), F.col(source).isNotNull().alias("has_source"),
         F.coalesce(F.col(source).cast("string"), F.lit("")).alias("source"), word_count(F.col(text)).alias("size")))
     total = sizes.agg(F.sum("size")).first()[0] or 0
-    shards = min(MAX_SHARDS, total // SHARD_WORDS + 1)
+    most = min(MAX_SHARDS, total // SHARD_WORDS + 1)
     order = F.xxhash64(F.lit(seed), "doc_id")
-    placed = sizes.withColumns({"order": order, "shard": F.pmod(F.xxhash64(order), F.lit(shards))})
+    placed = sizes.withColumns({"order": order, "cell": F.pmod(F.xxhash64(order), F.lit(most))})
 
-    cells = placed.groupBy(*SOURCE, "shard").agg(F.sum("size").alias("shard_size"))
-    sources = source_targets(cells.groupBy(*SOURCE).agg(F.sum("shard_size").alias("source_size")),
+    cells = cut_lineage(placed.groupBy(*SOURCE, "cell").agg(F.sum("size").alias("cell_size")))
+    sources = source_targets(cells.groupBy(*SOURCE).agg(F.sum("cell_size").alias("source_size")),
                              share, weights, repeats)
+    own_shards = F.least(F.lit(most), F.expr(f"source_size div {SHARD_WORDS} + 1"))
+    in_shard = Window.partitionBy(*SOURCE, "shard").orderBy("cell").rowsBetween(Window.unboundedPreceding, 0)
+    cells = cells.join(sources.select(*SOURCE, own_shards.alias("shards")), SOURCE).select(
+        *SOURCE, "cell", "cell_size", F.pmod("cell", "shards").alias("shard"))
+    cells = cells.withColumn("cell_start", F.sum("cell_size").over(in_shard) - F.col("cell_size"))
+    shards = cells.groupBy(*SOURCE, "shard").agg(F.sum("cell_size").alias("shard_size"))
     sources = sources.withColumn("blocks", F.round(F.sum("target").over(Window.partitionBy()) / BLOCK_WORDS))
     sources = apportion(sources, [], SOURCE, "target", "blocks", "source_blocks").drop("blocks")
-    quotas = apportion(cells.join(sources, SOURCE), SOURCE, ["shard"], "shard_size", "source_blocks", "quota")
-    words = F.least(F.col("quota") * BLOCK_WORDS, F.col("shard_size") * repeats)
+    quotas = apportion(shards.join(sources, SOURCE), SOURCE, ["shard"], "shard_size", "source_blocks", "quota")
+    # Words beyond a shard's cap fill the room that the source's other shards have, one after the other.
+    over = F.col("quota") * BLOCK_WORDS - F.col("shard_size") * repeats
+    whole = Window.partitionBy(*SOURCE)
+    before = whole.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    quotas = quotas.withColumns({"room": F.greatest(F.lit(0), -over), "excess": F.greatest(F.lit(0), over)})
+    quotas = quotas.withColumn("left", F.sum("excess").over(whole) - F.coalesce(F.sum("room").over(before), F.lit(0)))
+    words = (F.col("quota") * BLOCK_WORDS - F.col("excess") + F.least("room", F.greatest(F.lit(0), F.col("left"))))
     first = F.pmod(F.xxhash64(F.lit(seed), *SOURCE, "shard"), F.greatest(F.lit(1), F.expr(f"shard_size div {BLOCK_WORDS}")))
     quotas = cut_lineage(quotas.select(
         *SOURCE, "shard", "shard_size", "source_size", "target",
         F.coalesce(F.call_function("div", words, F.nullif("shard_size", F.lit(0))), F.lit(0)).alias("passes"),
         F.coalesce(F.try_mod(words, F.col("shard_size")), F.lit(0)).alias("rest"), (first * BLOCK_WORDS).alias("since")))
 
-    ring = Window.partitionBy(*SOURCE, "shard").orderBy("order", "doc_id", "size")
-    placed = placed.withColumn("start", F.sum("size").over(ring.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
+    quotas = quotas.join(cells.select(*SOURCE, "shard", "cell", "cell_start"), [*SOURCE, "shard"])
+    in_cell = Window.partitionBy(*SOURCE, "cell").orderBy("order", "doc_id", "size")
+    placed = placed.withColumn("inside", F.sum("size").over(in_cell.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
     until = F.col("since") + F.col("rest")
-    start, size, around = F.col("start"), F.col("size"), F.col("shard_size")
+    start, size, around = F.col("cell_start") + F.col("inside"), F.col("size"), F.col("shard_size")
     taken = size * F.col("passes") + _overlap(start, size, F.col("since"), until) + _overlap(
         start + around, size, F.col("since"), until)
-    return placed.join(quotas, [*SOURCE, "shard"]).select(
+    return placed.join(quotas, [*SOURCE, "cell"]).select(
         "doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"))
 
 
