@@ -59,6 +59,30 @@ def test_valid_values_change_and_keep_their_format(spark):
         assert n == 2 and first == second != value and re.fullmatch(shapes[value], first), (value, text)
 
 
+def test_dates_and_phone_numbers_of_many_countries(spark):
+    # Made-up values in valid formats.
+    shapes = {"12/03/1984": r"\d\d/\d\d/\d{4}", "12.03.1984": r"\d\d\.\d\d\.\d{4}", "3.4.1984": r"\d\d?\.\d\d?\.\d{4}",
+              "03/25/1984": r"(0\d|1[0-2])/(1[3-9]|[23]\d)/\d{4}", "1984/03/12": r"\d{4}/\d\d/\d\d",
+              "+44 20 7946 0958": r"\+44 \d\d \d{4} \d{4}", "+44 (0)20 7946 0958": r"\+44 \(0\)\d\d \d{4} \d{4}",
+              "+33 1 23 45 67 89": r"\+33 \d( \d\d){4}", "+4930123456": r"\+49\d{8}", "+49 (30) 123-456": r"\+49 \(\d\d\) \d{3}-\d{3}"}
+    found = dict(zip(shapes, pseudonyms(spark, [f"({v}), {v}." for v in shapes])))
+    for value, (text, n) in found.items():
+        first, second = re.fullmatch(r"\((.*)\), (.*)\.", text).groups()
+        assert n == 2 and first == second != value and re.fullmatch(shapes[value], first), (value, text)
+    (iso, n), (path, none) = pseudonyms(spark, ["1984-03-12T10:00", "a/2012/03/12/b 31/02/1984 13/13/1984 +44 12"])
+    assert n == 1 and re.fullmatch(r"\d{4}-\d\d-\d\dT10:00", iso) and not iso.startswith("1984-03-12")
+    assert none == 0 and path == "a/2012/03/12/b 31/02/1984 13/13/1984 +44 12"
+    day, month, year = found["12/03/1984"][0][1:11].split("/")
+    assert iso[:10] == f"{year}-{month}-{day}"
+
+
+def test_month_first_dates_are_permuted_among_themselves(spark):
+    days = spark.sql("select explode(sequence(date'1700-01-01', date'2099-12-31')) as d").where("day(d) > 12")
+    new = days.select(F.date_format("d", "MM/dd/yyyy").alias("old")).repartition(4).select(
+        "old", pii.pseudonym(F.col("old"), "k").alias("new"))
+    assert new.count() == pii.LATE_DATES == new.select("new").distinct().join(new.select(F.col("old").alias("new")), "new").count()
+
+
 def test_look_alikes_stay(spark):
     texts = ["4111111111111112", "300.1.1.1", "666-12-1234", "1981-02-29", "version 4.0.", "1.2.3.4.5", None, "", "no digits",
              "12345678901234567890123", 'token = "b44e15e09fd311c3cf3163b66d5a9875b883d8ce"']

@@ -23,15 +23,24 @@ ROUNDS = 8
 #: Dates from 1700-01-01 to 2099-12-31 are exactly one 400-year cycle of the calendar: 27 x 5411 days.
 FIRST_DATE, LAST_DATE, DATE_RADIX = "1700-01-01", "2099-12-31", (27, 5411)
 
-DATE = r"\d{4}-\d{2}-\d{2}"
+#: Of these dates, as many have a day above 12: 9 x 9833 in 4800 months.
+LATE_DATES, LATE_RADIX, MONTHS = 88_497, (9, 9833), 4800
+
+#: The year comes first or last.  Dates inside a path, between more slashes, are left out.
+DATE = (r"\d{4}-\d{2}-\d{2}|\d{4}\.\d{2}\.\d{2}|(?<!/)\d{4}/\d{2}/\d{2}(?!/)"
+        r"|\d{1,2}-\d{1,2}-\d{4}|\d{1,2}\.\d{1,2}\.\d{4}|(?<!/)\d{1,2}/\d{1,2}/\d{4}(?!/)")
 SSN = r"\d{3}-\d{2}-\d{4}"
 IPV4 = r"\d{1,3}(?:\.\d{1,3}){3}"
-PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+#: Country calling codes; none is the beginning of another.
+COUNTRY = r"(?>[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d{2})"
+#: Ten digits in groups of 3, 3 and 4, or a country code and a number in any groups.
+PHONE = (r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+         rf"|\+{COUNTRY}(?:[ .-]?\(\d{{1,5}}\)(?:[ .-]?\d){{5,12}}|(?:[ .-]?\d){{7,13}})")
 CARD = r"\d{13,19}|\d{4}(?:-\d{4}){3}|\d{4}(?: \d{4}){3}"
 EMAIL = r"(?<![\p{L}\p{N}_%+.@-])[\p{L}\p{N}_%+.-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
 #: Anything that may be personal data; each find is then told apart and validated on its own.
-CANDIDATE = (rf"{EMAIL}|(?<![\p{{L}}\p{{N}}_.@+-])(?:{DATE}|{SSN}|{PHONE}|{IPV4}|{CARD})"
-             r"(?![\p{L}\p{N}_@-]|\.\d)")
+END = r"(?![\p{L}\p{N}_@-]|\.\d)"
+CANDIDATE = (rf"{EMAIL}|(?<![\p{{L}}\p{{N}}_.@+-])(?:(?:{DATE})(?:(?=T\d{{2}})|{END})|(?:{SSN}|{PHONE}|{IPV4}|{CARD}){END})")
 
 
 def _number(digits: Column) -> Column:
@@ -71,11 +80,43 @@ def permute(value: Column, high: Column | int, low: Column | int, key: str, kind
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step, lambda a: a["h"] * low + a["l"])
 
 
-def _date(found: Column, key: str) -> Column:
-    day = F.try_to_timestamp(found, F.lit("yyyy-MM-dd")).cast("date")
+def _late_date(day: Column, key: str) -> Column:
+    """Permutes the dates whose day is above 12 among themselves, by their rank."""
     first = F.lit(FIRST_DATE).cast("date")
+
+    def before(month: Column) -> Column:
+        return F.datediff(F.add_months(first, month), first) - month * 12
+
+    def date(rank: Column) -> Column:
+        about = F.floor(rank * MONTHS / LATE_DATES).cast("int")
+        month = F.array_max(F.filter(F.sequence(about - 1, about + 1), lambda m: before(m) <= rank))
+        return F.date_add(F.add_months(first, month), rank - before(month) + 12)
+
+    rank = before((F.year(day) - F.year(first)) * 12 + F.month(day) - 1) + F.dayofmonth(day) - 13
+    return F.get(F.transform(F.array(permute(rank.cast("long"), *LATE_RADIX, key, "late date").cast("int")), date), F.lit(0))
+
+
+def _date(found: Column, key: str) -> Column:
+    """The order of the fields and the punctuation stay, and equal dates stay equal however they are written.
+
+    The first of two short fields is the day.  If only the month can come first,
+    it also does in the pseudonym, so that no other date has the same one.
+    """
+    first, year_first, short = F.lit(FIRST_DATE).cast("date"), found.rlike(r"^\d{4}"), F.length(found) < 10
+
+    def read(order: str) -> Column:
+        fields = F.regexp_replace(found, r"^(\d+)\D(\d+)\D(\d+)$", order)
+        return F.try_to_timestamp(fields, F.lit("yyyy-M-d")).cast("date")
+
+    def written(day: Column, layout: Column) -> Column:
+        return F.regexp_replace(F.call_function("date_format", day, layout), F.lit("-"), F.regexp_extract(found, r"\D", 0))
+
+    day, late = F.when(year_first, read("$1-$2-$3")).otherwise(read("$3-$2-$1")), F.when(~year_first, read("$3-$1-$2"))
     moved = F.date_add(first, permute(F.datediff(day, first).cast("long"), *DATE_RADIX, key, "date").cast("int"))
-    return F.when(day.between(FIRST_DATE, LAST_DATE), F.date_format(moved, "yyyy-MM-dd"))
+    layout = F.when(year_first, "yyyy-MM-dd").when(short, "d-M-yyyy").otherwise("dd-MM-yyyy")
+    return (F.when(day.between(FIRST_DATE, LAST_DATE), written(moved, layout))
+            .when(day.isNull() & late.between(FIRST_DATE, LAST_DATE),
+                  written(_late_date(late, key), F.when(short, "M-d-yyyy").otherwise("MM-dd-yyyy"))))
 
 
 def _ssn(found: Column, key: str) -> Column:
@@ -86,11 +127,16 @@ def _ssn(found: Column, key: str) -> Column:
 
 
 def _phone(found: Column, key: str) -> Column:
-    """The country code and the punctuation stay; the ten digits of the number are permuted."""
-    digits = F.right(F.regexp_replace(found, r"\D", ""), F.lit(10))
-    new = _padded(permute(_number(digits), 10**5, 10**5, key, "phone"), 10)
-    layout = F.concat(F.substring(new, 1, 3), F.lit("$1"), F.substring(new, 4, 3), F.lit("$2"), F.substring(new, 7, 4))
-    return F.regexp_replace(found, F.lit(r"\d{3}(\)?[ .-]?)\d{3}([ .-])\d{4}$"), layout)
+    """The country code, a trunk prefix ``(0)`` after it and the punctuation stay; the other digits are permuted."""
+    code = F.regexp_extract(found, rf"^(?:\+{COUNTRY}(?:[ .-]?\(0\))?)?", 0)
+    pieces = F.regexp_extract_all(F.substring(found, F.length(code) + 1, F.length(found)), F.lit(r"\D*\d"), F.lit(0))
+    digits = F.regexp_replace(F.array_join(pieces, ""), r"\D", "")
+    width = F.length(digits)
+    low = F.pow(F.lit(10), F.floor(width / 2)).cast("long")
+    high = F.pow(F.lit(10), width - F.floor(width / 2)).cast("long")
+    new = F.split(_padded(permute(_number(digits), high, low, key, "phone"), width), "")
+    return F.concat(code, F.array_join(F.zip_with(
+        pieces, new, lambda old, digit: F.concat(F.regexp_replace(old, r"\d", ""), digit)), ""))
 
 
 def _ipv4(found: Column, key: str) -> Column:
