@@ -48,7 +48,7 @@ def test_words_are_forgotten_when_there_are_many(definition):
 @pytest.mark.parametrize("ids", [[], [5], [7] * 1001, [1, 2, 3] * 400, list(np.random.default_rng(1).integers(0, 30, 5000))])
 def test_grammar_gives_back_any_range(ids):
     ids = np.array(ids, np.int32)
-    grammar = Grammar.of(ids, frequent=8, rounds=5)
+    grammar = Grammar.of(ids, frequent=8)
     assert grammar.ids().tolist() == ids.tolist()
     for start in range(0, len(ids), 97):
         assert grammar.ids(start, start + 50).tolist() == ids[start:start + 50].tolist()
@@ -56,6 +56,16 @@ def test_grammar_gives_back_any_range(ids):
         assert len(grammar.symbols) < len(ids)
 
 
+def test_no_frequent_pair_is_left():
+    chance = np.random.default_rng(2)
+    passage = chance.integers(0, 40_000, 400)
+    ids = np.concatenate([np.append(chance.integers(0, 40_000, 50), passage) for _ in range(1000)]).astype(np.int32)
+    grammar = Grammar.of(ids)
+    assert np.array_equal(grammar.ids(), ids) and len(grammar.symbols) < 60_000
+    pairs = np.stack([grammar.symbols[:-1], grammar.symbols[1:]])
+    assert np.unique(pairs, axis=1, return_counts=True)[1].max() < token_files.FREQUENT
+
+
 def test_token_files(spark, odd_docs, no_docs, definition, tokenizer, scratch):
     path = f"{scratch}/token_files"
     docs = odd_docs.where("doc_id is not null").dropDuplicates(["doc_id"])

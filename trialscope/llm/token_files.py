@@ -3,7 +3,7 @@
 Documents are sorted by id over the whole corpus, and each block of them is
 compressed by a grammar (Re-Pair: Larsson and Moffat, "Off-line dictionary-based
 compression", DCC 1999): frequent pairs of neighbouring ids are replaced by new
-symbols again and again.  A block stores its rules and the length of each rule's
+symbols until none is left.  A block stores its rules and the length of each rule's
 expansion, so that any range of ids is decoded without expanding the rest.
 
 Blocks are rows of Parquet files, which Spark writes and commits task by task;
@@ -34,8 +34,6 @@ END_ID = 2
 BLOCK_IDS = 1 << 21
 #: A pair is replaced if it occurs this often in its block.
 FREQUENT = 16
-#: Rounds of replacement; a round replaces all frequent pairs that do not overlap.
-ROUNDS = 3
 _SLOTS = 20
 _UNUSED = np.int32(1 << 30)
 
@@ -51,12 +49,15 @@ class Grammar:
         self.symbols, self.first_rule, self.rounds, self.rules, self.lengths = symbols, first_rule, rounds, rules, lengths
 
     @classmethod
-    def of(cls, ids: np.ndarray, frequent: int = FREQUENT, rounds: int = ROUNDS) -> Grammar:
+    def of(cls, ids: np.ndarray, frequent: int = FREQUENT) -> Grammar:
+        """Replaces frequent pairs in rounds, each all that do not overlap, until no pair is frequent."""
         symbols = ids.astype(np.int32)
         first = free = int(symbols.max(initial=-1)) + 1
         starts, rules, lengths = [], [np.empty((0, 2), np.int32)], np.ones(free, np.int32)
-        for _ in range(rounds):
+        while True:
             at, rank = _replaceable(symbols, frequent)
+            if not len(at):
+                at, rank = _replaceable(symbols, frequent, exact=True)
             if not len(at):
                 break
             # Ranks that are left number the new rules of this round.
@@ -98,21 +99,29 @@ class Grammar:
         return self._expand(self.symbols[low:high])[start - skipped:stop - skipped]
 
 
-def _replaceable(symbols: np.ndarray, frequent: int) -> tuple[np.ndarray, np.ndarray]:
+def _replaceable(symbols: np.ndarray, frequent: int, exact: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Places of frequent pairs that do not overlap, and the frequency rank of the pair at each place.
 
     Pairs are counted in hashed slots; a slot counts one of its pairs exactly and
     leaves the others to a later round, when the slots are filled differently.
+    With ``exact``, every frequent pair has a slot of its own.
     """
     pair = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:].astype(np.uint64)
     slot = (pair * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _SLOTS)).astype(np.int32)
-    owner = np.zeros(1 << _SLOTS, np.uint64)
-    owner[slot] = pair
-    slot[owner[slot] != pair] = 0
+    if exact:
+        # Only pairs in slots with enough pairs can be frequent.
+        places = np.flatnonzero(np.bincount(slot, minlength=1 << _SLOTS)[slot] >= frequent)
+        _, own, sizes = np.unique(pair[places], return_inverse=True, return_counts=True)
+        slot = np.zeros(len(pair), np.int32)
+        slot[places] = np.where(sizes >= frequent, np.cumsum(sizes >= frequent), 0)[own]
+    else:
+        owner = np.zeros(1 << _SLOTS, np.uint64)
+        owner[slot] = pair
+        slot[owner[slot] != pair] = 0
     count = np.bincount(slot, minlength=1 << _SLOTS)
     count[0] = 0
     often = np.flatnonzero(count >= frequent)
-    ranks = np.full(1 << _SLOTS, _UNUSED, np.int32)
+    ranks = np.full(len(count), _UNUSED, np.int32)
     ranks[often[np.argsort(-count[often], kind="stable")]] = np.arange(len(often), dtype=np.int32)
     rank = ranks[slot]
     before, after = np.append(_UNUSED, rank[:-1]), np.append(rank[1:], _UNUSED)
