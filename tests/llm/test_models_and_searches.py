@@ -47,6 +47,14 @@ def test_toxicity(labelled, odd_docs, no_docs):
     assert all(r.score < 0.5 for r in toxicity.predict(odd_docs, empty).collect())
 
 
+def test_languages_of_many_copies_are_learned(spark):
+    # Made-up languages, each with a single text that comes 700 times.
+    names = [f"l{i:02}" for i in range(12)]
+    rows = spark.createDataFrame([(name, chr(97 + i) * 3 + " " + chr(98 + i) * 2) for i, name in enumerate(names)], "lang string, text string")
+    model = language.fit(rows.crossJoin(spark.range(700)))
+    assert model.languages == tuple(names)
+
+
 def test_language(labelled, odd_docs, no_docs):
     held_out = language.remainder(F.col("doc_id"), 3) == 1
     model = language.fit(labelled.where(~held_out))

@@ -106,15 +106,19 @@ def fit_model(languages: list[str], packed: np.ndarray, seed: int = 42) -> Model
 
 
 def fit(docs: DataFrame, text: str = "text", lang: str = "lang", seed: int = 42) -> Model:
-    """Fits a model to rows with a text and a language: all of a rare language, about ``FIT_TEXTS`` of others."""
+    """Fits a model to rows with a text and a language: all of a rare language, about ``FIT_TEXTS`` of others.
+
+    Copies of a text within a language count once.
+    """
     send_package(docs.sparkSession)
     rows = docs.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")).where(
         F.col("text").isNotNull() & F.col("lang").isNotNull())
-    counts = dict(map(tuple, rows.groupBy("lang").count().collect()))
+    hashed = F.xxhash64(F.lit(seed), "text")
+    counts = dict(map(tuple, rows.select("lang", hashed.alias("hash")).distinct().groupBy("lang").count().collect()))
     if not counts:
         return fit_model([], np.empty((0, SLOTS // 8), np.uint8))
     shares = F.create_map(*[F.lit(v) for name, n in counts.items() for v in (name, -(-n // FIT_TEXTS))])
-    some = rows.where(F.pmod(F.xxhash64(F.lit(seed), "text"), shares[F.col("lang")]) == 0)
+    some = rows.where(F.pmod(hashed, shares[F.col("lang")]) == 0).dropDuplicates(["lang", "text"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
