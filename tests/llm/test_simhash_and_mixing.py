@@ -48,6 +48,14 @@ def test_near_duplicates(spark):
     assert {r.doc_id for r in simhash.without_copies(docs).collect()} == set(expected.values())
 
 
+def test_one_document_per_group_whatever_its_id(spark):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(80)) for c in "xyz")
+    rows = [(1, one), (2, one), (2, two), (3, two), (5, three), (5, one), (None, three), (None, "no id"), (None, "no id"), (7, "p q"), (7, "r s t u")]
+    kept = simhash.without_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, [
+        (1, one), (2, two), (5, three), (None, "no id"), (7, "p q"), (7, "r s t u")]))
+
+
 def test_links_are_complete_for_any_partitioning(spark):
     chance = np.random.default_rng(3)
     values = [int(v) for v in chance.integers(-2**63, 2**63 - 1, 60)]

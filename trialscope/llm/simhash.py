@@ -210,32 +210,48 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distanc
     apart; a document without near copies is its own.  Null ids are never the
     smallest.  Texts without words all have the fingerprint 0 and are linked.
     """
+    prints, classes = _classes(docs, shingle_words, distance, doc_id, text)
+    return prints.join(classes, "fingerprint").select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _classes(docs: DataFrame, shingle_words: int, distance: int, doc_id: str, text: str) -> tuple[DataFrame, DataFrame]:
+    """``doc_id, fingerprint`` of every row, and ``fingerprint, component_id, kept`` of every fingerprint.
+
+    ``kept`` is the fingerprint of the document that has the component's smallest id.
+    """
     prints = cut_lineage(fingerprints(docs, shingle_words, doc_id, text))
     distinct = cut_lineage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     partitions = allocate(*bit_pairs(distinct), distance)
     edges = cut_lineage(links(distinct, partitions, distance).distinct())
     nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     linked = connected_components(nodes, edges).join(distinct, F.col("node") == F.col("fingerprint"))
-    smallest = linked.groupBy("component").agg(F.min("first_id").alias("smallest"))
+    first = F.struct(F.col("first_id").isNull().alias("no_id"), "first_id", "fingerprint")
+    smallest = linked.groupBy("component").agg(F.min(first).alias("smallest"))
     linked = linked.join(smallest, "component").select("node", "smallest")
-    classes = cut_lineage(distinct.join(linked, F.col("node") == F.col("fingerprint"), "left").select(
-        "fingerprint", F.coalesce("smallest", "first_id").alias("component_id")))
-    return prints.join(classes, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    return prints, cut_lineage(distinct.join(linked, F.col("node") == F.col("fingerprint"), "left").select(
+        "fingerprint", F.coalesce("smallest.first_id", "first_id").alias("component_id"),
+        F.coalesce("smallest.fingerprint", "fingerprint").alias("kept")))
 
 
-def without_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options: int) -> DataFrame:
-    """``docs`` with one document of each group of near copies: the one with the smallest id.
+def without_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS,
+                   distance: int = MAX_DISTANCE) -> DataFrame:
+    """``docs`` with one document of each group of near copies: the one with the smallest id, if any has an id.
 
-    Of rows that repeat an id, one stays.  Rows without an id all stay, since no
-    id tells them apart.  Only ids of removed and repeated documents are joined
-    to the texts.
+    Different texts that share an id, or have none, are told apart by their
+    fingerprints; only theirs are computed again.  Only ids of removed and
+    repeated documents are joined to the texts.
     """
-    groups = cut_lineage(near_duplicates(docs, doc_id=doc_id, text=text, **options).groupBy("doc_id").agg(
-        F.min("component_id").alias("component_id"), F.count("*").alias("rows")).where(F.col("doc_id").isNotNull()))
-    leaving = groups.where((F.col("component_id") != F.col("doc_id")) | (F.col("rows") > 1))
-    repeated = groups.where((F.col("component_id") == F.col("doc_id")) & (F.col("rows") > 1))
-    own, other = F.col(f"`{doc_id}`"), free_name(docs, "other_id")
-    single = docs.join(leaving.select(F.col("doc_id").alias(other)), own == F.col(other), "left_anti")
-    once = docs.join(repeated.select(F.col("doc_id").alias(other)), own == F.col(other), "left_semi")
-    return single.unionByName(once.dropDuplicates([doc_id]))
+    prints, classes = _classes(docs, shingle_words, distance, doc_id, text)
+    stays = (F.col("fingerprint") == F.col("kept")) & (F.col("doc_id") == F.col("component_id"))
+    groups = cut_lineage(prints.where(F.col("doc_id").isNotNull()).join(classes, "fingerprint").groupBy("doc_id").agg(
+        F.coalesce(F.bool_or(stays), F.lit(False)).alias("stays"), F.count("*").alias("rows")).where("rows > 1 or not stays"))
+    own, other, found = F.col(f"`{doc_id}`"), free_name(docs, "other_id"), free_name(docs, "found")
+    single = docs.where(own.isNotNull()).join(groups.select(F.col("doc_id").alias(other)), own == F.col(other), "left_anti")
+    unclear = docs.join(groups.where("stays and rows > 1").select(F.col("doc_id").alias(other)), own == F.col(other), "left_semi")
+    unclear = unclear.unionByName(docs.where(own.isNull())).withColumn(
+        found, F.udf(lambda value: fingerprint(value, shingle_words), "long")(F.col(f"`{text}`")))
+    kept = free_name(docs, "kept")
+    winners = classes.where("fingerprint = kept").select(F.col("component_id").alias(other), F.col("kept").alias(kept))
+    once = unclear.join(winners, (F.col(found) == F.col(kept)) & own.eqNullSafe(F.col(other)), "left_semi")
+    return single.unionByName(once.dropDuplicates([doc_id, found]).drop(found))
