@@ -11,7 +11,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialscope.llm import bpe, language, mixing, neighbours, pii, quality, simhash, token_files, toxicity, url_rules
+from trialscope.llm import (bpe, language, mixing, neighbours, pii, quality, sharding, simhash, token_files, toxicity, url_rules,
+                            whitening)
 from trialscope.sources.tables import read_table
 from trialscope.storage import table_path
 
@@ -87,3 +88,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, data_dir, "documents"), language.remainder(F.col("doc_id"), 3) == 1
     model = language.fit(docs.where(~held_out))
     return language.predict(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 16 whitened components of every vector."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return whitening.whiten(vectors, whitening.fit(vectors))
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in 16 shards of nearly equal size.  The sizes decide, so a further shard would move any document."""
+    found = sharding.shard(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
