@@ -16,6 +16,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -128,21 +130,22 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(np.float64)
 
 
-def _total(grids: DataFrame, cells: int, measure: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray:
-    """The sum of ``measure`` over all vectors: ``cells`` numbers, added up in each task first."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            if len(batch):
-                own = measure(_matrix(batch.column(0)))
-                total = own if total is None else total + own
-        if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(cells)), pa.array(total)], ["cell", "value"])
+def _total(grids: DataFrame, measure: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray:
+    """The sum of ``measure`` over all vectors: one row for each task, added up in groups before the driver gets them."""
+    def summed(part: Callable[[pa.Array], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = (part(batch.column(0)) for batch in batches if len(batch))
+            first = next(parts, None)
+            if first is not None:
+                yield pa.RecordBatch.from_pydict({"total": [reduce(np.add, parts, first)]})
+        return run
+
+    def added(column: pa.Array) -> np.ndarray:
+        return column.flatten().to_numpy().reshape(len(column), -1).sum(axis=0)
 
-    found = grids.mapInArrow(run, f"cell long, value {kind}").groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    total = np.zeros(cells, np.int64 if kind == "long" else np.float64)
-    total[found["cell"].to_numpy()] = found["value"].to_numpy()
-    return total
+    totals = grids.mapInArrow(summed(lambda column: measure(_matrix(column))), f"total array<{kind}>")
+    groups = totals.repartition(isqrt(grids.rdd.getNumPartitions()) + 1)
+    return added(groups.mapInArrow(summed(added), totals.schema).toArrow()["total"].combine_chunks())
 
 
 def fit(vectors: DataFrame, components: int = COMPONENTS, vec_id: str = "vec_id", embedding: str = "embedding") -> Whitening | None:
@@ -158,14 +161,14 @@ def fit(vectors: DataFrame, components: int = COMPONENTS, vec_id: str = "vec_id"
         return None
     size, n = lengths
     grids = grids.where(F.size("grid") == size)
-    sums = _total(grids, size, lambda grid: grid.astype(np.int64).sum(axis=0), "long")
+    sums = _total(grids, lambda grid: grid.astype(np.int64).sum(axis=0), "long")
     mean = sums / n
 
     def scatter(grid: np.ndarray) -> np.ndarray:
         centred = grid - mean
         return (centred.T @ centred).ravel()
 
-    covariance = _total(grids, size * size, scatter, "double").reshape(size, size) / n
+    covariance = _total(grids, scatter, "double").reshape(size, size) / n
     turned = orthogonal_columns(pivoted_cholesky(covariance))
     variances = (turned * turned).sum(axis=0)
     order = np.argsort(-variances, kind="stable")[:components]
@@ -181,7 +184,7 @@ def fit(vectors: DataFrame, components: int = COMPONENTS, vec_id: str = "vec_id"
         return np.append((white.T @ white).ravel(), white.sum(axis=0))
 
     k = len(order)
-    found = _total(grids, k * k + k, measured, "double") / n
+    found = _total(grids, measured, "double") / n
     error = np.abs(found[:k * k].reshape(k, k) - np.outer(found[k * k:], found[k * k:]) - np.eye(k)).max()
     return Whitening(n, sums, directions, model.variances, model.explained, float(error))
 
