@@ -10,16 +10,20 @@ stored table read back.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trialscope import storage
-from trialscope.plans import (approximate, compare, current, learning, legacy, lines, network, quality,
+from trialscope import catalog, storage
+from trialscope.plans import (approximate, compare, current, delivery, learning, legacy, lines, names, network, quality,
                               report, research, updates)
 from trialscope.sources import archives, tables
 from trialscope.sources.companies import load_companies, parent_names
 from trialscope.sources.legacy import load_legacy
 from trialscope.sources.registry import load_trials, trials_from_lines
-from trialscope.sources.text_files import read_lines
+from trialscope.sources.text_files import read_company_files, read_lines
 
 
 # ---------------------------------------------------------------- inputs
@@ -323,12 +327,78 @@ def company_trials_and_penalties(spark: SparkSession, data_dir: str) -> DataFram
     return research.company_trials_and_penalties(trials(spark, data_dir), companies(spark, data_dir))
 
 
-def sql_answers(spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = 2023,
-                k_conditions: int = 5, k_sponsors: int = 10) -> DataFrame:
-    """Store the cleaned trials and their conditions once, then answer the five questions from the stored tables."""
-    stored = storage.store(trials(spark, data_dir), storage.table_path(spark, "answered_trials", output_dir))
-    conditions = storage.store(current.study_conditions(stored), storage.table_path(spark, "study_conditions", output_dir))
-    return research.stored_answers(stored, conditions, parents(spark, data_dir), year, k_conditions, k_sponsors)
+def _named(spark: SparkSession, database: str, output_dir: str | None) -> Callable[..., DataFrame]:
+    """Stores a table under its name in ``database``, its files in a folder of that name."""
+    root = storage.table_path(spark, f"tables/{database}", output_dir)
+    return lambda name, df, bucket_by=None: catalog.save_table(df, f"{database}.{name}", f"{root}/{name}", bucket_by)
+
+
+def sql_answers(spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = 2023, k_conditions: int = 5,
+                k_sponsors: int = 10, exclude: tuple[str | None, ...] = (), database: str = catalog.DATABASE) -> DataFrame:
+    """Store trials, their conditions and companies as named tables once, then answer the five questions from them in SQL.
+
+    Sponsors in ``exclude`` are left out of the sponsors' answer.
+    """
+    publish = _named(spark, database, output_dir)
+    publish("study_conditions", current.study_conditions(publish("trials", trials(spark, data_dir), "study_id")))
+    publish("companies", companies(spark, data_dir))
+    stored = [f"{database}.{name}" for name in ("trials", "study_conditions", "companies")]
+    return catalog.stored_answers(spark, *stored, year, k_conditions, k_sponsors, exclude)
+
+
+PUBLISHED = ("trials", "study_conditions", "legacy_trials", "archived_trials", "companies", "non_company_trials")
+
+
+def publish_registry_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                            database: str = catalog.DATABASE) -> DataFrame:
+    """Publish all cleaned exports, the company list and the non-company trials as named tables, and list them.
+
+    Each raw line is read once; study conditions and non-company trials come from
+    the stored tables.  Trials are kept in buckets of their study id.
+    """
+    publish = _named(spark, database, output_dir)
+    stored = publish("trials", trials(spark, data_dir), "study_id")
+    publish("study_conditions", current.study_conditions(stored))
+    publish("legacy_trials", legacy_trials(spark, data_dir))
+    publish("archived_trials", archived_trials(spark, data_dir))
+    publish("companies", companies(spark, data_dir))
+    publish("non_company_trials", catalog.non_company_trials(spark, f"{database}.trials", f"{database}.companies"))
+    return catalog.stored_tables(spark, list(PUBLISHED), database)
+
+
+def load_company_csv_files(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load a folder of company CSV files, columns in any order, into the stored company table."""
+    return storage.store(read_company_files(spark, csv_dir), storage.table_path(spark, "companies_from_csv", output_dir))
+
+
+# ---------------------------------------------------------------- one name for many spellings
+
+def harmonize_conditions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Trials per condition, whatever the case, punctuation and word order; stores each spelling's condition."""
+    spellings = storage.cut_lineage(names.condition_spellings(trials(spark, data_dir)))
+    conditions = names.conditions_by_words(spellings)
+    storage.write_parquet(spellings.join(conditions.select("words", "condition"), "words").select("spelling", "condition"),
+                          storage.table_path(spark, "condition_names", output_dir))
+    return conditions.select("condition", "spellings", "n")
+
+
+def resolve_sponsors(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 10) -> DataFrame:
+    """The organization behind each sponsor spelling; stores them and the ``k`` busiest that are no companies."""
+    resolved = storage.store(names.resolve_sponsors(trials(spark, data_dir), companies(spark, data_dir)),
+                             storage.table_path(spark, "sponsor_names", output_dir))
+    storage.write_parquet(names.top_organizations(resolved, k), storage.table_path(spark, "top_organizations", output_dir))
+    return resolved
+
+
+def duplicate_registrations(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
+    """Groups of studies that one sponsor seems to have registered more than once, by the words of their titles."""
+    return names.duplicate_registrations(trials(spark, data_dir, dedupe=False), threshold)
+
+
+def compare_approaches(spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = 2023) -> DataFrame:
+    """Studies, types and completions, each counted in three ways, and how far these differ."""
+    stored = storage.store(trials(spark, data_dir), storage.table_path(spark, "compared_trials", output_dir))
+    return compare.compare_approaches(stored, year)
 
 
 def load_export_text_files(spark: SparkSession, text_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -405,6 +475,31 @@ def apply_record_updates(spark: SparkSession, data_dir: str, output_dir: str | N
     return storage.store(current_table, storage.table_path(spark, "current_registry", output_dir))
 
 
+def feed_delivery_report(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                         max_delay_seconds: int = 24 * 3600) -> DataFrame:
+    """How many updates arrived per day, month and year and source, how many of them again or late.
+
+    The daily figures are stored, and a later run only adds days that they lack.
+    Without ``output_dir`` each data folder has figures of its own.
+    """
+    feed = tables.record_updates(spark, data_dir)
+    own = f"delivered_days/{sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}_{max_delay_seconds}"
+    path = storage.table_path(spark, "delivered_days" if output_dir else own, output_dir)
+    stored = storage.read_stored(spark, path, delivery.DAILY_SCHEMA)
+    added = delivery.delivered_by_day(delivery.new_days(feed, stored), max_delay_seconds)
+    added.write.mode("append").parquet(path)
+    return delivery.delivery_report(storage.read_stored(spark, path, delivery.DAILY_SCHEMA))
+
+
+def quarantine_record_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Set faulty updates and those of unknown studies aside with their reasons, and store the others as the clean feed."""
+    known = merged_exports(spark, data_dir, ()).select("study_id")
+    checked = storage.cut_lineage(delivery.checked_updates(tables.record_updates(spark, data_dir), known))
+    storage.write_parquet(checked.where(F.size("reasons") == 0).drop("reasons"), storage.table_path(spark, "clean_updates", output_dir))
+    faulty = checked.select("update_id", F.explode("reasons").alias("reason"), "study_id", "op", "updated_at")
+    return storage.store(faulty, storage.table_path(spark, "quarantined_updates", output_dir))
+
+
 def study_status_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the periods during which each study had one status, so the registry can be read as of any moment."""
     history = updates.study_status_history(tables.record_updates(spark, data_dir))

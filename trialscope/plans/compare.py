@@ -7,12 +7,15 @@ upper-casing and replacing each space with '_'.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialscope.operators.latest import latest_per_key
 from trialscope.operators.lookup import exclude_exact
 from trialscope.operators.ranking import frequency, top_k
+from trialscope.plans import current
 from trialscope.plans.current import TRIALS_SQL
 from trialscope.plans.legacy import LEGACY_SQL
 
@@ -211,3 +214,53 @@ def merge_exports(archived: DataFrame, trials: DataFrame, legacy: DataFrame,
              .unionByName(ranked(legacy, "legacy", 1, never, "file_name", F.lit(""))))
     keyed = union.where(F.col("study_id").isNotNull() & (F.col("study_id") != ""))
     return latest_per_key(keyed, ["study_id"], ["rank"], ["source", *fields])
+
+
+def compare_approaches(trials: DataFrame, year: int = 2023) -> DataFrame:
+    """Three questions, each measured in three ways: ``question, key, rdd_n, dataframe_n, sql_n, spread``.
+
+    Studies are counted as distinct pairs of id and title, as rows, and as distinct
+    ids.  Types are counted per trial, and per trial and condition.  Completions are
+    counted by the first seven characters of the date as written, and by valid dates.
+    ``spread`` is the largest difference between the ways.
+    """
+    def measured(question: str, way: str, counts: DataFrame, key: Column) -> DataFrame:
+        return counts.select(F.lit(question).alias("question"), key.cast("string").alias("key"), F.lit(way).alias("way"), "n")
+
+    no_key, of_type = F.lit(None), F.col("study_type")
+    types = frequency(trials, "study_type")
+    month = F.concat(F.lit(f"{year:04}-"), F.lpad(F.col("month").cast("string"), 2, "0"))
+    dated = current.monthly_completions(trials, year)
+    found = [
+        measured("distinct_studies", "rdd_n", current.distinct_id_title_pairs(trials), no_key),
+        measured("distinct_studies", "dataframe_n", current.registry_row_count(trials), no_key),
+        measured("distinct_studies", "sql_n", current.distinct_studies(trials), no_key),
+        measured("type_frequencies", "rdd_n", types, of_type),
+        measured("type_frequencies", "dataframe_n", types, of_type),
+        measured("type_frequencies", "sql_n", current.type_frequencies_by_condition(current.study_conditions(trials)), of_type),
+        measured("monthly_completions", "rdd_n", current.monthly_completions_ranked(trials, year), F.col("year_month")),
+        measured("monthly_completions", "dataframe_n", dated, month),
+        measured("monthly_completions", "sql_n", dated, month),
+    ]
+    ways = ("rdd_n", "dataframe_n", "sql_n")
+    side_by_side = reduce(DataFrame.unionByName, found).groupBy("question", "key").agg(
+        *[F.coalesce(F.sum(F.when(F.col("way") == way, F.col("n"))), F.lit(0)).alias(way) for way in ways])
+    return side_by_side.withColumn("spread", F.greatest(*ways) - F.least(*ways))
+
+
+COMPARE_APPROACHES_SQL = TRIALS_SQL + """,
+conds AS (SELECT study_type, unnest(coalesce(string_split(conditions, '|'), [NULL])) AS c FROM trials),
+counts AS (
+  SELECT 'distinct_studies' AS question, NULL AS key, 1 AS way, COUNT(*) AS n FROM (SELECT DISTINCT study_id, title FROM trials)
+  UNION ALL SELECT 'distinct_studies', NULL, 2, COUNT(*) FROM trials
+  UNION ALL SELECT 'distinct_studies', NULL, 3, COUNT(DISTINCT study_id) FROM trials
+  UNION ALL SELECT 'type_frequencies', study_type, unnest([1, 2]), COUNT(*) FROM trials GROUP BY 2
+  UNION ALL SELECT 'type_frequencies', study_type, 3, COUNT(*) FROM conds GROUP BY 2
+  UNION ALL SELECT 'monthly_completions', left(completion_raw, 7), 1, COUNT(*) FROM trials WHERE starts_with(completion_raw, '2023') GROUP BY 2
+  UNION ALL SELECT 'monthly_completions', strftime(completion_date, '%Y-%m'), unnest([2, 3]), COUNT(*) FROM trials
+            WHERE year(completion_date) = 2023 GROUP BY 2
+),
+side AS (SELECT question, key, CAST(coalesce(SUM(n) FILTER (way = 1), 0) AS BIGINT) AS a, CAST(coalesce(SUM(n) FILTER (way = 2), 0) AS BIGINT) AS b,
+                CAST(coalesce(SUM(n) FILTER (way = 3), 0) AS BIGINT) AS c FROM counts GROUP BY 1, 2)
+SELECT question, key, a AS rdd_n, b AS dataframe_n, c AS sql_n, greatest(a, b, c) - least(a, b, c) AS spread FROM side
+"""

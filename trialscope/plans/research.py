@@ -13,7 +13,6 @@ from trialscope.functions.dates import parse_partial_date
 from trialscope.functions.text import split_conditions, split_exact
 from trialscope.operators.latest import latest_per_key
 from trialscope.operators.ranking import frequency
-from trialscope.plans import current
 
 
 def _start_year() -> Column:
@@ -114,31 +113,3 @@ def company_trials_and_penalties(trials: DataFrame, companies: DataFrame) -> Dat
         F.sum(F.when(own, F.col("n"))).alias("own_trials"), F.sum(F.when(~own, F.col("n"))).alias("subsidiary_trials"))
     return penalties.join(sponsored, "parent_company", "left").na.fill(0, ["own_trials", "subsidiary_trials"]).select(
         "parent_company", "penalties", "penalty_total", "last_penalty_year", "own_trials", "subsidiary_trials")
-
-
-def stored_answers(trials: DataFrame, conditions: DataFrame, parents: DataFrame, year: int = 2023,
-                   k_conditions: int = 5, k_sponsors: int = 10) -> DataFrame:
-    """The five questions answered from stored tables: ``question, rank, key, n``.
-
-    Types and conditions count the rows of the study-condition table, sponsors
-    and completions the trials.
-    """
-    def answer(question: str, rows: DataFrame, key: str | None, *order: Column) -> DataFrame:
-        rank = F.row_number().over(Window.orderBy(*order)) if order else F.lit(1)
-        name = F.col(key) if key else F.lit(None)
-        return rows.select(F.lit(question).alias("question"), rank.cast("int").alias("rank"),
-                           name.cast("string").alias("key"), F.col("n").cast("bigint").alias("n"))
-
-    def busiest(key: str) -> tuple[Column, Column]:
-        return F.desc("n"), F.asc_nulls_last(key)
-
-    known = conditions.where(F.col("condition").isNotNull())
-    top = frequency(known, "condition").orderBy(*busiest("condition")).limit(k_conditions)
-    return (answer("distinct_studies", current.distinct_studies(trials), None)
-            .unionByName(answer("type_frequencies_by_condition", current.type_frequencies_by_condition(conditions),
-                                "study_type", *busiest("study_type")))
-            .unionByName(answer("top_conditions", top, "condition", *busiest("condition")))
-            .unionByName(answer("top_non_pharma_sponsors", current.top_non_pharma_sponsors(trials, parents, k_sponsors),
-                                "sponsor", *busiest("sponsor")))
-            .unionByName(answer("monthly_completions_labelled", current.monthly_completions_labelled(trials, year),
-                                "label", F.asc("n"), F.asc("label"))))
