@@ -34,9 +34,12 @@ END_ID = 2
 BLOCK_IDS = 1 << 21
 #: A pair is replaced if it occurs this often in its block.
 FREQUENT = 16
+#: Rounds over a whole block; they do most of the replacing.
+WHOLE_ROUNDS = 2
 _SLOTS = 20
 _UNUSED = np.int32(1 << 30)
 
+
 class Grammar:
     """A sequence of ids as ``symbols`` and ``rules``.
 
@@ -53,25 +56,23 @@ class Grammar:
         """Replaces frequent pairs in rounds, each all that do not overlap, until no pair is frequent."""
         symbols = ids.astype(np.int32)
         first = free = int(symbols.max(initial=-1)) + 1
-        starts, rules, lengths = [], [np.empty((0, 2), np.int32)], np.ones(free, np.int32)
-        while True:
+        rounds = []
+        for _ in range(WHOLE_ROUNDS):
             at, rank = _replaceable(symbols, frequent)
-            if not len(at):
-                at, rank = _replaceable(symbols, frequent, exact=True)
             if not len(at):
                 break
-            # Ranks that are left number the new rules of this round.
-            used, new = np.unique(rank, return_inverse=True)
-            where = np.empty(len(used), np.int64)
-            where[new] = at
-            pairs = np.stack([symbols[where], symbols[where + 1]], axis=1)
+            new, pairs = _numbered(rank, symbols[at], symbols[at + 1])
             symbols[at] = free + new
             symbols = np.delete(symbols, at + 1)
-            starts.append(free)
-            rules.append(pairs)
+            rounds.append(pairs)
+            free += len(pairs)
+        symbols, later = _later_rounds(symbols, free, frequent)
+        rounds += later
+        lengths = np.ones(first, np.int32)
+        for pairs in rounds:
             lengths = np.append(lengths, lengths[pairs].sum(axis=1, dtype=np.int32))
-            free += len(used)
-        return cls(symbols, first, np.array(starts, np.int32), np.concatenate(rules), lengths[first:])
+        starts = first + np.cumsum([0, *map(len, rounds)])[:-1]
+        return cls(symbols, first, starts.astype(np.int32), np.concatenate([np.empty((0, 2), np.int32), *rounds]), lengths[first:])
 
     def _expand(self, symbols: np.ndarray) -> np.ndarray:
         for start in self.rounds[::-1]:
@@ -99,41 +100,90 @@ class Grammar:
         return self._expand(self.symbols[low:high])[start - skipped:stop - skipped]
 
 
-def _replaceable(symbols: np.ndarray, frequent: int, exact: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def _numbered(rank: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers the ranks that occur from 0, and gives the pair of each number."""
+    used, new = np.unique(rank, return_inverse=True)
+    where = np.empty(len(used), np.int64)
+    where[new] = np.arange(len(rank))
+    return new, np.stack([left[where], right[where]], axis=1)
+
+
+def _chosen(rank: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Which of some places, in order, are replaced; given the ranks of their pairs and of the pairs before and after.
+
+    Of overlapping pairs the more frequent one is taken; in a run of one pair, every other.
+    """
+    again, place = rank == before, np.arange(len(rank), dtype=np.int32)
+    odd = (place - np.maximum.accumulate(np.where(again, 0, place))) & 1
+    chosen = (rank != _UNUSED) & (odd == 0) & (again | (rank < before)) & (rank <= after)
+    pays = np.bincount(rank[chosen]) >= 4  # others do not pay for their rule
+    chosen[chosen] = pays[rank[chosen]]
+    return chosen
+
+
+def _by_frequency(counts: np.ndarray, frequent: int) -> np.ndarray:
+    """Ranks from 0 for the highest count; ``_UNUSED`` for counts that are not frequent."""
+    often = np.flatnonzero(counts >= frequent)
+    ranks = np.full(len(counts), _UNUSED, np.int32)
+    ranks[often[np.argsort(-counts[often], kind="stable")]] = np.arange(len(often), dtype=np.int32)
+    return ranks
+
+
+def _replaceable(symbols: np.ndarray, frequent: int) -> tuple[np.ndarray, np.ndarray]:
     """Places of frequent pairs that do not overlap, and the frequency rank of the pair at each place.
 
     Pairs are counted in hashed slots; a slot counts one of its pairs exactly and
-    leaves the others to a later round, when the slots are filled differently.
-    With ``exact``, every frequent pair has a slot of its own.
+    leaves the others to a later round.
     """
     pair = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:].astype(np.uint64)
     slot = (pair * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _SLOTS)).astype(np.int32)
-    if exact:
-        # Only pairs in slots with enough pairs can be frequent.
-        places = np.flatnonzero(np.bincount(slot, minlength=1 << _SLOTS)[slot] >= frequent)
-        _, own, sizes = np.unique(pair[places], return_inverse=True, return_counts=True)
-        slot = np.zeros(len(pair), np.int32)
-        slot[places] = np.where(sizes >= frequent, np.cumsum(sizes >= frequent), 0)[own]
-    else:
-        owner = np.zeros(1 << _SLOTS, np.uint64)
-        owner[slot] = pair
-        slot[owner[slot] != pair] = 0
+    owner = np.zeros(1 << _SLOTS, np.uint64)
+    owner[slot] = pair
+    slot[owner[slot] != pair] = 0
     count = np.bincount(slot, minlength=1 << _SLOTS)
     count[0] = 0
-    often = np.flatnonzero(count >= frequent)
-    ranks = np.full(len(count), _UNUSED, np.int32)
-    ranks[often[np.argsort(-count[often], kind="stable")]] = np.arange(len(often), dtype=np.int32)
-    rank = ranks[slot]
-    before, after = np.append(_UNUSED, rank[:-1]), np.append(rank[1:], _UNUSED)
-    # Of overlapping pairs the more frequent one is taken; in a run of one pair, every other.
-    again, place = rank == before, np.arange(len(rank), dtype=np.int32)
-    odd = (place - np.maximum.accumulate(np.where(again, 0, place))) & 1
-    at = np.flatnonzero((rank != _UNUSED) & (odd == 0) & (again | (rank < before)) & (rank <= after))
-    kept = np.bincount(rank[at], minlength=len(often)) >= 4  # others do not pay for their rule
-    at = at[kept[rank[at]]]
+    rank = _by_frequency(count, frequent)[slot]
+    at = np.flatnonzero(_chosen(rank, np.append(_UNUSED, rank[:-1]), np.append(rank[1:], _UNUSED)))
     return at, rank[at]
 
 
+def _later_rounds(symbols: np.ndarray, free: int, frequent: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Further rounds over only those places whose pair may be frequent; gives the symbols and each round's rules.
+
+    A replacement never makes a pair of older symbols more frequent.  So after one
+    look at all pairs, the next round can only find frequent pairs beside the new
+    symbols and among those that this round found but left.
+    """
+    size, rounds = len(symbols), []
+    # Symbols stay where they are, linked to their neighbours; the one behind the last belongs to no pair.
+    after, before = np.arange(1, size + 2, dtype=np.int32), np.arange(-1, size, dtype=np.int32)
+    symbols = np.append(symbols, np.int32(-1))
+    ranks = np.full(size + 2, _UNUSED, np.int32)
+    pair = symbols[:-2].astype(np.uint64) << np.uint64(32) | symbols[1:-1].astype(np.uint64)
+    slot = (pair * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _SLOTS)).astype(np.int32)
+    places = np.flatnonzero(np.bincount(slot, minlength=1 << _SLOTS)[slot] >= frequent)
+    while len(places):
+        _, own, counts = np.unique(symbols[places].astype(np.int64) << 32 | symbols[after[places]], return_inverse=True, return_counts=True)
+        rank = _by_frequency(counts, frequent)[own]
+        places, rank = places[rank != _UNUSED], rank[rank != _UNUSED]
+        ranks[places] = rank
+        chosen = _chosen(rank, ranks[before[places]], ranks[after[places]])
+        ranks[places] = _UNUSED
+        at, gone = places[chosen], after[places[chosen]]
+        if not len(at):
+            break
+        new, pairs = _numbered(rank[chosen], symbols[at], symbols[gone])
+        symbols[at], symbols[gone] = free + new, -1
+        after[at] = after[gone]
+        before[after[at]] = at
+        rounds.append(pairs)
+        free += len(pairs)
+        near = np.unique(np.concatenate([at, before[at], places[~chosen]]))
+        near = near[near >= 0]
+        places = near[(symbols[near] >= 0) & (after[near] < size)]
+    return symbols[symbols >= 0], rounds
+
+
 @lru_cache(maxsize=2)
 def encoder(definition: str) -> WordMemory:
     """The worker's encoder for a file of the ``tokenizers`` library; its memory lasts from task to task.
