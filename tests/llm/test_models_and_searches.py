@@ -47,6 +47,20 @@ def test_toxicity(labelled, odd_docs, no_docs):
     assert all(r.score < 0.5 for r in toxicity.predict(odd_docs, empty).collect())
 
 
+def test_long_clean_texts_are_not_toxic(labelled):
+    model = toxicity.fit(labelled.drop("toxic"), labelled.select("doc_id", "toxic"))
+    clean = "Balo mi ra. " * 20_000
+    assert model.score(clean)[0] < 0.5 < model.score(clean + "Vilefoo lo.")[0]
+    # The score is one minus the chance that no sentence is toxic, nor the document for another reason.
+    for row in labelled.limit(50).collect():
+        harmless = 1 - 1 / (1 + np.exp(-model.base))
+        for part in toxicity.sentences(row.text.lower()):
+            slots = {s for word in toxicity.WORDS.findall(part) for s in toxicity.features(word) if s in model.weights}
+            if slots:
+                harmless *= 1 - 1 / (1 + np.exp(-model.bias - sum(model.weights[s] for s in slots)))
+        assert model.score(row.text)[0] == pytest.approx(1 - harmless, abs=1e-9)
+
+
 def test_languages_of_many_copies_are_learned(spark):
     # Made-up languages, each with a single text that comes 700 times.
     names = [f"l{i:02}" for i in range(12)]

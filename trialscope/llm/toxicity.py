@@ -4,7 +4,9 @@ A document is toxic if at least one of its sentences is, but only documents are
 labelled.  So each sentence gets a probability, the document's is their noisy-or
 (one minus the product of the complements), and the weights are fitted to the
 document labels through it (multiple-instance learning).  What the model learns
-thus also points out the offending sentences.
+thus also points out the offending sentences.  Sentences without any telling word
+take no part, and one base rate per document stands for all that the words don't
+explain: a harmless text stays harmless however long it is.
 
 Words are known by themselves and by their beginning with their length, which
 carries over to inflected forms.  Only features that toxic documents have clearly
@@ -36,7 +38,9 @@ MAX_FEATURES = 20_000
 MIN_SURPLUS = 4.0
 #: A sentence is reported as offending from this probability on.  It is low because one offending sentence is enough
 #: to explain a document's label: insults that seldom stand alone get little of the credit, harmless words still less.
-SENTENCE_PROBABILITY = 0.01
+SENTENCE_PROBABILITY = 0.02
+#: Features of lower weight tell nothing about a sentence.
+LEAST_WEIGHT = 0.5
 PREFIX = 5
 WORDS = re.compile(r"[^\W\d_]+")
 SENTENCE_END = re.compile(r"[.!?\n]+")
@@ -57,17 +61,18 @@ def sentences(text: str) -> list[str]:
 
 @dataclass
 class Model:
-    """``weights`` by slot, and the ``bias`` of every sentence."""
+    """``weights`` by slot, the ``bias`` of every sentence that has any, and the ``base`` of every document."""
 
     weights: dict[int, float]
     bias: float
+    base: float
     _known: Recent | None = field(default=None, repr=False)
 
     def __getstate__(self) -> tuple:
-        return self.weights, self.bias
+        return self.weights, self.bias, self.base
 
     def __setstate__(self, state: tuple) -> None:
-        self.weights, self.bias = state
+        self.weights, self.bias, self.base = state
         self._known = None
 
     def _weighted(self, word: str) -> tuple[int, ...]:
@@ -89,39 +94,39 @@ class Model:
 
         The worst sentence is a place, or None if no sentence has a weighted word;
         the others are places with their probabilities, in the order of the text.
+        Sentences without a weighted word have the probability 0.
         """
         n, found = self.hits(text)
-        values = np.full(n, self.bias)
+        values = np.full(n, -np.inf)
         for place, slots in found:
-            values[place] += sum(self.weights[s] for s in slots)
+            values[place] = self.bias + sum(self.weights[s] for s in slots)
         chances = np.exp(-np.logaddexp(0, -values))
         offending = [(int(place), float(chances[place])) for place in np.flatnonzero(chances >= least)]
         worst = max((place for place, _ in found), key=values.__getitem__, default=None)
-        return float(-np.expm1(-np.logaddexp(0, values).sum())), worst, offending
+        return float(-np.expm1(-np.logaddexp(0, np.append(values, self.base)).sum())), worst, offending
 
 
-def fit_weights(toxic: np.ndarray, counts: np.ndarray, documents: np.ndarray, sentence: np.ndarray, slot: np.ndarray,
-                slots: int, rounds: int = 400, rate: float = 0.1, penalty: float = 2e-4) -> tuple[np.ndarray, float]:
-    """Fits slot weights and bias to document labels through the noisy-or of their sentences, by Adam.
+def fit_weights(toxic: np.ndarray, documents: np.ndarray, sentence: np.ndarray, slot: np.ndarray, slots: int,
+                rounds: int = 400, rate: float = 0.1, penalty: float = 2e-4) -> tuple[np.ndarray, float, float]:
+    """Fits slot weights, bias and base to document labels through the noisy-or of their sentences, by Adam.
 
-    ``counts`` holds each document's number of sentences; sentence ``i`` with
-    weighted slots belongs to ``documents[i]``; the pairs (``sentence``, ``slot``)
-    say which slots it has.
+    Sentence ``i`` with weighted slots belongs to ``documents[i]``; the pairs
+    (``sentence``, ``slot``) say which slots it has.
     """
-    values = np.append(np.full(slots, 1.0), -7.0)
-    plain = counts - np.bincount(documents, minlength=len(toxic))
+    values = np.concatenate([np.full(slots, 1.0), [-7.0, -7.0]])
     first, second = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, rounds + 1):
-        z = np.bincount(sentence, values[slot], minlength=len(documents)) + values[-1]
-        hazard = np.bincount(documents, np.logaddexp(0, z), minlength=len(toxic)) + plain * np.logaddexp(0, values[-1])
+        *_, bias, base = values
+        z = np.bincount(sentence, values[slot], minlength=len(documents)) + bias
+        hazard = np.bincount(documents, np.logaddexp(0, z), minlength=len(toxic)) + np.logaddexp(0, base)
         # Loss: hazard for a clean document, -log(1 - exp(-hazard)) for a toxic one.
         slope = np.where(toxic, -1 / np.expm1(np.clip(hazard, 1e-9, 50)), 1.0) / len(toxic)
         by_sentence = slope[documents] / (1 + np.exp(-z))
-        gradient = np.append(np.bincount(slot, by_sentence[sentence], minlength=slots) + penalty * values[:-1] / 10,
-                             by_sentence.sum() + (slope * plain).sum() / (1 + np.exp(-values[-1])))
+        gradient = np.concatenate([np.bincount(slot, by_sentence[sentence], minlength=slots) + penalty * values[:-2] / 10,
+                                   [by_sentence.sum(), slope.sum() / (1 + np.exp(-base))]])
         first, second = 0.9 * first + 0.1 * gradient, 0.99 * second + 0.01 * gradient ** 2
         values -= rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-9)
-    return values[:-1], float(values[-1])
+    return values[:-2], float(values[-2]), float(values[-1])
 
 
 def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic",
@@ -151,32 +156,32 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     total = seen.where("slot = -1").first()
     if total is None or not total["toxic"] or not total["clean"]:
-        return Model({}, -20.0)
+        return Model({}, -20.0, -20.0)
     in_toxic, in_clean = F.col("toxic") / total["toxic"], F.col("clean") / total["clean"]
     share = (F.col("toxic") + F.col("clean")) / (total["toxic"] + total["clean"])
     surplus = (in_toxic - in_clean) / F.sqrt(share * (1 - share) * (1 / total["toxic"] + 1 / total["clean"]) + 1e-12)
     chosen = (seen.where("slot >= 0 and toxic >= 3").select("slot", surplus.alias("surplus"))
               .where(F.col("surplus") > MIN_SURPLUS).orderBy(F.desc("surplus"), "slot").limit(MAX_FEATURES).collect())
     slots = sorted(row["slot"] for row in chosen)
-    finder = Model(dict.fromkeys(slots, 1.0), 0.0)
+    finder = Model(dict.fromkeys(slots, 1.0), 0.0, 0.0)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [finder.hits(value.as_py()) for value in batch.column(1)]
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array([n for n, _ in found], pa.int64()),
+                batch.column(0),
                 pa.array([[i for i, own in hits for _ in own] for _, hits in found], pa.list_(pa.int32())),
                 pa.array([[s for _, own in hits for s in own] for _, hits in found], pa.list_(pa.int32()))],
-                ["toxic", "sentences", "places", "slots"])
+                ["toxic", "places", "slots"])
 
-    table = rows.mapInArrow(find, "toxic boolean, sentences long, places array<int>, slots array<int>").toArrow()
+    table = rows.mapInArrow(find, "toxic boolean, places array<int>, slots array<int>").toArrow()
     places, found = table["places"].combine_chunks(), table["slots"].combine_chunks()
     owner = places.value_parent_indices().to_numpy().astype(np.int64)
     # Each sentence with weighted slots gets a number.
     keys, number = np.unique(owner << 32 | places.flatten().to_numpy(), return_inverse=True)
-    weights, bias = fit_weights(table["toxic"].to_numpy(), table["sentences"].to_numpy(), keys >> 32, number,
-                                np.searchsorted(slots, found.flatten().to_numpy()), len(slots))
-    return Model({slot: float(w) for slot, w in zip(slots, weights)}, bias)
+    weights, bias, base = fit_weights(table["toxic"].to_numpy(), keys >> 32, number,
+                                      np.searchsorted(slots, found.flatten().to_numpy()), len(slots))
+    return Model({slot: float(w) for slot, w in zip(slots, weights) if w >= LEAST_WEIGHT}, bias, base)
 
 
 def predict(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "text",
