@@ -105,3 +105,24 @@ def test_odd_documents(odd_docs, no_docs):
     assert df.columns == [*odd_docs.columns, count]
     assert sorted(repr(r.text) for r in df.collect()) == sorted(repr(r.text) for r in odd_docs.collect())
     assert pii.pseudonymise(no_docs, "k")[0].count() == 0
+
+
+def test_pseudonyms_of_social_security_numbers_are_assigned_numbers(spark):
+    # Made-up numbers from all over the range, its ends included.
+    ends = ["001-01-0001", "899-99-9999", "665-99-9999", "667-01-0001"]
+    numbers = ends + [f"{a:03}-{g:02}-{s:04}" for a, g, s in zip([*range(1, 666), *range(667, 900)] * 3, [*range(1, 100)] * 28, range(1, 9999, 4))]
+    docs = spark.createDataFrame([(n,) for n in dict.fromkeys(numbers)], "text string")
+    found = [r.text for r in pii.pseudonymise(docs, "k")[0].collect()]
+    assert all(re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}", n) for n in found)
+    assert len(set(found)) == len(found) > 2000 and sum(a == b for a, b in zip(found, dict.fromkeys(numbers))) < 5
+    # Pseudonyms are personal values themselves, so they get pseudonyms again.
+    assert {r.n_replaced for r in pii.pseudonymise(pii.pseudonymise(docs, "k")[0].select("text"), "k")[0].collect()} == {1}
+
+
+def test_the_key_is_in_no_plan(spark):
+    docs = spark.createDataFrame([("mail a@b.org",)], "text string")
+    hidden = pii.pseudonymise(docs, "a-made-up-secret")[0]
+    assert "a@b.org" not in hidden.first().text
+    shown = hidden._jdf.queryExecution().toString() + hidden._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    assert "a-made-up-secret" not in shown

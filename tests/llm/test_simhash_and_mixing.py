@@ -56,6 +56,22 @@ def test_one_document_per_group_whatever_its_id(spark):
         (1, one), (2, two), (5, three), (None, "no id"), (7, "p q"), (7, "r s t u")]))
 
 
+def test_texts_are_moved_once_and_most_read_without_python(spark, scratch):
+    rows = [(i, " ".join(f"w{i * j % 97}" for j in range(60)), i) for i in range(200)] + [(3, "another text", 0), (None, "no id", 0)]
+    spark.createDataFrame(rows, "doc_id long, text string, extra int").write.mode("overwrite").parquet(f"{scratch}/plain_docs")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = simhash.without_copies(spark.read.parquet(f"{scratch}/plain_docs"))
+        kept.collect()
+        plan = kept._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    moved = [line for line in plan.splitlines() if " Exchange hashpartitioning(doc_id" in line]
+    assert plan.count("ReusedExchange") >= 1 and plan.count("FileScan parquet") == 1, plan
+    assert len(moved) <= 3 and "BatchEvalPython" not in plan
+
+
 def test_links_are_complete_for_any_partitioning(spark):
     chance = np.random.default_rng(3)
     values = [int(v) for v in chance.integers(-2**63, 2**63 - 1, 60)]

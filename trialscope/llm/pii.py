@@ -55,13 +55,17 @@ def _luhn(digits: Column) -> Column:
     return F.call_function("luhn_check", digits)
 
 
-def _draw(key: str, kind: str, step: Column, value: Column, below: Column) -> Column:
+def _column(key: Column | str) -> Column:
+    return key if isinstance(key, Column) else F.lit(key)
+
+
+def _draw(key: Column | str, kind: str, step: Column, value: Column, below: Column) -> Column:
     """A keyed pseudo-random number in ``[0, below)`` from 52 bits of SHA-256."""
-    digest = F.sha2(F.concat_ws("|", F.lit(key), F.lit(kind), step.cast("string"), value.cast("string")), 256)
+    digest = F.sha2(F.concat_ws("|", _column(key), F.lit(kind), step.cast("string"), value.cast("string")), 256)
     return F.pmod(F.conv(F.substring(digest, 1, 13), 16, 10).cast("long"), below)
 
 
-def permute(value: Column, high: Column | int, low: Column | int, key: str, kind: str) -> Column:
+def permute(value: Column, high: Column | int, low: Column | int, key: Column | str, kind: str) -> Column:
     """Keyed permutation of the whole numbers below ``high * low`` (below 2^63).
 
     The value is written as two digits of these radices; each step adds to one
@@ -80,7 +84,7 @@ def permute(value: Column, high: Column | int, low: Column | int, key: str, kind
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step, lambda a: a["h"] * low + a["l"])
 
 
-def _late_date(day: Column, key: str) -> Column:
+def _late_date(day: Column, key: Column | str) -> Column:
     """Permutes the dates whose day is above 12 among themselves, by their rank."""
     first = F.lit(FIRST_DATE).cast("date")
 
@@ -96,7 +100,7 @@ def _late_date(day: Column, key: str) -> Column:
     return F.get(F.transform(F.array(permute(rank.cast("long"), *LATE_RADIX, key, "late date").cast("int")), date), F.lit(0))
 
 
-def _date(found: Column, key: str) -> Column:
+def _date(found: Column, key: Column | str) -> Column:
     """The order of the fields and the punctuation stay, and equal dates stay equal however they are written.
 
     The first of two short fields is the day.  If only the month can come first,
@@ -119,14 +123,21 @@ def _date(found: Column, key: str) -> Column:
                   written(_late_date(late, key), F.when(short, "M-d-yyyy").otherwise("MM-dd-yyyy"))))
 
 
-def _ssn(found: Column, key: str) -> Column:
-    digits = F.translate(found, "-", "")
-    new = _padded(permute(_number(digits), 10**4, 10**5, key, "ssn"), 9)
+def _ssn(found: Column, key: Column | str) -> Column:
+    """Only assigned numbers are counted: areas 001 to 899 but 666, groups from 01 and serials from 0001."""
+    area, group, serial = (F.substring(found, *place).cast("long") for place in ((1, 3), (5, 2), (8, 4)))
+    number = ((area - F.when(area > 666, 2).otherwise(1)) * 99 + group - 1) * 9999 + serial - 1
+
+    def written(new: Column) -> Column:
+        place = F.call_function("div", new, F.lit(99 * 9999))
+        return F.concat_ws("-", _padded(place + F.when(place >= 665, 2).otherwise(1), 3),
+                           _padded(F.pmod(F.call_function("div", new, F.lit(9999)), F.lit(99)) + 1, 2), _padded(F.pmod(new, F.lit(9999)) + 1, 4))
+
     assigned = found.rlike(r"^(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}$")
-    return F.when(assigned, F.regexp_replace(new, r"^(\d{3})(\d{2})(\d{4})$", "$1-$2-$3"))
+    return F.when(assigned, F.get(F.transform(F.array(permute(number, 898 * 99, 9999, key, "ssn")), written), F.lit(0)))
 
 
-def _phone(found: Column, key: str) -> Column:
+def _phone(found: Column, key: Column | str) -> Column:
     """The country code, a trunk prefix ``(0)`` after it and the punctuation stay; the other digits are permuted."""
     code = F.regexp_extract(found, rf"^(?:\+{COUNTRY}(?:[ .-]?\(0\))?)?", 0)
     pieces = F.regexp_extract_all(F.substring(found, F.length(code) + 1, F.length(found)), F.lit(r"\D*\d"), F.lit(0))
@@ -139,7 +150,7 @@ def _phone(found: Column, key: str) -> Column:
         pieces, new, lambda old, digit: F.concat(F.regexp_replace(old, r"\d", ""), digit)), ""))
 
 
-def _ipv4(found: Column, key: str) -> Column:
+def _ipv4(found: Column, key: Column | str) -> Column:
     parts = F.transform(F.split(found, r"\."), lambda p: p.cast("long"))
     value = F.aggregate(parts, F.lit(0).cast("long"), lambda total, p: total * 256 + p)
     new = F.array(permute(value, 65536, 65536, key, "ipv4"))
@@ -148,7 +159,7 @@ def _ipv4(found: Column, key: str) -> Column:
     return F.when(F.array_max(parts) < 256, F.get(dotted, F.lit(0)))
 
 
-def _card(found: Column, key: str) -> Column:
+def _card(found: Column, key: Column | str) -> Column:
     """All digits but the last are permuted; the last one again makes the Luhn sum right."""
     digits = F.regexp_replace(found, r"\D", "")
     width = F.length(digits) - 1
@@ -163,15 +174,15 @@ def _card(found: Column, key: str) -> Column:
         F.when(gap == "", F.lit("$1")).otherwise(F.concat(F.lit("$1"), gap))))
 
 
-def _email(found: Column, key: str) -> Column:
+def _email(found: Column, key: Column | str) -> Column:
     def digest(kind: str, value: Column, width: int) -> Column:
-        return F.substring(F.sha2(F.concat_ws("|", F.lit(key), F.lit(kind), F.lower(value)), 256), 1, width)
+        return F.substring(F.sha2(F.concat_ws("|", _column(key), F.lit(kind), F.lower(value)), 256), 1, width)
 
     return F.concat(F.lit("u"), digest("email", found, 12), F.lit("@d"),
                     digest("domain", F.substring_index(found, "@", -1), 8), F.lit(".invalid"))
 
 
-def pseudonym(found: Column, key: str) -> Column:
+def pseudonym(found: Column, key: Column | str) -> Column:
     """The replacement of one candidate; null if it is no valid personal value."""
     def is_a(pattern: str) -> Column:
         return found.rlike(f"^(?:{pattern})$")
@@ -191,11 +202,13 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text",
     stays as it is.  A null text stays null, with 0 values.
     """
     kept = list(docs.columns)
-    count, finds, news = (free_name(docs, n) for n in (replaced, "f", "g"))
+    count, finds, news, secret = (free_name(docs, n) for n in (replaced, "f", "g", "secret"))
     body = F.col(f"`{text}`")
     df = with_value(docs, finds, F.when(body.rlike("[0-9@]"),
                                         F.regexp_extract_all(body, F.lit(CANDIDATE), F.lit(0))))
-    df = with_value(df, news, F.transform(finds, lambda found: pseudonym(found, key)))
+    # The key comes as the value of a table: written into the expressions, it would stand in plans and event logs.
+    df = with_value(df, secret, docs.sparkSession.createDataFrame([(key,)], "key string").scalar())
+    df = with_value(df, news, F.transform(finds, lambda found: pseudonym(found, F.col(secret))))
     n = F.coalesce(F.size(F.filter(news, lambda new: new.isNotNull())), F.lit(0))
     n = F.when(F.col(news).isNull(), 0).otherwise(n).cast("long")
     values = F.zip_with(finds, news, lambda old, new: F.coalesce(new, old))

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import uuid
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ def vocabulary(folder: str | None = None) -> str:
 
 def pseudonym_key() -> str:
     """The secret of all pseudonyms, from PSEUDONYM_KEY.  Without it they are only good for trials."""
+    if "PSEUDONYM_KEY" not in os.environ:
+        warnings.warn("PSEUDONYM_KEY is not set: anyone can trace these pseudonyms back", stacklevel=2)
     return os.environ.get("PSEUDONYM_KEY", "no secret")
 
 

@@ -24,9 +24,10 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from trialscope.executors import send_package
-from trialscope.llm.columns import free_name
+from trialscope.llm.columns import free_name, with_value
 from trialscope.operators.components import connected_components
 from trialscope.storage import cut_lineage
 
@@ -234,24 +235,38 @@ def _classes(docs: DataFrame, shingle_words: int, distance: int, doc_id: str, te
         F.coalesce("smallest.fingerprint", "fingerprint").alias("kept")))
 
 
+def _with_fingerprint(docs: DataFrame, name: str, text: str, shingle_words: int) -> DataFrame:
+    """Whole rows with their fingerprint, a long, in a further column."""
+    place = docs.columns.index(text)
+    # Spark's Arrow functions can't take column names with dots.
+    plain = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array([fingerprint(value.as_py(), shingle_words) for value in batch.column(place)], pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, "found"])
+
+    return plain.mapInArrow(run, StructType([*plain.schema, StructField("found", LongType())])).toDF(*docs.columns, name)
+
+
 def without_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS,
                    distance: int = MAX_DISTANCE) -> DataFrame:
     """``docs`` with one document of each group of near copies: the one with the smallest id, if any has an id.
 
+    Only ids of removed and repeated documents are joined to the texts, once.
     Different texts that share an id, or have none, are told apart by their
-    fingerprints; only theirs are computed again.  Only ids of removed and
-    repeated documents are joined to the texts.
+    fingerprints; only theirs are computed again.
     """
     prints, classes = _classes(docs, shingle_words, distance, doc_id, text)
     stays = (F.col("fingerprint") == F.col("kept")) & (F.col("doc_id") == F.col("component_id"))
     groups = cut_lineage(prints.where(F.col("doc_id").isNotNull()).join(classes, "fingerprint").groupBy("doc_id").agg(
         F.coalesce(F.bool_or(stays), F.lit(False)).alias("stays"), F.count("*").alias("rows")).where("rows > 1 or not stays"))
-    own, other, found = F.col(f"`{doc_id}`"), free_name(docs, "other_id"), free_name(docs, "found")
-    single = docs.where(own.isNotNull()).join(groups.select(F.col("doc_id").alias(other)), own == F.col(other), "left_anti")
-    unclear = docs.join(groups.where("stays and rows > 1").select(F.col("doc_id").alias(other)), own == F.col(other), "left_semi")
-    unclear = unclear.unionByName(docs.where(own.isNull())).withColumn(
-        found, F.udf(lambda value: fingerprint(value, shingle_words), "long")(F.col(f"`{text}`")))
-    kept = free_name(docs, "kept")
+    own, other, state, found, kept = F.col(f"`{doc_id}`"), *(free_name(docs, name) for name in ("other_id", "state", "found", "kept"))
+    joined = docs.join(groups.select(F.col("doc_id").alias(other), F.when(F.col("stays"), "unclear").otherwise("goes").alias(kept)),
+                       own == F.col(other), "left")
+    # A generated column keeps Spark from filtering below the join, so both uses share it.
+    judged = with_value(joined, state, F.when(own.isNull(), "unclear").otherwise(F.coalesce(kept, F.lit("stays")))).drop(other, kept)
+    unclear = _with_fingerprint(judged.where(F.col(state) == "unclear").drop(state), found, text, shingle_words)
     winners = classes.where("fingerprint = kept").select(F.col("component_id").alias(other), F.col("kept").alias(kept))
     once = unclear.join(winners, (F.col(found) == F.col(kept)) & own.eqNullSafe(F.col(other)), "left_semi")
-    return single.unionByName(once.dropDuplicates([doc_id, found]).drop(found))
+    return judged.where(F.col(state) == "stays").drop(state).unionByName(once.dropDuplicates([doc_id, found]).drop(found))
