@@ -17,10 +17,15 @@ from trialscope.sources.tables import read_table
 from trialscope.storage import store, table_path
 
 
+def own_columns(docs: DataFrame) -> list[str]:
+    """The names of the columns of ``docs``, quoted since some hold dots."""
+    return [f"`{name}`" for name in docs.columns]
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass all rules of the quality policy."""
     measured, entry = quality.measured(docs)
-    return measured.where(quality.passes(entry)).select(*docs.columns)
+    return measured.where(quality.passes(entry)).select(*own_columns(docs))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -29,9 +34,10 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The same documents with pseudonyms for personal values; ``n_chars`` follows the new text."""
+    """The same documents with pseudonyms for personal values; ``n_chars``, if there, follows the new text."""
     hidden, _ = pii.pseudonymise(docs, queries.pseudonym_key())
-    return hidden.select(*docs.columns).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    hidden = hidden.select(*own_columns(docs))
+    return hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else hidden
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
