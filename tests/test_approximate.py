@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from trialscope import jobs
 from trialscope.plans import current
+from trialscope.plans.approximate import frequent_values
 
 
 def test_distinct_counts(spark, sf001):
@@ -58,3 +59,15 @@ def test_sample_size_and_reproducibility(spark, sf001):
     assert abs(len(keys) - fraction * n) <= bound
     other = {(r.file_name, r.line_no) for r in jobs.sample_registry_rows(spark, sf001, fraction, seed=6).collect()}
     assert other != set(keys)
+
+
+def test_frequent_values_among_many_rare_ones(spark):
+    # A third of all rows hold one value, and more values occur once than the sketch can follow.
+    values = ["hot"] * 30_000 + [f"warm{i % 7}" for i in range(14_000)] + [f"rare{i}" for i in range(50_000)]
+    df = spark.createDataFrame([(v,) for v in values], "value string").repartition(9)
+    eps, k = 0.001, 8
+    found = frequent_values(df, "value", k, eps).collect()
+    assert [r.value for r in found][0] == "hot" and {r.value for r in found} == {"hot", *(f"warm{i}" for i in range(7))}
+    assert all(abs(r.n - (30_000 if r.value == "hot" else 2_000)) <= eps * len(values) for r in found)
+    assert [r.value for r in frequent_values(df.where("value = 'hot'"), "value", k, eps).collect()] == ["hot"]
+    assert frequent_values(df.where("1 = 0"), "value", k, eps).count() == 0

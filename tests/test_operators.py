@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from trialscope.operators.components import connected_components
 from trialscope.operators.indexing import row_index
 from trialscope.operators.lookup import containing_pairs
-from trialscope.operators.sketches import frequent_values
+from trialscope.plans.approximate import frequent_values
 
 FAST = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 
@@ -69,13 +69,13 @@ def test_frequent_values_error_bound(spark):
     rng = random.Random(7)
     values = [f"v{min(int(rng.paretovariate(1.2)), 400)}" for _ in range(20000)]
     df = spark.createDataFrame([(v,) for v in values], "value string").repartition(6)
-    eps = 0.01
-    estimates = {r.value: r.n for r in frequent_values(df, "value", eps).collect()}
+    eps, k = 0.01, 100
+    estimates = {r.value: r.n for r in frequent_values(df, "value", k, eps).collect()}
     exact = {}
     for v in values:
         exact[v] = exact.get(v, 0) + 1
     for value, n in estimates.items():
-        assert exact[value] - eps * len(values) <= n <= exact[value]
+        assert abs(exact[value] - n) <= eps * len(values)
     for value, n in exact.items():
         if n > eps * len(values):
             assert value in estimates

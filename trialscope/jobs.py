@@ -602,7 +602,7 @@ def approx_median_completion_by_type(spark: SparkSession, data_dir: str) -> Data
 
 
 def approx_top_conditions(spark: SparkSession, data_dir: str, k: int = 5, eps: float = 0.001) -> DataFrame:
-    """The k most frequent conditions with estimated counts, from Misra-Gries summaries."""
+    """The k most frequent conditions with estimated counts, in one pass."""
     return approximate.approx_top_conditions(trials(spark, data_dir), k, eps)
 
 

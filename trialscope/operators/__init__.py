@@ -12,7 +12,6 @@ from trialscope.operators.lookup import (
 )
 from trialscope.operators.ranking import frequency, rank_order, top_k, top_k_per_group
 from trialscope.operators.sequence import running_last, time_bucket, with_previous
-from trialscope.operators.sketches import frequent_values
 
 __all__ = [
     "connected_components",
@@ -22,7 +21,6 @@ __all__ = [
     "exclude_exact",
     "exclude_values",
     "frequency",
-    "frequent_values",
     "join_on_index",
     "keep_exact",
     "latest_per_key",

@@ -2,16 +2,17 @@
 
 These trade exactness for bounded memory and shuffle: HyperLogLog sketches
 (Apache DataSketches, ``hll_sketch_agg``) for distinct counts, a quantile
-sketch for medians and Misra-Gries summaries for frequent values.  Each result is independent of how rows are spread over
-tasks, up to its error bound.
+sketch for medians and a frequent-items sketch (``approx_top_k``) for frequent values.
+Each result is independent of how rows are spread over tasks, up to its error bound.
 """
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialscope.operators.sketches import frequent_values
 from trialscope.plans.current import condition_pieces
 
 # log2 of the number of HLL buckets: relative standard error about
@@ -21,6 +22,9 @@ from trialscope.plans.current import condition_pieces
 HLL_LG_K = 16
 MEDIAN_ACCURACY = 10_000
 HASH_RESOLUTION = 1 << 53
+# A frequent-items sketch with room for m counters, of which it fills three
+# quarters, is off by at most 3.5 / m of all items.
+ITEMS_ERROR, ITEMS_FILL = 3.5, 0.75
 
 
 def approx_distinct_studies(trials: DataFrame) -> DataFrame:
@@ -43,11 +47,16 @@ def approx_median_completion_by_type(trials: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"))
 
 
+def frequent_values(values: DataFrame, column: str, k: int, eps: float) -> DataFrame:
+    """The ``k`` most frequent values of a column with estimated counts ``n``, each within ``eps`` of all rows."""
+    tracked = max(k, ceil(ITEMS_ERROR / eps * ITEMS_FILL))
+    top = values.agg(F.call_function("approx_top_k", F.col(column), F.lit(k), F.lit(tracked)).alias("top"))
+    return top.select(F.inline("top").alias(column, "n")).orderBy(F.desc("n"), F.asc(column))
+
+
 def approx_top_conditions(trials: DataFrame, k: int = 5, eps: float = 0.001) -> DataFrame:
-    """The k most frequent conditions with estimated counts, from Misra-Gries summaries."""
-    estimates = frequent_values(condition_pieces(trials), "condition", eps)
-    return (estimates.withColumnRenamed("value", "condition")
-            .orderBy(F.desc("n"), F.asc("condition")).limit(k))
+    """The k most frequent conditions with estimated counts, in one pass."""
+    return frequent_values(condition_pieces(trials), "condition", k, eps)
 
 
 def hash_fraction(seed: int, *keys: str):
