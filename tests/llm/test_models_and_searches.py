@@ -91,6 +91,29 @@ def brute_force(rows, queries, k):
     return sorted(found)
 
 
+def test_rows_in_reach_of_a_query_grow_slower_than_the_table():
+    chance = np.random.default_rng(8)
+    topics = chance.standard_normal((400, 16))
+    seen = []
+    for n in (2_000, 32_000):
+        rows = topics[chance.integers(0, 400, n)] + 0.05 * chance.standard_normal((n, 16))
+        rows = (rows / np.linalg.norm(rows, axis=1, keepdims=True)).astype(np.float32)
+        centres = neighbours.fit_centres(rows, int(n ** 0.5), 1)
+        own = (rows @ centres.T).argmax(axis=1)
+        radii = np.full(len(centres), -np.inf)
+        np.maximum.at(radii, own, np.linalg.norm(rows - centres[own], axis=1))
+        queries = rows[:50]
+        exact = ((queries[:, None] - rows) ** 2).sum(axis=2)
+        limits = np.partition(exact, 5, axis=1)[:, 5]
+        near = neighbours.reachable(np.linalg.norm(queries[:, None] - centres, axis=2), radii, limits)
+        # No row within the limit is in a list that is skipped.
+        assert all(near[q, own[exact[q] <= limits[q]]].all() for q in range(50))
+        seen.append((near @ np.bincount(own, minlength=len(centres))).mean())
+        found = list(neighbours.scan(queries, rows, [6] * 50, limits))
+        assert np.mean([len(set(found[q]) & set(np.flatnonzero(exact[q] <= limits[q]))) for q in range(50)]) >= 5.8
+    assert seen[1] < 8 * seen[0]  # 16 times as many rows
+
+
 def test_nearest_neighbours(spark):
     chance = np.random.default_rng(1)
     rows = [(i, chance.standard_normal(12).tolist()) for i in range(300)]

@@ -1,8 +1,9 @@
 """Nearest neighbours by cosine, with distances that are given up early.
 
 Vectors are scaled to length one and turned by a random rotation, and each joins
-the list of its nearest centre.  A query looks only into the lists nearest to
-it.  There, distances grow over blocks of columns: a rotated vector's first
+the list of its nearest centre.  A query first looks into its nearest list; the
+distance of the neighbours found there then limits the search in further lists, and
+those whose members must all be farther away are skipped.  In a list, distances grow over blocks of columns: a rotated vector's first
 columns are a random projection, so a hypothesis test on the partial distance
 (Gao and Long, "High-Dimensional Approximate Nearest Neighbor Search: with
 Reliable and Efficient Distance Comparison Operations", SIGMOD 2023) drops most
@@ -73,15 +74,26 @@ def fit_centres(vectors: np.ndarray, lists: int, seed: int, rounds: int = 8) ->
     return centres.astype(np.float32)
 
 
-def scan(queries: np.ndarray, rows: np.ndarray, wanted: list[int]) -> Iterator[np.ndarray]:
-    """For each rotated query, the places of rows that may be among as many nearest ones as it wants."""
+def reachable(distances: np.ndarray, radii: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """Which lists can hold a row within each query's limit, a squared distance.
+
+    ``distances`` lead from queries to centres, ``radii`` from each centre to its farthest row.
+    """
+    return distances - radii <= np.sqrt(limits)[:, None] + 1e-4
+
+
+def scan(queries: np.ndarray, rows: np.ndarray, wanted: list[int], limits: np.ndarray) -> Iterator[np.ndarray]:
+    """For each rotated query, the places of rows that may be among as many nearest ones as it wants.
+
+    Rows beyond its limit, a squared distance, are left out.
+    """
     columns = rows.shape[1]
-    for query, k in zip(queries, wanted):
-        left, limit = np.arange(len(rows)), np.inf
+    for query, k, limit in zip(queries, wanted, limits):
+        left = np.arange(len(rows))
         if len(rows) > 4 * k:
             # A first limit: the k-th nearest of a few rows, measured in full.
             some = ((rows[:4 * k] - query) ** 2).sum(axis=1)
-            limit = float(np.partition(some, k - 1)[k - 1])
+            limit = min(limit, float(np.partition(some, k - 1)[k - 1]))
         distance = np.zeros(len(rows), np.float32)
         for start in range(0, columns, BLOCK_COLUMNS):
             stop = min(start + BLOCK_COLUMNS, columns)
@@ -131,33 +143,34 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, vec_id: str = "vec
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                near = (_unit(_matrix(batch.column("vector"))) @ turn @ centres.T).argmax(axis=1)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(near.astype(np.int32))],
-                                                 ["vec_id", "vector", "is_query", "list"])
+                turned = _unit(_matrix(batch.column("vector"))) @ turn
+                near = (turned @ centres.T).argmax(axis=1)
+                away = np.linalg.norm(turned - centres[near], axis=1)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(near.astype(np.int32)), pa.array(away.astype(np.float64))],
+                                                 ["vec_id", "vector", "is_query", "list", "away"])
+
+    kind = rows.schema["vector"].dataType.simpleString()
+    indexed = cut_lineage(rows.mapInArrow(assign, f"vec_id long, vector {kind}, is_query boolean, list int, away double"))
+    # At most MAX_LISTS numbers: the farthest row of each list, and into how many chunks the list is cut.
+    lists_ = indexed.groupBy("list").agg(F.max("away").alias("radius"), F.ceil(F.count("*") / CHUNK_ROWS).cast("int").alias("chunks"))
+    radii = np.full(len(centres), -np.inf)
+    for row in lists_.collect():
+        radii[row["list"]] = row["radius"]
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                near = np.argpartition(_unit(_matrix(batch.column("vector"))) @ turn @ -centres.T, probes - 1, axis=1)
-                lists_ = pa.ListArray.from_arrays(np.arange(0, len(batch) * probes + 1, probes, dtype=np.int32),
-                                                  pa.array(near[:, :probes].ravel().astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), lists_], ["query_id", "query", "lists"])
-
-    kind = rows.schema["vector"].dataType.simpleString()
-    indexed = cut_lineage(rows.mapInArrow(assign, f"vec_id long, vector {kind}, is_query boolean, list int"))
-    asked = indexed.where("is_query").select("vec_id", "vector").mapInArrow(probe, f"query_id long, query {kind}, lists array<int>")
-    asked = cut_lineage(asked.select("query_id", "query", F.explode("lists").alias("list")))
-
-    # At most MAX_LISTS numbers: into how many chunks and query groups each list is cut.
-    sizes = indexed.groupBy("list").agg(F.ceil(F.count("*") / CHUNK_ROWS).cast("int").alias("chunks"))
-    groups = asked.groupBy("list").agg(F.ceil(F.count("*") / CHUNK_ROWS).cast("int").alias("groups"))
-    cuts = F.broadcast(sizes.join(groups, "list"))
-    chunk = F.pmod(F.xxhash64("vec_id"), F.col("chunks"))
-    base = indexed.join(cuts, "list").select("list", chunk.cast("int").alias("chunk"), F.explode(
-        F.sequence(F.lit(0), F.col("groups") - 1)).alias("group"), "vec_id", "vector")
-    group = F.pmod(F.xxhash64("query_id"), F.col("groups"))
-    asking = asked.join(cuts, "list").select("list", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"),
-                                             group.cast("int").alias("group"), "query_id", "query")
+                turned, limits = _unit(_matrix(batch.column("query"))) @ turn, batch.column("max_distance").to_numpy()
+                closeness = turned @ centres.T
+                near = np.zeros(closeness.shape, bool)
+                np.put_along_axis(near, np.argpartition(-closeness, probes - 1, axis=1)[:, :probes], True, axis=1)
+                # Centres are not quite of length one.
+                distances = np.sqrt(np.maximum(1 + (centres ** 2).sum(axis=1) - 2 * closeness, 0))
+                near &= reachable(distances, radii, limits)
+                near[np.arange(len(batch)), batch.column("list").to_numpy()] = False  # seen already
+                ends = np.append(0, np.cumsum(near.sum(axis=1))).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.ListArray.from_arrays(ends, pa.array(np.nonzero(near)[1].astype(np.int32)))],
+                                                 ["query_id", "query", "max_distance", "lists"])
 
     def search(asking: pa.Table, base: pa.Table) -> pa.Table:
         query_ids, found = [], []
@@ -165,7 +178,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, vec_id: str = "vec
             own, vectors_, ids = _matrix(asking["query"]), _matrix(base["vector"]), base["vec_id"].to_numpy()
             numbers = asking["query_id"].to_numpy()
             wanted = [k + int((ids == number).sum()) for number in numbers]  # the query's own rows come on top
-            for q, near in enumerate(scan(_unit(own) @ turn, _unit(vectors_) @ turn, wanted)):
+            for q, near in enumerate(scan(_unit(own) @ turn, _unit(vectors_) @ turn, wanted, asking["max_distance"].to_numpy())):
                 near = near[ids[near] != numbers[q]]
                 scores = cosines(vectors_[near], own[q])
                 best = np.lexsort((ids[near], -scores))[:k]
@@ -174,7 +187,28 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, vec_id: str = "vec
         return pa.table({"query_id": pa.array(query_ids, pa.int64()), "vec_id": pa.array([i for i, _ in found], pa.int64()),
                          "score": pa.array([s for _, s in found], pa.float64())})
 
-    keys = ["list", "chunk", "group"]
-    found = asking.groupBy(*keys).cogroup(base.groupBy(*keys)).applyInArrow(search, schema)
+    def searched(asked: DataFrame) -> DataFrame:
+        """What the queries ``query_id, query, max_distance`` find in their ``list``."""
+        groups = asked.groupBy("list").agg(F.ceil(F.count("*") / CHUNK_ROWS).cast("int").alias("groups"))
+        cuts = F.broadcast(lists_.join(groups, "list"))
+        chunk = F.pmod(F.xxhash64("vec_id"), F.col("chunks"))
+        base = indexed.join(cuts, "list").select("list", chunk.cast("int").alias("chunk"), F.explode(
+            F.sequence(F.lit(0), F.col("groups") - 1)).alias("group"), "vec_id", "vector")
+        group = F.pmod(F.xxhash64("query_id"), F.col("groups"))
+        asking = asked.join(cuts, "list").select("list", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"),
+                                                 group.cast("int").alias("group"), "query_id", "query", "max_distance")
+        keys = ["list", "chunk", "group"]
+        return asking.groupBy(*keys).cogroup(base.groupBy(*keys)).applyInArrow(search, schema)
+
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    # Unit vectors with cosine c are the square root of 2 - 2 c apart.
+    farthest = F.lit(4.0)
+    queries = indexed.where("is_query").select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), farthest.alias("max_distance"), F.col("list").alias("list"))
+    nearby = cut_lineage(searched(queries).withColumn("rank", rank).where(F.col("rank") <= k).drop("rank"))
+    limits = nearby.groupBy("query_id").agg(F.when(F.count("*") == k, 2 - 2 * F.min("score")).otherwise(farthest).alias("max_distance"))
+    limited = queries.drop("max_distance").join(limits, "query_id", "left").select(
+        "query_id", "query", F.greatest(F.coalesce("max_distance", farthest), F.lit(0.0)).alias("max_distance"), "list")
+    # Only list numbers are kept; the vectors are copied when they are dealt out.
+    further = cut_lineage(limited.mapInArrow(probe, f"query_id long, query {kind}, max_distance double, lists array<int>"))
+    found = nearby.unionByName(searched(further.select("query_id", "query", "max_distance", F.explode("lists").alias("list"))))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
