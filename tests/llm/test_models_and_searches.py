@@ -109,11 +109,30 @@ def test_rows_in_reach_of_a_query_grow_slower_than_the_table():
         # No row within the limit is in a list that is skipped.
         assert all(near[q, own[exact[q] <= limits[q]]].all() for q in range(50))
         seen.append((near @ np.bincount(own, minlength=len(centres))).mean())
-        found = list(neighbours.scan(queries, rows, [6] * 50, limits))
-        assert np.mean([len(set(found[q]) & set(np.flatnonzero(exact[q] <= limits[q]))) for q in range(50)]) >= 5.8
+        query, row = neighbours.scan(queries, rows, np.full(50, 6), limits)
+        assert (exact[query, row] <= limits[query]).sum() >= 5.8 * 50
     assert seen[1] < 8 * seen[0]  # 16 times as many rows
 
 
+@pytest.mark.parametrize("few_left", [0.0, 0.1, 1.0])
+def test_a_scan_finds_what_each_query_wants(monkeypatch, few_left):
+    monkeypatch.setattr(neighbours, "FEW_LEFT", few_left)
+    chance = np.random.default_rng(3)
+    rows = chance.standard_normal((700, 40)).astype(np.float32)
+    rows[600:] = rows[0]  # a popular vector
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    queries, wanted = rows[:90], np.where(np.arange(90) % 2, 3, 8)
+    exact = ((queries[:, None] - rows) ** 2).sum(axis=2)
+    limits = np.where(np.arange(90) % 3, 4.0, 1.2)
+    query, row = neighbours.scan(queries, rows, wanted, limits)
+    farthest = np.minimum(np.sort(exact, axis=1)[np.arange(90), wanted - 1], limits)
+    expected = {(q, r) for q, r in zip(*np.nonzero(exact <= farthest[:, None] - 1e-4))}
+    found = set(zip(query.tolist(), row.tolist()))
+    assert len(found) == len(query) and len(found & expected) >= 0.98 * len(expected)
+    assert {(0, r) for r in range(600, 700)} <= found  # equal ones all count, since their ids decide later
+    assert (exact[query, row] <= limits[query] + 1e-4).all()
+
+
 def test_nearest_neighbours(spark):
     chance = np.random.default_rng(1)
     rows = [(i, chance.standard_normal(12).tolist()) for i in range(300)]

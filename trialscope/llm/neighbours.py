@@ -3,11 +3,12 @@
 Vectors are scaled to length one and turned by a random rotation, and each joins
 the list of its nearest centre.  A query first looks into its nearest list; the
 distance of the neighbours found there then limits the search in further lists, and
-those whose members must all be farther away are skipped.  In a list, distances grow over blocks of columns: a rotated vector's first
-columns are a random projection, so a hypothesis test on the partial distance
+those whose members must all be farther away are skipped.  A list is scanned for
+many queries at once.  Distances grow over blocks of columns: a rotated vector's
+first columns are a random projection, so a hypothesis test on the partial distance
 (Gao and Long, "High-Dimensional Approximate Nearest Neighbor Search: with
-Reliable and Efficient Distance Comparison Operations", SIGMOD 2023) drops most
-candidates after the first blocks.  Survivors are ranked by their exact cosine.
+Reliable and Efficient Distance Comparison Operations", SIGMOD 2023) gives up
+candidates after each block.  Survivors are ranked by their exact cosine.
 
 Centres are fitted on a bounded sample; every vector is indexed.  Long lists are
 cut into chunks and their queries into groups, so one popular vector or centre
@@ -38,6 +39,10 @@ CHUNK_ROWS = 4096
 BLOCK_COLUMNS = 16
 #: Tolerance of the test; at 2.1 it drops a true neighbour in well under one of a hundred cases.
 SLACK = 2.1
+#: Below this share of candidates, they are measured one by one.
+FEW_LEFT = 0.1
+#: Queries times components of all rows that are scanned at a time, which bounds the memory even if all are equal.
+SCAN_CELLS = 1 << 23
 
 
 def usable(vector: Column) -> Column:
@@ -82,34 +87,59 @@ def reachable(distances: np.ndarray, radii: np.ndarray, limits: np.ndarray) -> n
     return distances - radii <= np.sqrt(limits)[:, None] + 1e-4
 
 
-def scan(queries: np.ndarray, rows: np.ndarray, wanted: list[int], limits: np.ndarray) -> Iterator[np.ndarray]:
-    """For each rotated query, the places of rows that may be among as many nearest ones as it wants.
+def squares(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The squared distance of every query to every row."""
+    return (queries ** 2).sum(axis=1)[:, None] + (rows ** 2).sum(axis=1) - 2 * (queries @ rows.T)
 
-    Rows beyond its limit, a squared distance, are left out.
+
+def places(groups: np.ndarray) -> np.ndarray:
+    """The place of each entry in its group, from 0; ``groups`` is sorted."""
+    return np.arange(len(groups)) - np.searchsorted(groups, groups)
+
+
+def scan(queries: np.ndarray, rows: np.ndarray, wanted: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of rotated queries and, beside each, of a row that may be among as many nearest ones as the query wants.
+
+    Rows beyond a query's limit, a squared distance, are left out.  While most
+    candidates are left, a block of columns is one matrix product for all of them;
+    after that only those left are measured.
     """
     columns = rows.shape[1]
-    for query, k, limit in zip(queries, wanted, limits):
-        left = np.arange(len(rows))
-        if len(rows) > 4 * k:
-            # A first limit: the k-th nearest of a few rows, measured in full.
-            some = ((rows[:4 * k] - query) ** 2).sum(axis=1)
-            limit = min(limit, float(np.partition(some, k - 1)[k - 1]))
-        distance = np.zeros(len(rows), np.float32)
-        for start in range(0, columns, BLOCK_COLUMNS):
-            stop = min(start + BLOCK_COLUMNS, columns)
-            distance += ((rows[left, start:stop] - query[start:stop]) ** 2).sum(axis=1)
-            # The last test is on whole distances and only allows for rounding.
-            share = stop / columns * (1 + SLACK / sqrt(stop)) ** 2 if stop < columns else 1.0
-            near = distance <= limit * share * (1 + 1e-5) + 1e-5
-            left, distance = left[near], distance[near]
-        if len(left) > k:
-            left = left[distance <= np.partition(distance, k - 1)[k - 1] * (1 + 1e-5) + 1e-5]
-        yield left
-
-
-def cosines(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Cosine to ``query`` in double precision; equal vectors give equal values."""
-    return (vectors * query).sum(axis=1) / (np.sqrt((vectors * vectors).sum(axis=1)) * np.sqrt((query * query).sum()))
+    # A first limit: the wanted neighbour among a few rows, measured in full.
+    few = rows[:4 * wanted.max()]
+    measured = np.sort(squares(queries, few), axis=1)[np.arange(len(queries)), np.minimum(wanted, len(few)) - 1]
+    limits = np.where(wanted <= len(few), np.minimum(limits, measured), limits).astype(np.float32)
+    distance, pairs = np.zeros((len(queries), len(rows)), np.float32), None
+    for start in range(0, columns, BLOCK_COLUMNS):
+        stop = min(start + BLOCK_COLUMNS, columns)
+        # The last test is on whole distances and only allows for rounding.
+        share = stop / columns * (1 + SLACK / sqrt(stop)) ** 2 if stop < columns else 1.0
+        allowed = limits * share * (1 + 1e-5) + 1e-5
+        if pairs is None:
+            distance += squares(queries[:, start:stop], rows[:, start:stop])
+            near = distance <= allowed[:, None]
+            if stop < columns and near.mean() > FEW_LEFT:
+                distance[~near] = np.inf
+                continue
+            pairs = np.nonzero(near)
+            distance = distance[pairs]
+        else:
+            query, row = pairs
+            distance += ((rows[row, start:stop] - queries[query, start:stop]) ** 2).sum(axis=1)
+            near = distance <= allowed[query]
+            pairs, distance = (query[near], row[near]), distance[near]
+    order = np.lexsort((distance, pairs[0]))
+    query, row, distance = pairs[0][order], pairs[1][order], distance[order]
+    last = places(query) == wanted[query] - 1
+    farthest = np.full(len(queries), np.inf)
+    farthest[query[last]] = distance[last]
+    near = distance <= farthest[query] * (1 + 1e-5) + 1e-5
+    return query[near], row[near]
+
+
+def cosines(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Cosine of each vector to the one in the same place, in double precision; equal vectors give equal values."""
+    return (some * others).sum(axis=1) / (np.sqrt((some * some).sum(axis=1)) * np.sqrt((others * others).sum(axis=1)))
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5, vec_id: str = "vec_id", embedding: str = "embedding",
@@ -173,19 +203,24 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, vec_id: str = "vec
                                                  ["query_id", "query", "max_distance", "lists"])
 
     def search(asking: pa.Table, base: pa.Table) -> pa.Table:
-        query_ids, found = [], []
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         if len(asking) and len(base):
             own, vectors_, ids = _matrix(asking["query"]), _matrix(base["vector"]), base["vec_id"].to_numpy()
-            numbers = asking["query_id"].to_numpy()
-            wanted = [k + int((ids == number).sum()) for number in numbers]  # the query's own rows come on top
-            for q, near in enumerate(scan(_unit(own) @ turn, _unit(vectors_) @ turn, wanted, asking["max_distance"].to_numpy())):
-                near = near[ids[near] != numbers[q]]
-                scores = cosines(vectors_[near], own[q])
-                best = np.lexsort((ids[near], -scores))[:k]
-                query_ids += [numbers[q]] * len(best)
-                found += zip(ids[near][best].tolist(), scores[best].tolist())
-        return pa.table({"query_id": pa.array(query_ids, pa.int64()), "vec_id": pa.array([i for i, _ in found], pa.int64()),
-                         "score": pa.array([s for _, s in found], pa.float64())})
+            numbers, limits, ordered = asking["query_id"].to_numpy(), asking["max_distance"].to_numpy(), np.sort(ids)
+            # The query's own rows come on top.
+            wanted = k + np.searchsorted(ordered, numbers, "right") - np.searchsorted(ordered, numbers)
+            turned, base_turned = _unit(own) @ turn, _unit(vectors_) @ turn
+            step = max(1, SCAN_CELLS // vectors_.size)
+            for start in range(0, len(own), step):
+                part = slice(start, start + step)
+                query, row = scan(turned[part], base_turned, wanted[part], limits[part])
+                other = ids[row] != numbers[part][query]
+                query, row = query[other], row[other]
+                scores = cosines(vectors_[row], own[part][query])
+                order = np.lexsort((ids[row], -scores, query))
+                best = order[places(query[order]) < k]
+                found.append((numbers[part][query[best]], ids[row[best]], scores[best]))
+        return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
     def searched(asked: DataFrame) -> DataFrame:
         """What the queries ``query_id, query, max_distance`` find in their ``list``."""
