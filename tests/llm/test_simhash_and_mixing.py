@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 import xxhash
 
 from trialscope.llm import mixing, simhash
@@ -91,8 +92,21 @@ def test_links_are_complete_for_any_partitioning(spark):
             parts = [simhash.Partition(b, t) for b, t in zip(bits, thresholds)]
             found = {frozenset(r) for r in simhash.links(table, parts).collect()}
             assert found == expected, size
-    assert {frozenset(r) for r in simhash.links(table, simhash.allocate(10**7, both)).collect()} == expected
-    assert sum(len(p.flips()) for p in simhash.allocate(0, 0 * both) if p.threshold > 0) < 100
+    assert {frozenset(r) for r in simhash.links(table, simhash.allocate(10**7, both, simhash.compared_pairs(table))).collect()} == expected
+    assert sum(len(p.flips()) for p in simhash.allocate(0, 0 * both, np.empty(0, np.uint64)) if p.threshold > 0) < 100
+
+
+def test_pairs_with_few_differences_are_estimated_from_bits_that_go_together(spark):
+    chance = np.random.default_rng(5)
+    low = np.where(chance.random(3000) < 0.5, 0xFFFF, 0) ^ (1 << chance.integers(0, 16, 3000))  # 16 bits that mostly agree
+    values = np.unique((chance.integers(0, 1 << 47, 3000) << 16 | low).astype(np.int64))
+    table = spark.createDataFrame([(int(v),) for v in values], "fingerprint long")
+    n, both = simhash.bit_pairs(table)
+    found = simhash.within(tuple(range(16)), np.diag(both) / n, simhash.compared_pairs(table))
+    one, other = np.triu_indices(n, 1)
+    differing = np.bitwise_count((values[one] ^ values[other]) & 0xFFFF)
+    for most in (0, 1, 2):
+        assert found[most] == pytest.approx((differing <= most).mean(), rel=0.1, abs=1e-3)
 
 
 def test_odd_documents_in_both(odd_docs, no_docs):

@@ -37,6 +37,8 @@ MAX_DISTANCE = 3
 HASH_SEED = 42
 #: Shingles whose bits are counted at once, so that a very long text needs little memory.
 COUNTED_AT_ONCE = 1 << 16
+#: Fingerprints, at most, whose pairs show how often the bits of a partition differ together.  They only steer the work.
+COMPARED = 2000
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -116,6 +118,30 @@ def bit_pairs(distinct: DataFrame) -> tuple[int, np.ndarray]:
     return int(cells[-1]), cells[:-1].reshape(BITS, BITS)
 
 
+def compared_pairs(distinct: DataFrame) -> np.ndarray:
+    """The differing bits of every two among ``COMPARED`` fingerprints, the same ones on every run."""
+    some = distinct.select("fingerprint").orderBy(F.xxhash64("fingerprint"), "fingerprint").limit(COMPARED).toArrow()
+    values = some["fingerprint"].to_numpy().astype("<i8").view("<u8")
+    one, other = np.triu_indices(len(values), 1)
+    return values[one] ^ values[other]
+
+
+def within(bits: tuple[int, ...], p: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Estimated shares of all fingerprint pairs that differ in at most 0, 1, ... of these bits.
+
+    Bits that go together differ together, so ``pairs`` has more pairs with few
+    differences than independent bits would give.  What is too rare to show there
+    is estimated from ``p``, how often each bit is set.
+    """
+    alone = np.array([1.0])
+    for b in bits:
+        q = 2 * p[b] * (1 - p[b])
+        alone = np.convolve(alone, [1 - q, q])
+    mask = np.uint64(sum(1 << b for b in bits))
+    seen = np.bincount(np.bitwise_count(pairs & mask), minlength=len(alone)) / max(len(pairs), 1)
+    return np.maximum(np.cumsum(alone), np.cumsum(seen))
+
+
 def correlated_groups(n: int, both: np.ndarray, groups: int) -> list[tuple[int, ...]]:
     """Splits the bits into groups of nearly equal size, each next bit joining the group it correlates with most."""
     p = np.diag(both) / max(n, 1)
@@ -133,9 +159,11 @@ def correlated_groups(n: int, both: np.ndarray, groups: int) -> list[tuple[int,
     return found
 
 
-def allocate(n: int, both: np.ndarray, distance: int = MAX_DISTANCE) -> list[Partition]:
+def allocate(n: int, both: np.ndarray, pairs: np.ndarray, distance: int = MAX_DISTANCE) -> list[Partition]:
     """Partitions and thresholds with the lowest estimated cost for ``n`` fingerprints.
 
+    ``both`` comes from ``bit_pairs`` and ``pairs`` from ``compared_pairs``.
+
     The cost of a threshold is the number of probes it makes plus the number of
     fingerprint pairs it is expected to bring together.
     """
@@ -148,13 +176,10 @@ def allocate(n: int, both: np.ndarray, distance: int = MAX_DISTANCE) -> list[Par
         # table[s]: lowest cost so far with thresholds adding up to s, and these thresholds.
         table: dict[int, tuple[float, tuple[int, ...]]] = {0: (0.0, ())}
         for bits in parts:
-            differing = np.array([1.0])
-            for b in bits:
-                q = 2 * p[b] * (1 - p[b])
-                differing = np.convolve(differing, [1 - q, q])
+            shares = within(bits, p, pairs)
             costs, probes = {-1: 0.0}, 1.0
             for t in range(distance + 1):
-                costs[t] = n * (probes + 1) + n * n / 2 * float(differing[:t + 1].sum())
+                costs[t] = n * (probes + 1) + n * n / 2 * float(shares[t])
                 probes += len(list(combinations(range(len(bits)), t + 1))) / 2
             table = _cheapest((s + t, cost + costs[t], chosen + (t,))
                               for s, (cost, chosen) in table.items() for t in costs)
@@ -223,7 +248,7 @@ def _classes(docs: DataFrame, shingle_words: int, distance: int, doc_id: str, te
     """
     prints = cut_lineage(fingerprints(docs, shingle_words, doc_id, text))
     distinct = cut_lineage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    partitions = allocate(*bit_pairs(distinct), distance)
+    partitions = allocate(*bit_pairs(distinct), compared_pairs(distinct), distance)
     edges = cut_lineage(links(distinct, partitions, distance).distinct())
     nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     linked = connected_components(nodes, edges).join(distinct, F.col("node") == F.col("fingerprint"))
