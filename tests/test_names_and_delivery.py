@@ -87,6 +87,19 @@ def test_duplicate_registrations(spark):
     assert names.duplicate_registrations(df.where("1 = 0")).count() == 0
 
 
+def test_titles_are_shuffled_once(spark):
+    # Made-up titles of 12 words; each even one differs from the next in its last word only.
+    titles = [(f"N{i:03}", "org", " ".join([f"a{i // 2}", *(f"w{j}" for j in range(10)), *(["x"] if i % 2 else [])])) for i in range(100)]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = names.similar_titles(spark.createDataFrame(titles, "id string, sponsor string, words string"), 0.9)
+        assert sorted(rows(found)) == [(f"N{i:03}", f"N{i + 1:03}") for i in range(0, 100, 2)]
+        assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_delivery_in_parts(spark, sf001, scratch):
     feed = spark.read.parquet(f"{sf001}/record_updates.parquet")
     expected = sql_rows(duck(sf001), delivery.FEED_DELIVERY_REPORT_SQL)
