@@ -55,6 +55,15 @@ def test_running_counts_and_ingest(spark, export_files, scratch):
     assert same_bag(rows(registry_stream.read_ingested(spark, f"{root}/trials")), rows(trials))
 
 
+def test_stored_line_keys_are_not_broadcast(spark, export_files, scratch):
+    root, first = f"{scratch}/stream_keys", F.col("line_no") % 2 == 0
+    registry_stream.unseen_trials(export_files.where(first), root, 0)
+    fresh = registry_stream.unseen_trials(export_files, root, 1)
+    assert same_bag(rows(fresh), rows(load_trials(export_files.where(~first))))
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_snapshots_give_the_same_answers(spark, export_files, scratch, monkeypatch):
     from trialscope.streaming import batches
     monkeypatch.setattr(batches, "SNAPSHOT_EVERY", 1)

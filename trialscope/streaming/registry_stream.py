@@ -36,24 +36,28 @@ def line_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1
             .parquet(source_dir))
 
 
-def unseen_lines(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
-    """Lines not processed in an earlier micro-batch; records this batch's lines.
+def unseen_trials(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Typed trials of lines not processed in an earlier micro-batch; records this batch's lines.
 
     An export file may arrive in several parts, and parts may arrive again, so
     copies are told by ``(file_name, line_no)``.  Stored line keys are only read
     from earlier batches that had lines of the same files.  Only batches before
     ``batch_id`` count as earlier, so a replayed batch sees what its first attempt
     saw.
+
+    Stored keys are small files but very many rows, so they are merged with the
+    batch and never broadcast.  Trials are spread by key before copies are removed,
+    so no task sorts a whole arriving file.
     """
     spark, keys = batch.sparkSession, ["file_name", "line_no"]
     files_root, lines_root = (f"{root.rstrip('/')}/{folder}" for folder in (SEEN_FILES, SEEN_LINES))
     names = batch.select("file_name").distinct()
     seen = read_batches(spark, files_root, "file_name string").where(F.col("batch_id") < batch_id)
     earlier = [row[0] for row in seen.join(names, "file_name", "left_semi").select("batch_id").distinct().collect()]
-    fresh = batch
+    fresh = load_trials(batch, dedupe=False).repartition(*keys).dropDuplicates(keys)
     if earlier:
         known = read_batches(spark, lines_root, "file_name string, line_no bigint").where(F.col("batch_id").isin(earlier))
-        fresh = batch.join(known.select(*keys), keys, "left_anti")
+        fresh = fresh.join(known.select(*keys).hint("merge"), keys, "left_anti")
     write_batch(batch.select(*keys).distinct(), lines_root, batch_id)
     write_batch(names, files_root, batch_id)
     return fresh
@@ -72,7 +76,7 @@ def start_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoin
                  files_per_trigger: int = 1):
     """Append typed trial rows of each arriving file to the stored trials table."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(load_trials(unseen_lines(batch, table_dir, batch_id)), table_dir, batch_id)
+        write_batch(unseen_trials(batch, table_dir, batch_id), table_dir, batch_id)
     return _start(line_stream(spark, source_dir, files_per_trigger), handle, checkpoint_dir, available_now)
 
 
@@ -94,7 +98,7 @@ def start_condition_counts(spark: SparkSession, source_dir: str, state_dir: str,
                            files_per_trigger: int = 1):
     """Keep running condition counts of the arriving files."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = frequency(condition_pieces(load_trials(unseen_lines(batch, state_dir, batch_id))), "condition")
+        counts = frequency(condition_pieces(unseen_trials(batch, state_dir, batch_id)), "condition")
         write_batch_and_snapshot(counts, state_dir, batch_id, CONDITION_COUNTS, summed(["condition"]))
     return _start(line_stream(spark, source_dir, files_per_trigger), handle, checkpoint_dir, available_now)
 
@@ -116,7 +120,7 @@ def start_non_pharma_sponsor_counts(spark: SparkSession, source_dir: str, parent
     lookup.count()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        trials = load_trials(unseen_lines(batch, state_dir, batch_id))
+        trials = unseen_trials(batch, state_dir, batch_id)
         counts = exclude_exact(frequency(trials, "sponsor"), "sponsor", lookup, "parent_company")
         write_batch_and_snapshot(counts, state_dir, batch_id, SPONSOR_COUNTS, summed(["sponsor"]))
     return _start(line_stream(spark, source_dir, files_per_trigger), handle, checkpoint_dir, available_now)
@@ -132,7 +136,7 @@ def start_monthly_completions(spark: SparkSession, source_dir: str, state_dir: s
                               files_per_trigger: int = 1):
     """Keep per-batch completion counts per month of ``year``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        trials = load_trials(unseen_lines(batch, state_dir, batch_id)).where(F.year("completion_date") == year)
+        trials = unseen_trials(batch, state_dir, batch_id).where(F.year("completion_date") == year)
         counts = frequency(trials, F.month("completion_date").cast("int").alias("month"))
         write_batch_and_snapshot(counts, state_dir, batch_id, MONTH_COUNTS, summed(["month"]))
     return _start(line_stream(spark, source_dir, files_per_trigger), handle, checkpoint_dir, available_now)
