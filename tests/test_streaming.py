@@ -64,6 +64,32 @@ def test_stored_line_keys_are_not_broadcast(spark, export_files, scratch):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_arriving_lines_are_read_for_their_keys_and_for_their_trials_only(spark, export_files, scratch):
+    root, context = f"{scratch}/stream_reads", spark.sparkContext
+    lines, read = export_files.limit(300).collect(), context.accumulator(0)
+
+    def counted(line):
+        read.add(1)
+        return line
+
+    for batch_id in range(2):
+        batch = spark.createDataFrame(context.parallelize(lines, 2).map(counted), export_files.schema)
+        fresh = rows(registry_stream.unseen_trials(batch, root, batch_id))
+        assert same_bag(fresh, [] if batch_id else rows(load_trials(spark.createDataFrame(lines, export_files.schema))))
+    assert read.value == 2 * 2 * len(lines)
+
+
+def test_odd_lines_count_as_seen(spark, scratch):
+    # Made up for the test: lines without a text, a number or a file name, and one that is empty at first.
+    record = "NCT1\tA title"
+    batches = [[("a", 1, None), ("a", 2, ""), ("a", None, record), (None, 3, record), ("a", 4, record), ("a", 4, record)],
+               [("a", 1, record), ("a", 2, record), ("a", None, record), (None, 3, record), ("a", 4, record), ("b", 4, record)]]
+    found = [rows(registry_stream.unseen_trials(spark.createDataFrame(lines, registry_stream.LINES_SCHEMA), f"{scratch}/stream_odd", i)
+                  .select("file_name", "line_no")) for i, lines in enumerate(batches)]
+    assert same_bag(found[0], [("a", None), (None, 3), ("a", 4)])
+    assert same_bag(found[1], [("a", None), (None, 3), ("b", 4)])
+
+
 def test_snapshots_give_the_same_answers(spark, export_files, scratch, monkeypatch):
     from trialscope.streaming import batches
     monkeypatch.setattr(batches, "SNAPSHOT_EVERY", 1)

@@ -45,21 +45,30 @@ def unseen_trials(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
     ``batch_id`` count as earlier, so a replayed batch sees what its first attempt
     saw.
 
+    Spark reads the arriving files again for every use of ``batch``.  The keys are
+    therefore taken from it once and kept only until they and their file names are
+    stored; the trials are the second and last use.
+
     Stored keys are small files but very many rows, so they are merged with the
     batch and never broadcast.  Trials are spread by key before copies are removed,
     so no task sorts a whole arriving file.
     """
     spark, keys = batch.sparkSession, ["file_name", "line_no"]
     files_root, lines_root = (f"{root.rstrip('/')}/{folder}" for folder in (SEEN_FILES, SEEN_LINES))
-    names = batch.select("file_name").distinct()
-    seen = read_batches(spark, files_root, "file_name string").where(F.col("batch_id") < batch_id)
-    earlier = [row[0] for row in seen.join(names, "file_name", "left_semi").select("batch_id").distinct().collect()]
+    arrived = batch.select(*keys).persist()
+    try:
+        write_batch(arrived, lines_root, batch_id)
+        write_batch(arrived.select("file_name").distinct(), files_root, batch_id)
+    finally:
+        arrived.unpersist()
+    files = read_batches(spark, files_root, "file_name string")
+    names = files.where(F.col("batch_id") == batch_id).select("file_name")
+    seen = files.where(F.col("batch_id") < batch_id).join(names, "file_name", "left_semi")
+    earlier = [row[0] for row in seen.select("batch_id").distinct().collect()]
     fresh = load_trials(batch, dedupe=False).repartition(*keys).dropDuplicates(keys)
     if earlier:
         known = read_batches(spark, lines_root, "file_name string, line_no bigint").where(F.col("batch_id").isin(earlier))
         fresh = fresh.join(known.select(*keys).hint("merge"), keys, "left_anti")
-    write_batch(batch.select(*keys).distinct(), lines_root, batch_id)
-    write_batch(names, files_root, batch_id)
     return fresh
 
 
