@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from helpers import rows, same_bag
 from trialscope import catalog, jobs
 from trialscope.plans import current
+from trialscope.sources.registry import load_trials
 
 
 def plan(df):
@@ -27,6 +28,27 @@ def test_published_tables(spark, sf001, scratch):
     assert "Exchange" in plan(trials.groupBy("study_id").count())
 
 
+def test_trials_by_study_shuffle_raw_lines(spark, sf001):
+    buckets = catalog.bucket_count(spark)
+    by_study = jobs.trials(spark, sf001, study_partitions=buckets)
+    stored = by_study.repartition(buckets, "study_id")  # as a table in buckets is written
+    assert same_bag(rows(stored), rows(jobs.trials(spark, sf001))) and stored.columns == jobs.trials(spark, sf001).columns
+    shuffles = [line for line in plan(stored).split("Initial Plan")[0].splitlines() if "Exchange hashpartitioning" in line]
+    assert sum("hashpartitioning(study_id" in line for line in shuffles) == 1
+    cleaned = plan(stored).split("Initial Plan")[0].partition("Exchange hashpartitioning")[0]
+    assert "AS title" in cleaned and "AS title" not in plan(stored).split("Initial Plan")[0].partition("Exchange hashpartitioning")[2]
+
+
+def test_trials_by_study_keep_odd_lines(spark):
+    # Made up for the test: quotes and commas around ids, short and empty lines, copies, and keys that are missing.
+    texts = ['"NCT1"\tA title', ",,NCT2,\tB,", ",NCT3,,", '",",', "", None, "Id\tTitle", "\tno id", 'NCT4\t"C"' + "\t" * 13 + "2023-01,,"]
+    lines = [("a", i, text) for i, text in enumerate(texts)] * 2 + [("a", None, "NCT5\tD"), ("a", None, "NCT6\tE"), (None, 1, "NCT7")]
+    made_up = spark.createDataFrame(lines, "file_name string, line_no bigint, line string").coalesce(1)
+    for dedupe in (True, False):
+        expected = rows(load_trials(made_up, dedupe))
+        assert expected and same_bag(rows(load_trials(made_up, dedupe, study_partitions=3)), expected)
+
+
 def test_unknown_tables_are_not_listed(spark, scratch):
     catalog.save_table(spark.range(3), "few_tables.three", f"{scratch}/few/three")
     catalog.save_table(spark.range(0), "few_tables.none", f"{scratch}/few/none")

sql_answers: shuffle raw lines instead of typed trials

Symptom: Storing the trials in buckets of their study moved five times the size of the input through shuffles.
Evidence: Over 862,000 lines 428 MB were shuffled, 423 MB of them as typed rows of 17 columns: 217 MB to remove copies of a line, 206 MB to gather each study. Copies were also sorted as typed rows before the first shuffle.
Fix: Raw lines are shuffled in both steps and split into fields afterwards, right before they are stored. The buckets reuse that partitioning, so the table is not shuffled once more.
Effect: at 1 GB of input CPU 824 -> 745 s, shuffle 4.28 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.30 GB, longest task 30 -> 10 s, peak JVM execution memory of a task 470 -> 403 MB; at 6 GB of input CPU 3386 -> 2842 s, shuffle 25.74 -> 17.91 GB, spill 0.00 -> 0.00 GB, read 7.23 -> 7.23 GB, longest task 45 -> 23 s, peak JVM execution memory of a task 604 -> 503 MB; with hot keys, at 1 GB of input CPU 761 -> 707 s, shuffle 4.28 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.30 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -29,18 +29,24 @@ def register_views(trials: DataFrame, parents: DataFrame, trials_view: str = TRI
     parents.createOrReplaceTempView(parents_view)
 
 
+def bucket_count(spark: SparkSession) -> int:
+    """Buckets of a stored table: the session's shuffle partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def save_table(df: DataFrame, name: str, path: str, bucket_by: str | None = None) -> DataFrame:
     """Store ``df`` as a Parquet catalog table at ``path``, replacing an earlier one, and read it by its name.
 
     With ``bucket_by`` the rows are kept in as many buckets of that column as the
-    session has shuffle partitions, each in one sorted file.  A name may start
-    with a database, which is created if it is missing.
+    session has shuffle partitions, each in one sorted file; rows that are already
+    hash-partitioned like that aren't shuffled again.  A name may start with a
+    database, which is created if it is missing.
     """
     spark = df.sparkSession
     database, _, _ = name.rpartition(".")
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = bucket_count(spark)
     writer = (df.repartition(buckets, bucket_by) if bucket_by else df).write.mode("overwrite").format("parquet").option("path", path)
     if bucket_by:
         writer = writer.bucketBy(buckets, bucket_by).sortBy(bucket_by)

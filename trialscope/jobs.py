@@ -28,9 +28,9 @@ from trialscope.sources.text_files import read_company_files, read_lines
 
 # ---------------------------------------------------------------- inputs
 
-def trials(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataFrame:
+def trials(spark: SparkSession, data_dir: str, dedupe: bool = True, study_partitions: int | None = None) -> DataFrame:
     """Typed trials of the current export (one row per record line)."""
-    return load_trials(tables.spread_lines(spark, data_dir, "registry_lines"), dedupe=dedupe)
+    return load_trials(tables.spread_lines(spark, data_dir, "registry_lines"), dedupe=dedupe, study_partitions=study_partitions)
 
 
 def legacy_trials(spark: SparkSession, data_dir: str, dedupe: bool = False) -> DataFrame:
@@ -340,7 +340,8 @@ def sql_answers(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     Sponsors in ``exclude`` are left out of the sponsors' answer.
     """
     publish = _named(spark, database, output_dir)
-    publish("study_conditions", current.study_conditions(publish("trials", trials(spark, data_dir), "study_id")))
+    by_study = trials(spark, data_dir, study_partitions=catalog.bucket_count(spark))
+    publish("study_conditions", current.study_conditions(publish("trials", by_study, "study_id")))
     publish("companies", companies(spark, data_dir))
     stored = [f"{database}.{name}" for name in ("trials", "study_conditions", "companies")]
     return catalog.stored_answers(spark, *stored, year, k_conditions, k_sponsors, exclude)

@@ -70,17 +70,27 @@ def record_lines(lines: DataFrame, keys: tuple[str, ...] = ("file_name", "line_n
 
 
 def trials_from_lines(lines: DataFrame, keys: tuple[str, ...] = ("file_name", "line_no"),
-                      dedupe: bool = True) -> DataFrame:
+                      dedupe: bool = True, study_partitions: int | None = None) -> DataFrame:
     """Typed trials from raw lines keyed by ``keys``.
 
     ``dedupe=False`` skips removing copies of one key; use it only where copies
     cannot change the answer (distinct values, existence tests).
+
+    With ``study_partitions`` the trials come hash-partitioned by ``study_id``
+    into so many partitions.  Raw lines are then shuffled and split afterwards:
+    this is for jobs that keep every field, since a typed row takes more room
+    than its line.
     """
     records = record_lines(lines, keys)
+    if study_partitions:
+        whole = records.select(*keys, "line", F.col("first_field").alias("study_id"))
+        whole = whole.dropDuplicates(list(keys)) if dedupe else whole
+        split = whole.repartition(study_partitions, "study_id").withColumn("fields", F.split("line", TAB, -1))
+        return split.select(*keys, "study_id", *typed_trial_columns(F.col("fields"))[1:])
     typed = records.select(*keys, *typed_trial_columns(F.col("fields")))
     return typed.dropDuplicates(list(keys)) if dedupe else typed
 
 
-def load_trials(lines: DataFrame, dedupe: bool = True) -> DataFrame:
+def load_trials(lines: DataFrame, dedupe: bool = True, study_partitions: int | None = None) -> DataFrame:
     """Typed trials table, one row per distinct ``(file_name, line_no)`` record line."""
-    return trials_from_lines(lines, ("file_name", "line_no"), dedupe)
+    return trials_from_lines(lines, ("file_name", "line_no"), dedupe, study_partitions)
