@@ -8,6 +8,7 @@ own lines.
 
 import datetime
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,6 +80,23 @@ def test_arriving_lines_are_read_for_their_keys_and_for_their_trials_only(spark,
     assert read.value == 2 * 2 * len(lines)
 
 
+def test_keys_of_other_parts_of_a_file_are_not_read(spark, export_files, scratch):
+    root, middle = f"{scratch}/stream_parts", export_files.agg(F.max("line_no")).first()[0] // 2
+    halves = [export_files.where(F.col("line_no") <= middle), export_files.where(F.col("line_no") > middle)]
+    for batch_id, (part, joined) in enumerate([(halves[0], False), (halves[1], False), (halves[1], True)]):
+        fresh = registry_stream.unseen_trials(part, root, batch_id)
+        assert same_bag(rows(fresh), [] if joined else rows(load_trials(part)))
+        plan = fresh._jdf.queryExecution().executedPlan().toString()
+        assert set(re.findall(r"PartitionFilters: .*?batch_id#\d+L? (.*?)\)", plan)) == ({"= 1"} if joined else set())
+
+
+def test_batches_recorded_without_line_ranges_are_read(spark, export_files, scratch):
+    root = f"{scratch}/stream_names_only"
+    registry_stream.unseen_trials(export_files, root, 0)
+    export_files.select("file_name").distinct().write.mode("overwrite").parquet(f"{root}/_files/batch_id=0")
+    assert rows(registry_stream.unseen_trials(export_files, root, 1)) == []
+
+
 def test_odd_lines_count_as_seen(spark, scratch):
     # Made up for the test: lines without a text, a number or a file name, and one that is empty at first.
     record = "NCT1\tA title"

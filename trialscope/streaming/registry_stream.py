@@ -22,6 +22,7 @@ from trialscope.streaming.batches import current_state, read_batches, summed, wr
 
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
 SEEN_FILES, SEEN_LINES = "_files", "_lines"
+LINE_RANGES = "file_name string, first_line bigint, last_line bigint"
 TRIALS_SCHEMA = (
     "file_name string, line_no bigint, study_id string, title string, acronym string, status string, "
     "conditions string, interventions string, sponsor string, collaborators string, enrollment bigint, "
@@ -36,17 +37,26 @@ def line_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1
             .parquet(source_dir))
 
 
+def _batches_with_lines_of(ranges: DataFrame, batch_id: int) -> list[int]:
+    """Batches before ``batch_id`` whose line numbers overlap its own in some file; a missing range overlaps all."""
+    own = ranges.where(F.col("batch_id") == batch_id).select(
+        "file_name", F.col("first_line").alias("own_first"), F.col("last_line").alias("own_last"))
+    apart = (F.col("last_line") < F.col("own_first")) | (F.col("first_line") > F.col("own_last"))
+    before = ranges.where(F.col("batch_id") < batch_id).join(own, "file_name").where(~F.coalesce(apart, F.lit(False)))
+    return [row[0] for row in before.select("batch_id").distinct().collect()]
+
+
 def unseen_trials(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
     """Typed trials of lines not processed in an earlier micro-batch; records this batch's lines.
 
     An export file may arrive in several parts, and parts may arrive again, so
     copies are told by ``(file_name, line_no)``.  Stored line keys are only read
-    from earlier batches that had lines of the same files.  Only batches before
-    ``batch_id`` count as earlier, so a replayed batch sees what its first attempt
-    saw.
+    from earlier batches that may hold the same lines: each batch records the first
+    and last line number of its files.  Only batches before ``batch_id`` count as
+    earlier, so a replayed batch sees what its first attempt saw.
 
     Spark reads the arriving files again for every use of ``batch``.  The keys are
-    therefore taken from it once and kept only until they and their file names are
+    therefore taken from it once and kept only until they and their ranges are
     stored; the trials are the second and last use.
 
     Stored keys are small files but very many rows, so they are merged with the
@@ -58,13 +68,11 @@ def unseen_trials(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
     arrived = batch.select(*keys).persist()
     try:
         write_batch(arrived, lines_root, batch_id)
-        write_batch(arrived.select("file_name").distinct(), files_root, batch_id)
+        ranges = arrived.groupBy("file_name").agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
+        write_batch(ranges, files_root, batch_id)
     finally:
         arrived.unpersist()
-    files = read_batches(spark, files_root, "file_name string")
-    names = files.where(F.col("batch_id") == batch_id).select("file_name")
-    seen = files.where(F.col("batch_id") < batch_id).join(names, "file_name", "left_semi")
-    earlier = [row[0] for row in seen.select("batch_id").distinct().collect()]
+    earlier = _batches_with_lines_of(read_batches(spark, files_root, LINE_RANGES), batch_id)
     fresh = load_trials(batch, dedupe=False).repartition(*keys).dropDuplicates(keys)
     if earlier:
         known = read_batches(spark, lines_root, "file_name string, line_no bigint").where(F.col("batch_id").isin(earlier))
